@@ -44,7 +44,7 @@ WITH v AS (
     SELECT request_id, any_value(run_date) AS run_date, any_value(symbol) AS symbol,
         count(*)::INTEGER AS attempts,
         max(CASE WHEN attempt = data_at THEN reply_id END) AS reply_id,
-        arg_max(message, attempt) FILTER (WHERE outcome <> 'data') AS error
+        arg_max_null(message, attempt) FILTER (WHERE outcome <> 'data') AS error
     FROM made GROUP BY request_id
 ), outcomes AS (
     SELECT pr.request_id, pr.run_date, pr.symbol, pr.attempts,
