@@ -56,26 +56,50 @@ def fetch_from_log(plan: DataFrame, vendor: DataFrame) -> tuple[DataFrame, DataF
     the earliest delivery winning.
 
     Returns ``(bars, status)``: the bar batch and one status row per fetched
-    plan row (``loaded``, ``empty`` or ``failed`` with its reason).
+    plan row (``loaded``, ``empty`` or ``failed`` with its reason).  Both
+    derive from one per-key aggregate, so a caller that materialises
+    :func:`fetch_keys` once reads the vendor log once.
+    """
+    return keys_to_batch(fetch_keys(plan, vendor), plan)
+
+
+def fetch_keys(plan: DataFrame, vendor: DataFrame) -> DataFrame:
+    """Per (symbol, date) inside a planned window: the first complete delivery and the failure flags.
+
+    Deliveries collapse to one row per key before anything is keyed by
+    symbol alone (the aggregate combines map-side), so a symbol with many
+    deliveries never lands in one task.
     """
     wanted = plan.filter(F.col("mode") != UP_TO_DATE).select("symbol", "start_date", "end_date")
-    wanted, bounded = _checked_broadcast(wanted)
+    wanted, _ = _checked_broadcast(wanted)
     rows = annotate_replies(vendor)
     in_window = rows.join(wanted, "symbol").filter(
         (F.col("trade_date") >= F.col("start_date")) & (F.col("trade_date") <= F.col("end_date"))
     )
-    verdict = in_window.groupBy("symbol").agg(
-        F.max("reply_failed").alias("_failed"),
-        F.max("reply_bad_volume").alias("_bad_volume"),
-        F.count_if("complete").alias("_complete"),
+    order_keep = [*land_order(), *PRICE_COLUMNS, "volume"]
+    first = F.min(F.when(F.col("complete"), F.struct(*[F.col(c) for c in order_keep]))).alias("_first")
+    return in_window.groupBy(*KEY).agg(
+        first,
+        F.max("reply_failed").alias("failed"),
+        F.max("reply_bad_volume").alias("bad_volume"),
+    )
+
+
+def keys_to_batch(keys: DataFrame, plan: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Bars and per-symbol status from :func:`fetch_keys`' output."""
+    verdict = keys.groupBy("symbol").agg(
+        F.max("failed").alias("_failed"),
+        F.max("bad_volume").alias("_bad_volume"),
+        F.count("_first").alias("_complete"),
     )
-    # Collapse deliveries to one row per key first (combined map-side), then
-    # drop failed symbols: the symbol-keyed join then sees at most one row per
-    # date, however many replies a symbol received.
-    candidates = first_per_key(in_window.filter("complete"), land_order(), [*PRICE_COLUMNS, "volume"])
     ok = verdict.filter(~F.col("_failed")).select("symbol")
-    # ok is a subset of the plan, whose size was checked above.
-    bars = candidates.join(F.broadcast(ok) if bounded else ok, "symbol", "left_semi")
+    # ok is a subset of the plan's symbols; the plan's size was checked.
+    bars = (
+        keys.filter(F.col("_first").isNotNull())
+        .join(F.broadcast(ok), "symbol", "left_semi")
+        .select(*KEY, *[F.col(f"_first.{c}").alias(c) for c in [*PRICE_COLUMNS, "volume"]])
+    )
+    wanted = plan.filter(F.col("mode") != UP_TO_DATE).select("symbol")
     status = wanted.join(verdict, "symbol", "left").select(
         "symbol",
         F.when(F.col("_failed"), F.lit(FAILED))

@@ -109,19 +109,43 @@ def standard_checks(as_of: date) -> list[Check]:
     ]
 
 
+def fact_profile(fact: DataFrame, as_of: date, max_age_days: int = FRESHNESS_DAYS) -> dict[str, dict]:
+    """The four single-pass checks from one aggregate over the fact (one scan instead of four)."""
+    p = fact.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.max("trade_date").alias("latest"),
+        F.count_if(_any_null_price()).alias("nulls"),
+        F.count_if(F.col("high") < F.col("low")).alias("inverted"),
+    ).first()
+    age = None if p["latest"] is None else (as_of - p["latest"]).days
+    return {
+        "fact_table_not_empty": {"observed": p["rows"], "passed": p["rows"] > 0},
+        "freshness": {"latest": p["latest"], "observed": age, "passed": age is not None and age <= max_age_days},
+        "no_null_ohlc": {"observed": p["nulls"], "passed": p["nulls"] == 0},
+        "high_low_sanity": {"observed": p["inverted"], "passed": p["inverted"] == 0},
+    }
+
+
 def run_checks(
-    spark: SparkSession, fact: DataFrame, dim: DataFrame, checks: list[Check]
+    spark: SparkSession,
+    fact: DataFrame,
+    dim: DataFrame,
+    checks: list[Check],
+    precomputed: dict[str, dict] | None = None,
 ) -> tuple[DataFrame, bool]:
     """Run every check in order without stopping early.
 
-    A check that raises is reported as 'ERROR' and fails the suite; the
-    others still run.  Returns the report (position, check_name, status,
-    observed, message) and the overall verdict.
+    ``precomputed`` holds results already evaluated together (see
+    :func:`fact_profile`); the other checks run one by one.  A check that
+    raises is reported as 'ERROR' and fails the suite; the others still
+    run.  Returns the report (position, check_name, status, observed,
+    message) and the overall verdict.
     """
+    precomputed = precomputed or {}
     rows = []
     for pos, check in enumerate(checks, start=1):
         try:
-            r = check.run(fact, dim).first().asDict()
+            r = precomputed.get(check.name) or check.run(fact, dim).first().asDict()
             status = "PASS" if r["passed"] else "FAIL"
             observed = None if r.get("observed") is None else int(r["observed"])
             message = check.describe(r)
@@ -132,6 +156,21 @@ def run_checks(
     return spark.createDataFrame(rows, QUALITY_REPORT), ok
 
 
+def run_standard_checks(
+    spark: SparkSession, fact: DataFrame, dim: DataFrame, as_of: date, extra: list[Check] | None = None
+) -> tuple[DataFrame, bool]:
+    """The six standard checks (plus ``extra`` ones after them) with the single-pass ones fused.
+
+    If the fused aggregate fails, every check runs on its own so the
+    failure is pinned to the check that raised.
+    """
+    try:
+        pre = fact_profile(fact, as_of)
+    except Exception:  # evaluate one by one to isolate the broken check
+        pre = None
+    return run_checks(spark, fact, dim, standard_checks(as_of) + list(extra or []), pre)
+
+
 def constraint_audit(raw: DataFrame, dim: DataFrame, fact: DataFrame) -> DataFrame:
     """Violations of the keys, NOT NULL rules and foreign key the stored tables declare.
 

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from barforge.operators import diagnostics, dimension, distribution, feed, landing, metrics, normalize, quality, reports
@@ -55,11 +57,17 @@ def dimension_sync(
 
 
 def sync_dimension(wh: Warehouse, basket: DataFrame, run_ts: datetime) -> int:
-    """Replace the warehouse dimension with its upsert from ``basket``; returns the basket entry count."""
-    updated = dimension.upsert_dimension(wh.read("dim_stock"), basket, run_ts)
-    staged = wh.materialize("_staging_dim_stock", updated)
-    wh.replace("dim_stock", staged)
-    return basket.count()
+    """Replace the warehouse dimension with its upsert from ``basket``; returns the basket entry count.
+
+    The new dimension is written as a new version and becomes current only
+    when complete; a basket entry with a missing attribute fails the write
+    and leaves the stored dimension as it was.
+    """
+    seen = Observation(f"basket_{uuid.uuid4().hex[:8]}")
+    counted = basket.observe(seen, F.count(F.lit(1)).alias("entries"))
+    updated = dimension.upsert_dimension(wh.read("dim_stock"), counted, run_ts)
+    wh.write("dim_stock", updated, "replace", allow_empty=True)
+    return int(seen.get["entries"])
 
 
 def dimension_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -143,7 +151,7 @@ def land_new_bars(wh: Warehouse, incoming: DataFrame, run_ts: datetime) -> DataF
     fresh = landing.new_keys(incoming, raw)
     stamped = landing.with_ids(fresh, landing.max_id(raw), run_ts)
     staged = wh.materialize("_staging_raw_prices", stamped)
-    wh.append("raw_prices", staged)
+    wh.write("raw_prices", staged, "append", allow_empty=True)
     return staged
 
 
@@ -210,11 +218,8 @@ def rebuild_fact(wh: Warehouse) -> int:
     the previous fact stays readable.
     """
     built = metrics.build_fact(wh.read("raw_prices"), wh.read("dim_stock"))
-    if built.isEmpty():
-        # an empty rebuild still replaces the fact: publish an empty version
-        wh.materialize("fact_daily_prices", built)
-        return 0
-    return wh.replace("fact_daily_prices", built)
+    # an empty rebuild still replaces the fact
+    return wh.write("fact_daily_prices", built, "replace", allow_empty=True)
 
 
 def symbol_history_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -269,9 +274,7 @@ def check_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, tables_dir: str, as_of: date = AS_OF) -> DataFrame:
-    report, _ = quality.run_checks(
-        spark, fact(spark, tables_dir), _t(spark, tables_dir, "dim_stock"), quality.standard_checks(as_of)
-    )
+    report, _ = quality.run_standard_checks(spark, fact(spark, tables_dir), _t(spark, tables_dir, "dim_stock"), as_of)
     return report
 
 

@@ -25,13 +25,18 @@ from barforge.schemas import RUN_OUTCOME, STORED_TABLES
 from barforge.session import scratch_path
 from barforge.sources import Warehouse, read_table
 
-RangeSource = Callable[[DataFrame], tuple[DataFrame, DataFrame]]
-"""Answers a fetch plan with ``(bars, status)``; see :func:`landing.fetch_from_log`."""
+RangeSource = Callable[[DataFrame, Warehouse], tuple[DataFrame, DataFrame]]
+"""Answers a fetch plan with ``(bars, status)``, materialising what it fetched in the warehouse."""
 
 
 def log_source(vendor: DataFrame) -> RangeSource:
-    """A range source backed by a vendor reply log."""
-    return lambda plan: landing.fetch_from_log(plan, vendor)
+    """A range source backed by a vendor reply log, read once per run."""
+
+    def fetch(plan: DataFrame, wh: Warehouse) -> tuple[DataFrame, DataFrame]:
+        keys = wh.materialize("_fetched_keys", landing.fetch_keys(plan, vendor))
+        return landing.keys_to_batch(keys, plan)
+
+    return fetch
 
 
 def run(
@@ -51,17 +56,15 @@ def run(
 
     plan = landing.fetch_plan(basket, wh.read("raw_prices"), as_of, backfill_days)
     plan = wh.materialize("_plans", plan)
-    bars, status = source(plan)
-    # Stage the fetched batch once: the source is evaluated exactly one time,
-    # and a crash after this point can replay the batch.
-    staged = wh.materialize("_fetched", bars)
-    status = wh.materialize("fetch_status", status.withColumn("run_ts", F.lit(run_ts)))
-    new_rows = jobs.land_new_bars(wh, staged, run_ts).count()
+    # The source materialises what it fetched, so it is called once per run
+    # and a run that dies after this point can replay the batch.
+    bars, status = source(plan, wh)
+    status = wh.materialize("_fetch_status_run", status.withColumn("run_ts", F.lit(run_ts)))
+    wh.write("fetch_status", status, "append")
+    new_rows = jobs.land_new_bars(wh, bars, run_ts).count()
 
     jobs.rebuild_fact(wh)
-    report, quality_ok = quality.run_checks(
-        spark, wh.read("fact_daily_prices"), wh.read("dim_stock"), quality.standard_checks(as_of)
-    )
+    report, quality_ok = quality.run_standard_checks(spark, wh.read("fact_daily_prices"), wh.read("dim_stock"), as_of)
     wh.write("quality_report", report.withColumn("run_ts", F.lit(run_ts)), "append")
 
     counts = plan.groupBy().agg(

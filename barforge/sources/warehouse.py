@@ -88,18 +88,19 @@ class Warehouse:
         empty.write.mode("errorifexists").parquet(self._new_version(name))
         return True
 
-    def write(self, name: str, df: DataFrame, mode: str = "append") -> int:
+    def write(self, name: str, df: DataFrame, mode: str = "append", allow_empty: bool = False) -> int:
         """Write ``df`` and return the number of rows written.
 
         ``append`` adds to the current version, ``replace`` publishes a new
         version atomically, ``fail`` raises if the table exists.  An empty
-        input writes nothing, even in replace mode.
+        input writes nothing, even in replace mode, unless ``allow_empty``
+        (then a replace publishes an empty version).
         """
         if mode not in MODES:
             raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
         if mode == "fail" and self.exists(name):
             raise TableExistsError(f"table {name} already exists")
-        if df.isEmpty():
+        if not allow_empty and df.isEmpty():
             return 0
         obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
         counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
