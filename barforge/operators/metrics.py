@@ -12,9 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from datetime import date
+
 from barforge.functions import percent_change
 from barforge.schemas import PRICE
 
+EPOCH = date(1970, 1, 1)
+
 
 def series_window(order: tuple[str, ...] = ("trade_date", "id")) -> Window:
     return Window.partitionBy("symbol").orderBy(*order)
@@ -39,13 +43,48 @@ def moving_average(close: str = "close", rows: int = 7, order: tuple[str, ...] =
     return F.when(n >= rows, F.round(mean, 4).cast(PRICE)).otherwise(F.lit(None).cast(PRICE))
 
 
-def with_metrics(bars: DataFrame, ma_rows: int = 7) -> DataFrame:
-    """Add ``daily_return_pct`` and ``ma_7`` to bars carrying ``symbol, trade_date, id, close``."""
-    return bars.select(
+def _metric_columns(prev: str, n: str, mean: str, rows: int) -> list[Column]:
+    ma = F.when(F.col(n) >= rows, F.round(F.col(mean), 4).cast(PRICE)).otherwise(F.lit(None).cast(PRICE))
+    return [percent_change(F.col("close"), F.col(prev)).alias("daily_return_pct"), ma.alias("ma_7")]
+
+
+def with_metrics(bars: DataFrame, ma_rows: int = 7, chunk_days: int = 365) -> DataFrame:
+    """Add ``daily_return_pct`` and ``ma_7`` to bars carrying ``symbol, trade_date, id, close``.
+
+    A symbol's series is cut into chunks of ``chunk_days`` calendar days, and
+    the windows run per (symbol, chunk), so one symbol with a very long or
+    very repetitive history is spread over many tasks instead of one.
+    A row with at least ``ma_rows - 1`` predecessors inside its chunk has
+    its whole frame there.  The first rows of each chunk are recomputed
+    over a small edge set - the first and last ``ma_rows - 1`` rows of
+    every chunk - which always contains their true predecessors: a row
+    among the last few before a chunk is among the last few of its own
+    chunk.  Both parts read the same shuffle, so the bars are exchanged
+    once.
+    """
+    k = ma_rows - 1
+    chunk = F.floor(F.datediff(F.col("trade_date"), F.lit(EPOCH)) / F.lit(chunk_days))
+    cols = bars.columns
+    b = bars.withColumn("_chunk", chunk)
+    local = Window.partitionBy("symbol", "_chunk").orderBy("trade_date", "id")
+    framed = b.select(
         "*",
-        daily_return().alias("daily_return_pct"),
-        moving_average(rows=ma_rows).alias("ma_7"),
+        F.lag("close", 1).over(local).alias("_prev"),
+        F.count(F.lit(1)).over(local.rowsBetween(-k, 0)).alias("_n"),
+        F.avg("close").over(local.rowsBetween(-k, 0)).alias("_mean"),
+        F.row_number().over(local).alias("_rn"),
+        F.count(F.lit(1)).over(Window.partitionBy("symbol", "_chunk")).alias("_size"),
     )
+    body = framed.filter(F.col("_rn") > k).select(*cols, *_metric_columns("_prev", "_n", "_mean", ma_rows))
+    edge = framed.filter((F.col("_rn") <= k) | (F.col("_rn") > F.col("_size") - k)).select(*cols, "_rn")
+    series = Window.partitionBy("symbol").orderBy("trade_date", "id")
+    heads = edge.select(
+        "*",
+        F.lag("close", 1).over(series).alias("_prev"),
+        F.count(F.lit(1)).over(series.rowsBetween(-k, 0)).alias("_n"),
+        F.avg("close").over(series.rowsBetween(-k, 0)).alias("_mean"),
+    ).filter(F.col("_rn") <= k)
+    return body.unionByName(heads.select(*cols, *_metric_columns("_prev", "_n", "_mean", ma_rows)))
 
 
 def tracked_bars(raw: DataFrame, dim: DataFrame) -> DataFrame:

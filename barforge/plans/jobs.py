@@ -194,13 +194,13 @@ def tracked_raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def daily_return(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = _t(spark, tables_dir, "raw_prices")
-    return raw.select("id", "symbol", "trade_date", "close", metrics.daily_return().alias("daily_return_pct"))
+    raw = _t(spark, tables_dir, "raw_prices").select("id", "symbol", "trade_date", "close")
+    return metrics.with_metrics(raw).select("id", "symbol", "trade_date", "close", "daily_return_pct")
 
 
 def moving_average_7(spark: SparkSession, tables_dir: str) -> DataFrame:
-    raw = _t(spark, tables_dir, "raw_prices")
-    return raw.select("id", "symbol", "trade_date", "close", metrics.moving_average(rows=7).alias("ma_7"))
+    raw = _t(spark, tables_dir, "raw_prices").select("id", "symbol", "trade_date", "close")
+    return metrics.with_metrics(raw).select("id", "symbol", "trade_date", "close", "ma_7")
 
 
 def fact_daily_prices(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:

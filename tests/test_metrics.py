@@ -63,3 +63,16 @@ def test_metrics_do_not_depend_on_partitioning(spark):
     a = sorted(metrics.with_metrics(raw).collect())
     b = sorted(metrics.with_metrics(raw.repartition(7)).collect())
     assert a == b
+
+
+@pytest.mark.parametrize("chunk_days", [1, 2, 3, 5, 365])
+def test_chunked_windows_match_one_window_per_symbol(spark, chunk_days):
+    """Cutting series into chunks gives the same metrics as whole-series windows."""
+    closes = {f"S{i}": [None if (i + k) % 11 == 0 else 50 + (i * 7 + k * 13) % 17 for k in range(40)] for i in range(5)}
+    raw = raw_frame(spark, closes)
+    # a few repeated keys, and a hole in the calendar
+    dup = raw.filter("id % 9 = 0").selectExpr("id + 1000 as id", *[c for c in raw.columns if c != "id"])
+    raw = raw.unionByName(dup).filter("trade_date <> date'2024-01-10'")
+    got = sorted(metrics.with_metrics(raw, chunk_days=chunk_days).select("id", "daily_return_pct", "ma_7").collect())
+    whole = raw.select("id", metrics.daily_return().alias("r"), metrics.moving_average().alias("m"))
+    assert got == sorted(whole.collect())
