@@ -155,3 +155,27 @@ def stale_symbols(fact: DataFrame, dim: DataFrame, as_of: date, max_age_days: in
         age.alias("age_days"),
         (F.col("latest").isNull() | (age > max_age_days)).alias("stale"),
     )
+
+
+SNAPSHOT_LABELS = {
+    "symbol": "Symbol",
+    "company_name": "Company",
+    "sector": "Sector",
+    "trade_date": "Date",
+    "close": "Close",
+    "daily_return_pct": "Return %",
+    "ma_7": "MA (7d)",
+    "volume": "Volume",
+}
+
+
+def latest_snapshot(selection: DataFrame) -> DataFrame:
+    """The latest selected row of each symbol, NULLs kept, labelled for display.
+
+    A grouped ``max`` of a struct led by the date keeps the whole latest row
+    per symbol (ties on a repeated key resolve to the largest row, so the
+    result is deterministic) and combines map-side like any aggregate.
+    """
+    cols = list(SNAPSHOT_LABELS)
+    latest = selection.groupBy("symbol").agg(F.max(F.struct("trade_date", *[c for c in cols if c != "trade_date"])).alias("_r"))
+    return latest.select(*[F.col(f"_r.{c}").alias(label) if c != "symbol" else F.col("symbol").alias(label) for c, label in SNAPSHOT_LABELS.items()])

@@ -37,6 +37,17 @@ def fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.build_fact(_t(spark, tables_dir, "raw_prices"), _t(spark, tables_dir, "dim_stock"))
 
 
+def fact_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact's rows without its metrics, for questions that need only prices and dates.
+
+    Same rows as :func:`fact`; skipping the windows saves the shuffle they need.
+    """
+    raw = _t(spark, tables_dir, "raw_prices")
+    return metrics.tracked_bars(raw, _t(spark, tables_dir, "dim_stock")).select(
+        "symbol", "trade_date", "open", "high", "low", "close", "volume"
+    )
+
+
 # -- dimension ---------------------------------------------------------------
 
 
@@ -239,48 +250,48 @@ def extreme_returns(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFr
 
 
 def approx_tickers_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.tickers_per_day(fact(spark, tables_dir))
+    return reports.tickers_per_day(fact_rows(spark, tables_dir))
 
 
 def stale_symbols(spark: SparkSession, tables_dir: str, as_of: date = AS_OF) -> DataFrame:
-    return reports.stale_symbols(fact(spark, tables_dir), _t(spark, tables_dir, "dim_stock"), as_of)
+    return reports.stale_symbols(fact_rows(spark, tables_dir), _t(spark, tables_dir, "dim_stock"), as_of)
 
 
 # -- quality -------------------------------------------------------------------------
 
 
 def check_not_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.check_not_empty(fact(spark, tables_dir))
+    return quality.check_not_empty(fact_rows(spark, tables_dir))
 
 
 def check_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.check_coverage(fact(spark, tables_dir), _t(spark, tables_dir, "dim_stock"))
+    return quality.check_coverage(fact_rows(spark, tables_dir), _t(spark, tables_dir, "dim_stock"))
 
 
 def check_freshness(spark: SparkSession, tables_dir: str, as_of: date = AS_OF) -> DataFrame:
-    return quality.check_freshness(fact(spark, tables_dir), as_of)
+    return quality.check_freshness(fact_rows(spark, tables_dir), as_of)
 
 
 def check_null_ohlc(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.check_null_ohlc(fact(spark, tables_dir))
+    return quality.check_null_ohlc(fact_rows(spark, tables_dir))
 
 
 def check_high_low(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.check_high_low(fact(spark, tables_dir))
+    return quality.check_high_low(fact_rows(spark, tables_dir))
 
 
 def check_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.check_duplicates(fact(spark, tables_dir))
+    return quality.check_duplicates(fact_rows(spark, tables_dir))
 
 
 def quality_report(spark: SparkSession, tables_dir: str, as_of: date = AS_OF) -> DataFrame:
-    report, _ = quality.run_standard_checks(spark, fact(spark, tables_dir), _t(spark, tables_dir, "dim_stock"), as_of)
+    report, _ = quality.run_standard_checks(spark, fact_rows(spark, tables_dir), _t(spark, tables_dir, "dim_stock"), as_of)
     return report
 
 
 def constraint_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw, dim = _t(spark, tables_dir, "raw_prices"), _t(spark, tables_dir, "dim_stock")
-    return quality.constraint_audit(raw, dim, metrics.build_fact(raw, dim))
+    return quality.constraint_audit(raw, dim, fact_rows(spark, tables_dir))
 
 
 # -- reports ---------------------------------------------------------------------------
@@ -303,7 +314,7 @@ def default_selection(spark: SparkSession, tables_dir: str, sectors: list[str] |
 
 
 def date_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.date_bounds(fact(spark, tables_dir))
+    return reports.date_bounds(fact_rows(spark, tables_dir))
 
 
 def selection(
@@ -332,6 +343,10 @@ def kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.kpi_summary(selection(spark, tables_dir))
 
 
+def latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.latest_snapshot(selection(spark, tables_dir))
+
+
 def return_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distribution.return_distribution(selection(spark, tables_dir))
 
