@@ -120,9 +120,26 @@ def _checked_broadcast(small: DataFrame) -> tuple[DataFrame, bool]:
     return (F.broadcast(small) if bounded else small), bounded
 
 
-def new_keys(incoming: DataFrame, raw: DataFrame) -> DataFrame:
-    """Incoming bars whose (symbol, trade_date) is not stored, whatever their values."""
-    return incoming.join(raw.select(*KEY), KEY, "left_anti")
+def new_keys(incoming: DataFrame, raw: DataFrame, incoming_rows: int | None = None) -> DataFrame:
+    """Incoming bars whose (symbol, trade_date) is not stored, whatever their values.
+
+    When the batch is known to be small (``incoming_rows`` at most the
+    broadcast limit), the stored table is not shuffled: it is scanned from
+    the batch's earliest date on (a filter the Parquet reader uses to skip
+    row groups) and semi-joined to the broadcast batch keys, and only the
+    few stored keys that match come back to the anti join.  Otherwise both
+    sides are shuffled on the key.
+    """
+    from barforge.operators.joins import BROADCAST_MAX_ROWS
+
+    if incoming_rows is None or incoming_rows > BROADCAST_MAX_ROWS:
+        return incoming.join(raw.select(*KEY), KEY, "left_anti")
+    if incoming_rows == 0:
+        return incoming
+    earliest = incoming.agg(F.min("trade_date")).first()[0]
+    keys = incoming.select(*KEY).distinct()
+    stored = raw.select(*KEY).filter(F.col("trade_date") >= F.lit(earliest)).join(F.broadcast(keys), KEY, "left_semi")
+    return incoming.join(stored, KEY, "left_anti")
 
 
 def with_ids(bars: DataFrame, after_id: int, ingested_at: datetime) -> DataFrame:

@@ -153,13 +153,16 @@ def retry_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def land_new_bars(wh: Warehouse, incoming: DataFrame, run_ts: datetime) -> DataFrame:
     """Append incoming bars whose key is not stored; returns the appended rows.
 
-    The new rows, ids included, are written to a staging version first and
-    appended from there, so a retried or re-read landing never derives
-    different ids, and a run that dies between the two steps leaves a
-    complete batch to replay through the same insert-if-absent.
+    The incoming batch is written once first (so the source is evaluated
+    once and its size is known), then the new rows, ids included, are
+    written to a staging version and appended from there, so a retried or
+    re-read landing never derives different ids, and a run that dies
+    between the steps leaves a complete batch to replay through the same
+    insert-if-absent.
     """
     raw = wh.read("raw_prices")
-    fresh = landing.new_keys(incoming, raw)
+    batch = wh.materialize("_incoming", incoming)
+    fresh = landing.new_keys(batch, raw, batch.count())
     stamped = landing.with_ids(fresh, landing.max_id(raw), run_ts)
     staged = wh.materialize("_staging_raw_prices", stamped)
     wh.write("raw_prices", staged, "append", allow_empty=True)
