@@ -2,7 +2,7 @@
 
 import pytest
 
-from barforge.plans import jobs
+from barforge.plans import jobs, pipeline
 from barforge.plans.oracle import oracle_queries
 from compare import diff, duck, rows_of_duck, rows_of_spark
 
@@ -16,7 +16,8 @@ def con(medium):
 
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_matches_reference_sql(spark, medium, con, name):
-    df = getattr(jobs, name)(spark, medium)
+    job = getattr(jobs, name, None) or getattr(pipeline, name)
+    df = job(spark, medium)
     cols, expected = rows_of_duck(con, SQL[name])
     assert df.columns == cols
     assert diff(rows_of_spark(df), expected) == ""
