@@ -13,7 +13,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barforge.operators.normalize import EMPTY, FAILED, LOADED, annotate_replies, first_per_key, land_order
+from barforge.operators.normalize import EMPTY, FAILED, LOADED, annotate_replies, land_order
 from barforge.schemas import KEY, PRICE_COLUMNS
 
 BACKFILL, INCREMENTAL, UP_TO_DATE = "backfill", "incremental", "up_to_date"
