@@ -29,14 +29,20 @@ SELECTION_COLUMNS = [
 ]
 
 
-def instrument_list(dim: DataFrame) -> DataFrame:
-    """Instruments ordered by company name (binary order), then symbol, with a display label.
+def _name_order(collation: str | None) -> list:
+    """Company name, then symbol; binary (code point) order unless a collation is named, e.g. 'UNICODE'."""
+    name = F.col("company_name") if collation is None else F.collate(F.col("company_name"), collation)
+    return [name, F.col("symbol")]
+
+
+def instrument_list(dim: DataFrame, collation: str | None = None) -> DataFrame:
+    """Instruments ordered by company name (binary order by default), then symbol, with a display label.
 
     The rank is a global order over the dimension, which is bounded by the
     number of listed instruments, so the single ordered partition it needs
     stays small.
     """
-    order = Window.orderBy("company_name", "symbol")
+    order = Window.orderBy(*_name_order(collation))
     return dim.select(
         F.row_number().over(order).alias("rank"),
         "symbol",
@@ -61,11 +67,13 @@ def sector_filter(dim: DataFrame, sectors: list[str] | None = None) -> DataFrame
     return dim.filter(F.col("sector").isin(list(sectors))).select(*cols)
 
 
-def default_selection(dim: DataFrame, sectors: list[str] | None = None, picks: int = DEFAULT_PICKS) -> DataFrame:
+def default_selection(
+    dim: DataFrame, sectors: list[str] | None = None, picks: int = DEFAULT_PICKS, collation: str | None = None
+) -> DataFrame:
     """The first ``picks`` instruments by company name, then symbol, after the sector filter."""
-    top = sector_filter(dim, sectors).orderBy("company_name", "symbol").limit(picks)
+    top = sector_filter(dim, sectors).orderBy(*_name_order(collation)).limit(picks)
     return top.select(
-        F.row_number().over(Window.orderBy("company_name", "symbol")).alias("rank"),
+        F.row_number().over(Window.orderBy(*_name_order(collation))).alias("rank"),
         "symbol",
         instrument_label().alias("label"),
     )

@@ -19,9 +19,9 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barforge.operators import landing, quality
+from barforge.operators import feed, landing, quality
 from barforge.plans import jobs
-from barforge.schemas import RUN_OUTCOME, STORED_TABLES
+from barforge.schemas import RUN_OUTCOME, STORED_TABLES, VENDOR_BARS
 from barforge.session import scratch_path
 from barforge.sources import Warehouse, read_table
 
@@ -29,16 +29,45 @@ RangeSource = Callable[[DataFrame, Warehouse], tuple[DataFrame, DataFrame]]
 """Answers a fetch plan with ``(bars, status)``, materialising what it fetched in the warehouse."""
 
 
-def log_source(vendor: DataFrame) -> RangeSource:
-    """A range source backed by a vendor reply log, read once per run."""
+def log_source(vendor: DataFrame, max_lead_days: int | None = None) -> RangeSource:
+    """A range source backed by a vendor reply log, read once per run.
+
+    See :func:`landing.fetch_keys` for ``max_lead_days``.
+    """
 
     def fetch(plan: DataFrame, wh: Warehouse) -> tuple[DataFrame, DataFrame]:
-        keys = wh.materialize("_fetched_keys", landing.fetch_keys(plan, vendor))
+        keys = wh.materialize("_fetched_keys", landing.fetch_keys(plan, vendor, max_lead_days))
         return landing.keys_to_batch(keys, plan)
 
     return fetch
 
 
+def feed_source(fetch: feed.Fetch, *, partitions: int | None = None, delay_s: float = 1.0, **options) -> RangeSource:
+    """A range source that calls a live feed for every planned symbol.
+
+    The plan's windows become feed requests, spread over ``partitions``
+    tasks with retries (:func:`feed.fetch_with_retries`).  The replies are
+    written once, then cleaned with the same rules as a logged reply, so one
+    bad reply fails only its own symbol.
+    """
+
+    def run(plan: DataFrame, wh: Warehouse) -> tuple[DataFrame, DataFrame]:
+        wanted = plan.filter(F.col("mode") != landing.UP_TO_DATE)
+        requests = wanted.select(
+            F.xxhash64("symbol", "start_date", "end_date").alias("request_id"), "symbol", "start_date", "end_date"
+        )
+        fetched = wh.materialize(
+            "_feed_replies", feed.fetch_with_retries(requests, fetch, partitions=partitions, delay_s=delay_s, **options)
+        )
+        replies = fetched.filter(F.col("kind") == "bar").select(
+            *[c for c in VENDOR_BARS.fieldNames() if c != "vendor_adj_close"], F.lit(None).cast("double").alias("vendor_adj_close")
+        )
+        keys = wh.materialize("_fetched_keys", landing.fetch_keys(plan, replies))
+        return landing.keys_to_batch(keys, plan)
+
+    return run
+
+
 def run(
     wh: Warehouse,
     basket: DataFrame,

@@ -1,5 +1,6 @@
 """The warehouse and one scheduled run end to end."""
 
+from datetime import date, datetime, timezone
 from decimal import Decimal
 
 import pytest
@@ -54,3 +55,31 @@ def test_run_is_idempotent_and_reports(spark, small, scratch):
     basket_symbols = {r.symbol for r in spark.read.parquet(f"{small}/basket.parquet").collect()}
     stamped = {r.symbol for r in dim.filter("updated_at = timestamp'2027-01-01 00:00:00'").collect()}
     assert stamped == basket_symbols
+
+
+def test_run_with_a_live_feed(spark, scratch):
+    import pandas as pd
+
+    from barforge.schemas import BASKET
+
+    def fetch(symbol, start, end):
+        """A made-up feed for the test: B always sends a bar without volume."""
+        days = pd.date_range(start, end, freq="D")
+        volume = [float("nan")] * len(days) if symbol == "B" else [1000.0] * len(days)
+        prices = [100.0 + i for i in range(len(days))]
+        return pd.DataFrame(
+            {"Open": prices, "High": prices, "Low": prices, "Close": prices, "Volume": volume},
+            index=pd.Index(days, name="Date"),
+        )
+
+    wh = Warehouse(spark, scratch)
+    basket = spark.createDataFrame([(1, "A", "Alpha", "IT", "NSE"), (2, "B", "Beta", "IT", "NSE"), (3, "C", "Gamma", "IT", "BSE")], BASKET)
+    source = pipeline.feed_source(fetch, partitions=2, delay_s=0, sleep=lambda s: None)
+    run_ts = datetime(2024, 1, 11, tzinfo=timezone.utc)
+    first = pipeline.run(wh, basket, source, as_of=date(2024, 1, 10), run_ts=run_ts, backfill_days=9)
+    assert (first["planned"], first["loaded"], first["failed"], first["new_rows"]) == (3, 2, 1, 20)
+    assert first["exit_code"] == 1
+    second = pipeline.run(wh, basket, source, as_of=date(2024, 1, 10), run_ts=run_ts, backfill_days=9)
+    assert (second["new_rows"], second["up_to_date"], second["failed"]) == (0, 2, 1)
+    fact = wh.read("fact_daily_prices")
+    assert fact.count() == 20 and fact.filter("ma_7 IS NOT NULL").count() == 8

@@ -18,6 +18,14 @@ def test_binary_collation_orders_the_default_picks(spark):
     assert reports.default_selection(dim, sectors=[]).count() == 0
 
 
+def test_collation_is_a_parameter(spark):
+    dim = dim_frame(spark, {"A": ("ITC Ltd", "IT", "NSE"), "B": ("Infosys Ltd", "IT", "NSE")})
+    binary = [r.symbol for r in reports.instrument_list(dim).orderBy("rank").collect()]
+    unicode = [r.symbol for r in reports.instrument_list(dim, collation="UNICODE").orderBy("rank").collect()]
+    assert (binary, unicode) == (["A", "B"], ["B", "A"])
+    assert [r.symbol for r in reports.default_selection(dim, collation="UNICODE").orderBy("rank").collect()] == ["B", "A"]
+
+
 def test_sector_list_compares_exactly(spark):
     dim = dim_frame(spark, {"A": ("a", "IT", "NSE"), "B": ("b", "IT ", "NSE"), "C": ("c", "it", "NSE")})
     assert [r.sector for r in reports.sector_list(dim).orderBy("rank").collect()] == ["IT", "IT ", "it"]
