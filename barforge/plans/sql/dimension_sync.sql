@@ -3,7 +3,7 @@ WITH win AS (
         arg_max(exchange, position) AS exchange
     FROM basket GROUP BY symbol
 )
-SELECT symbol, company_name, sector, exchange, updated_at FROM dim_stock
+SELECT symbol, company_name, sector, exchange, timezone('UTC', updated_at) AS updated_at FROM dim_stock
 WHERE symbol NOT IN (SELECT symbol FROM basket)
 UNION ALL
-SELECT symbol, company_name, sector, exchange, TIMESTAMPTZ '2027-01-01 00:00:00+00' FROM win
+SELECT symbol, company_name, sector, exchange, TIMESTAMP '2027-01-01 00:00:00' FROM win
