@@ -150,7 +150,7 @@ def retry_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.retry_profile(_t(spark, tables_dir, "feed_attempts"))
 
 
-def land_new_bars(wh: Warehouse, incoming: DataFrame, run_ts: datetime) -> DataFrame:
+def land_new_bars(wh: Warehouse, incoming: DataFrame, run_ts: datetime, stored: bool = False) -> DataFrame:
     """Append incoming bars whose key is not stored; returns the appended rows.
 
     The incoming batch is written once first (so the source is evaluated
@@ -158,10 +158,11 @@ def land_new_bars(wh: Warehouse, incoming: DataFrame, run_ts: datetime) -> DataF
     written to a staging version and appended from there, so a retried or
     re-read landing never derives different ids, and a run that dies
     between the steps leaves a complete batch to replay through the same
-    insert-if-absent.
+    insert-if-absent.  ``stored`` says the incoming batch is already read
+    from written files (a cheap, stable plan), so it is not written again.
     """
     raw = wh.read("raw_prices")
-    batch = wh.materialize("_incoming", incoming)
+    batch = incoming if stored else wh.materialize("_incoming", incoming)
     fresh = landing.new_keys(batch, raw, batch.count())
     stamped = landing.with_ids(fresh, landing.max_id(raw), run_ts)
     staged = wh.materialize("_staging_raw_prices", stamped)

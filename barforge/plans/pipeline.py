@@ -88,19 +88,19 @@ def run(
     # The source materialises what it fetched, so it is called once per run
     # and a run that dies after this point can replay the batch.
     bars, status = source(plan, wh)
-    status = wh.materialize("_fetch_status_run", status.withColumn("run_ts", F.lit(run_ts)))
-    wh.write("fetch_status", status, "append")
-    new_rows = jobs.land_new_bars(wh, bars, run_ts).count()
+    status = status.withColumn("run_ts", F.lit(run_ts))
+    by_status = {r["status"]: r["n"] for r in status.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
+    wh.write("fetch_status", status, "append", allow_empty=True)
+    new_rows = jobs.land_new_bars(wh, bars, run_ts, stored=True).count()
 
     jobs.rebuild_fact(wh)
     report, quality_ok = quality.run_standard_checks(spark, wh.read("fact_daily_prices"), wh.read("dim_stock"), as_of)
-    wh.write("quality_report", report.withColumn("run_ts", F.lit(run_ts)), "append")
+    wh.write("quality_report", report.withColumn("run_ts", F.lit(run_ts)), "append", allow_empty=True)
 
     counts = plan.groupBy().agg(
         F.count(F.lit(1)).alias("planned"),
         F.count_if(F.col("mode") == landing.UP_TO_DATE).alias("up_to_date"),
     ).first()
-    by_status = {r["status"]: r["n"] for r in status.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
     failed = int(by_status.get("failed", 0))
     return {
         "new_rows": int(new_rows),
