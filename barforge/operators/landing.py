@@ -133,7 +133,15 @@ def _checked_broadcast(small: DataFrame) -> tuple[DataFrame, bool]:
     return (F.broadcast(small) if bounded else small), bounded
 
 
-def new_keys(incoming: DataFrame, raw: DataFrame, incoming_rows: int | None = None) -> DataFrame:
+def batch_profile(incoming: DataFrame) -> tuple[int, date | None]:
+    """Row count and earliest trade date of a batch, in one pass."""
+    r = incoming.agg(F.count(F.lit(1)), F.min("trade_date")).first()
+    return int(r[0]), r[1]
+
+
+def new_keys(
+    incoming: DataFrame, raw: DataFrame, incoming_rows: int | None = None, earliest: date | None = None
+) -> DataFrame:
     """Incoming bars whose (symbol, trade_date) is not stored, whatever their values.
 
     When the batch is known to be small (``incoming_rows`` at most the
@@ -149,7 +157,8 @@ def new_keys(incoming: DataFrame, raw: DataFrame, incoming_rows: int | None = No
         return incoming.join(raw.select(*KEY), KEY, "left_anti")
     if incoming_rows == 0:
         return incoming
-    earliest = incoming.agg(F.min("trade_date")).first()[0]
+    if earliest is None:
+        earliest = incoming.agg(F.min("trade_date")).first()[0]
     keys = incoming.select(*KEY).distinct()
     stored = raw.select(*KEY).filter(F.col("trade_date") >= F.lit(earliest)).join(F.broadcast(keys), KEY, "left_semi")
     return incoming.join(stored, KEY, "left_anti")
@@ -158,11 +167,15 @@ def new_keys(incoming: DataFrame, raw: DataFrame, incoming_rows: int | None = No
 def with_ids(bars: DataFrame, after_id: int, ingested_at: datetime) -> DataFrame:
     """Stamp surrogate ids above ``after_id`` and the landing time.
 
-    Ids are unique and increasing with landing order, with gaps; they are
-    derived from the partition layout, so callers write the result once
-    (never re-derive it) to keep them stable.
+    The batch is first grouped by symbol, so each symbol's new rows end up
+    in one file when written: an append that is cut off half way never
+    stores part of a symbol's batch, which would move its high-water mark
+    past rows that were not stored.  Ids are unique and increasing with
+    landing order, with gaps; they follow the (sorted) partition layout, so
+    a retried task derives the same ids, and callers write the result once
+    to keep them.
     """
-    ordered = bars.sortWithinPartitions(*KEY)
+    ordered = bars.repartition("symbol").sortWithinPartitions(*KEY)
     return ordered.select(
         (F.lit(after_id + 1) + F.monotonically_increasing_id()).alias("id"),
         *BAR_COLUMNS,

@@ -163,7 +163,8 @@ def land_new_bars(wh: Warehouse, incoming: DataFrame, run_ts: datetime, stored:
     """
     raw = wh.read("raw_prices")
     batch = incoming if stored else wh.materialize("_incoming", incoming)
-    fresh = landing.new_keys(batch, raw, batch.count())
+    rows, earliest = landing.batch_profile(batch)
+    fresh = landing.new_keys(batch, raw, rows, earliest)
     stamped = landing.with_ids(fresh, landing.max_id(raw), run_ts)
     staged = wh.materialize("_staging_raw_prices", stamped)
     wh.write("raw_prices", staged, "append", allow_empty=True)
