@@ -164,18 +164,22 @@ def new_keys(
     return incoming.join(stored, KEY, "left_anti")
 
 
-def with_ids(bars: DataFrame, after_id: int, ingested_at: datetime) -> DataFrame:
+def with_ids(bars: DataFrame, after_id: int, ingested_at: datetime, per_symbol_files: bool = True) -> DataFrame:
     """Stamp surrogate ids above ``after_id`` and the landing time.
 
-    The batch is first grouped by symbol, so each symbol's new rows end up
-    in one file when written: an append that is cut off half way never
+    With ``per_symbol_files`` (for scheduled batches, whose rows per symbol
+    are bounded by the fetch window) the batch is grouped by symbol, so each
+    symbol's new rows end up in one file: an append cut off half way never
     stores part of a symbol's batch, which would move its high-water mark
-    past rows that were not stored.  Ids are unique and increasing with
-    landing order, with gaps; they follow the (sorted) partition layout, so
-    a retried task derives the same ids, and callers write the result once
-    to keep them.
+    past rows that were not stored.  Without it (bulk loads, where one
+    symbol may hold a large share) rows are spread by key instead, and an
+    interrupted load is recovered by running it again, which adds only
+    what is missing.  Ids are unique and increasing with landing order,
+    with gaps; they follow the sorted partition layout, so a retried task
+    derives the same ids, and callers write the result once to keep them.
     """
-    ordered = bars.repartition("symbol").sortWithinPartitions(*KEY)
+    spread = bars.repartition("symbol") if per_symbol_files else bars.repartition(*KEY)
+    ordered = spread.sortWithinPartitions(*KEY)
     return ordered.select(
         (F.lit(after_id + 1) + F.monotonically_increasing_id()).alias("id"),
         *BAR_COLUMNS,

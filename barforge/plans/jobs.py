@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from barforge.operators import diagnostics, dimension, distribution, feed, landing, metrics, normalize, quality, reports
+from barforge.operators.joins import BROADCAST_MAX_ROWS
 from barforge.schemas import STORED_TABLES
 from barforge.session import scratch_path
 from barforge.sources import Warehouse, read_table
@@ -165,7 +166,8 @@ def land_new_bars(wh: Warehouse, incoming: DataFrame, run_ts: datetime, stored:
     batch = incoming if stored else wh.materialize("_incoming", incoming)
     rows, earliest = landing.batch_profile(batch)
     fresh = landing.new_keys(batch, raw, rows, earliest)
-    stamped = landing.with_ids(fresh, landing.max_id(raw), run_ts)
+    small = rows <= BROADCAST_MAX_ROWS
+    stamped = landing.with_ids(fresh, landing.max_id(raw), run_ts, per_symbol_files=small)
     staged = wh.materialize("_staging_raw_prices", stamped)
     wh.write("raw_prices", staged, "append", allow_empty=True)
     return staged
