@@ -97,3 +97,12 @@ def test_high_water_marks(spark):
     raw = raw_frame(spark, {"A": [1, 2, 3], "B": [4]})
     got = {r.symbol: (r.latest, r.rows) for r in landing.high_water_marks(raw).collect()}
     assert got == {"A": (date(2024, 1, 3), 3), "B": (date(2024, 1, 1), 1)}
+
+
+@pytest.mark.parametrize("per_symbol_files", [True, False])
+def test_ids_are_unique_and_above_the_stored_ones(spark, per_symbol_files):
+    bars = raw_frame(spark, {"A": list(range(1, 40)), "B": list(range(1, 25))}).drop("id", "ingested_at")
+    out = landing.with_ids(bars, 1000, RUN, per_symbol_files=per_symbol_files).collect()
+    ids = [r.id for r in out]
+    assert len(set(ids)) == len(ids) == 63 and min(ids) > 1000
+    assert {r.ingested_at for r in out} == {RUN.replace(tzinfo=None)}
