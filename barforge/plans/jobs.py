@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timezone
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -20,6 +21,8 @@ from barforge.schemas import STORED_TABLES
 from barforge.session import scratch_path
 from barforge.sources import Warehouse, read_table
 
+log = logging.getLogger("barforge")
+
 AS_OF = date(2026, 12, 31)
 RUN_TS = datetime(2027, 1, 1, 0, 0, 0, tzinfo=timezone.utc)
 BACKFILL_DAYS = 365
@@ -64,7 +67,8 @@ def dimension_sync(
     """Upsert the dimension from the basket, replace it atomically and return it read back."""
     wh = _warehouse(spark, tables_dir, warehouse, "dimension_sync")
     basket = basket_scan(spark, tables_dir)
-    sync_dimension(wh, basket, run_ts)
+    entries = sync_dimension(wh, basket, run_ts)
+    log.info("dimension upsert: %d basket entries applied", entries)
     return wh.read("dim_stock")
 
 
@@ -169,7 +173,8 @@ def land_new_bars(wh: Warehouse, incoming: DataFrame, run_ts: datetime, stored:
     small = rows <= BROADCAST_MAX_ROWS
     stamped = landing.with_ids(fresh, landing.max_id(raw), run_ts, per_symbol_files=small)
     staged = wh.materialize("_staging_raw_prices", stamped)
-    wh.write("raw_prices", staged, "append", allow_empty=True)
+    inserted = wh.write("raw_prices", staged, "append", allow_empty=True)
+    log.info("landing: %d new rows appended to raw_prices", inserted)
     return staged
 
 
@@ -380,7 +385,8 @@ def table_roundtrip(spark: SparkSession, tables_dir: str, exchange: str = "NSE",
         wh.declare(name, schema)
         wh.declare(name, schema)  # declaring again is a no-op
     dim = _t(spark, tables_dir, "dim_stock").select("symbol", "company_name", "sector", "exchange", "updated_at")
-    wh.write("dim_stock", dim, "append")
+    written = wh.write("dim_stock", dim, "append")
+    log.info("table round trip: %d rows written", written)
     return spark.sql(
         "SELECT symbol, company_name, sector, exchange, updated_at FROM {t} WHERE exchange = :ex",
         args={"ex": exchange},

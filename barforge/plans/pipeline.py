@@ -81,7 +81,8 @@ def run(
     for name, schema in STORED_TABLES.items():
         wh.declare(name, schema)
     basket = jobs.dimension.require_rows(basket)
-    jobs.sync_dimension(wh, basket, run_ts)
+    entries = jobs.sync_dimension(wh, basket, run_ts)
+    jobs.log.info("run %s: dimension upsert applied %d basket entries", run_ts.isoformat(), entries)
 
     plan = landing.fetch_plan(basket, wh.read("raw_prices"), as_of, backfill_days)
     plan = wh.materialize("_plans", plan)
