@@ -14,6 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from barforge.operators import diagnostics, dimension, distribution, feed, landing, metrics, normalize, quality, reports
 from barforge.operators.joins import BROADCAST_MAX_ROWS
@@ -233,16 +234,47 @@ def fact_daily_prices(spark: SparkSession, tables_dir: str, warehouse: str | Non
     return wh.read("fact_daily_prices")
 
 
-def rebuild_fact(wh: Warehouse) -> int:
+COVERAGE = StructType(
+    [
+        StructField("fact_location", StringType(), False),
+        StructField("raw_location", StringType(), False),
+        StructField("covered_id", LongType(), False),
+    ]
+)
+
+
+def rebuild_fact(wh: Warehouse, incremental: bool = True) -> int:
     """Replace the warehouse fact from its raw bars and dimension.
 
     The new version becomes visible only once completely written; if the
     rebuild fails (for instance on a return that does not fit its column)
-    the previous fact stays readable.
+    the previous fact stays readable.  Next to the fact, a one-row table
+    records which fact and raw versions it pairs and the largest raw id it
+    covers.  When both versions are still current - raw bars were only
+    appended since, and landing stamps appended rows with ids above all
+    stored ones - only the chunks touched by rows landed since are
+    recomputed (:func:`metrics.refresh_fact`); otherwise the fact is built
+    in full.
     """
-    built = metrics.build_fact(wh.read("raw_prices"), wh.read("dim_stock"))
+    spark = wh.spark
+    raw, dim = wh.read("raw_prices"), wh.read("dim_stock")
+    top_id = landing.max_id(raw)
+    current, raw_at = wh.location("fact_daily_prices"), wh.location("raw_prices")
+    covered = None
+    if incremental and current is not None and wh.exists("_fact_coverage"):
+        mark = wh.read("_fact_coverage").first()
+        if mark is not None and (mark["fact_location"], mark["raw_location"]) == (current, raw_at):
+            covered = int(mark["covered_id"])
+    if covered is None:
+        built = metrics.build_fact(raw, dim)
+    else:
+        built = metrics.refresh_fact(wh.read("fact_daily_prices"), raw, dim, covered)
     # an empty rebuild still replaces the fact
-    return wh.write("fact_daily_prices", built, "replace", allow_empty=True)
+    written = wh.write("fact_daily_prices", built, "replace", allow_empty=True)
+    mark = spark.createDataFrame([(wh.location("fact_daily_prices"), raw_at, top_id)], COVERAGE)
+    wh.write("_fact_coverage", mark, "replace", allow_empty=True)
+    log.info("fact %s: %d rows", "refreshed" if covered is not None else "rebuilt", written)
+    return written
 
 
 def symbol_history_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

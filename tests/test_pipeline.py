@@ -5,6 +5,7 @@ from decimal import Decimal
 
 import pytest
 
+from barforge.operators import metrics
 from barforge.plans import jobs, pipeline
 from barforge.schemas import STORED_TABLES
 from barforge.sources import Warehouse
@@ -83,3 +84,16 @@ def test_run_with_a_live_feed(spark, scratch):
     assert (second["new_rows"], second["up_to_date"], second["failed"]) == (0, 2, 1)
     fact = wh.read("fact_daily_prices")
     assert fact.count() == 20 and fact.filter("ma_7 IS NOT NULL").count() == 8
+
+
+def test_second_rebuild_refreshes_to_the_same_fact(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    wh.write("dim_stock", dim_frame(spark, {"A": ("Alpha", "IT", "NSE"), "B": ("Beta", "IT", "NSE")}), "replace")
+    wh.write("raw_prices", raw_frame(spark, {"A": list(range(10, 30)), "B": [5, 6, 7]}), "replace")
+    jobs.rebuild_fact(wh)
+    later = raw_frame(spark, {"A": [40, 41], "B": [8]}, start=date(2024, 2, 1), first_id=100)
+    wh.write("raw_prices", later, "append")
+    jobs.rebuild_fact(wh)
+    full = metrics.build_fact(wh.read("raw_prices"), wh.read("dim_stock"))
+    assert sorted(wh.read("fact_daily_prices").collect()) == sorted(full.collect())
+    assert wh.read("_fact_coverage").first().covered_id == 102
