@@ -105,11 +105,10 @@ def keys_to_batch(keys: DataFrame, plan: DataFrame) -> tuple[DataFrame, DataFram
         F.max("bad_volume").alias("_bad_volume"),
         F.count("_first").alias("_complete"),
     )
-    ok = verdict.filter(~F.col("_failed")).select("symbol")
-    # ok is a subset of the plan's symbols; the plan's size was checked.
+    ok, _ = _checked_broadcast(verdict.filter(~F.col("_failed")).select("symbol"))
     bars = (
         keys.filter(F.col("_first").isNotNull())
-        .join(F.broadcast(ok), "symbol", "left_semi")
+        .join(ok, "symbol", "left_semi")
         .select(*KEY, *[F.col(f"_first.{c}").alias(c) for c in [*PRICE_COLUMNS, "volume"]])
     )
     wanted = plan.filter(F.col("mode") != UP_TO_DATE).select("symbol")
