@@ -33,7 +33,19 @@ def fetch_plan(basket: DataFrame, raw: DataFrame, as_of: date, backfill_days: in
     ``as_of`` ('backfill', both ends inclusive).  A window that would start
     after ``as_of`` is 'up_to_date'.  The window always ends on ``as_of``.
     """
-    marks = raw.groupBy("symbol").agg(F.max("trade_date").alias("_hwm"))
+    marks = raw.groupBy("symbol").agg(F.max("trade_date").alias("latest"))
+    return plan_from_marks(basket, marks, as_of, backfill_days)
+
+
+def advance_marks(marks: DataFrame, landed: DataFrame) -> DataFrame:
+    """High-water marks after ``landed`` bars were stored: the later date per symbol wins."""
+    new = landed.groupBy("symbol").agg(F.max("trade_date").alias("latest"))
+    return marks.select("symbol", "latest").unionByName(new).groupBy("symbol").agg(F.max("latest").alias("latest"))
+
+
+def plan_from_marks(basket: DataFrame, marks: DataFrame, as_of: date, backfill_days: int = 365) -> DataFrame:
+    """:func:`fetch_plan` from precomputed high-water marks (``symbol, latest``)."""
+    marks = marks.select("symbol", F.col("latest").alias("_hwm"))
     symbols = basket.select("symbol").distinct()
     as_of_col = F.lit(as_of)
     start = F.coalesce(F.date_add("_hwm", 1), F.date_sub(as_of_col, backfill_days))

@@ -18,6 +18,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from barforge.operators import feed, landing, quality
 from barforge.plans import jobs
@@ -68,6 +69,40 @@ def feed_source(fetch: feed.Fetch, *, partitions: int | None = None, delay_s: fl
     return run
 
 
+MARKS = StructType(
+    [
+        StructField("symbol", StringType(), False),
+        StructField("latest", DateType(), False),
+        StructField("raw_location", StringType(), False),
+        StructField("raw_rows", LongType(), False),
+    ]
+)
+
+
+def current_marks(wh: Warehouse) -> DataFrame:
+    """High-water marks of the stored bars, from the saved marks when they still describe them.
+
+    Saved marks record the raw table version and its row count; a count is
+    answered from Parquet footers, so checking them costs no scan of the
+    bars.  Any other change (a replaced table, rows appended by another
+    writer) makes the marks stale, and they are recomputed from the bars.
+    """
+    raw = wh.read("raw_prices")
+    if wh.exists("_marks"):
+        saved = wh.read("_marks")
+        first = saved.select("raw_location", "raw_rows").first()
+        if first is not None and (first["raw_location"], first["raw_rows"]) == (wh.location("raw_prices"), raw.count()):
+            return saved.select("symbol", "latest")
+    return landing.high_water_marks(raw).select("symbol", "latest")
+
+
+def save_marks(wh: Warehouse, marks: DataFrame) -> None:
+    """Store the marks with the raw table version and row count they describe."""
+    raw = wh.read("raw_prices")
+    stamp = [F.lit(wh.location("raw_prices")).alias("raw_location"), F.lit(raw.count()).cast("long").alias("raw_rows")]
+    wh.write("_marks", marks.select("symbol", "latest", *stamp), "replace", allow_empty=True)
+
+
 def run(
     wh: Warehouse,
     basket: DataFrame,
@@ -84,15 +119,17 @@ def run(
     entries = jobs.sync_dimension(wh, basket, run_ts)
     jobs.log.info("run %s: dimension upsert applied %d basket entries", run_ts.isoformat(), entries)
 
-    plan = landing.fetch_plan(basket, wh.read("raw_prices"), as_of, backfill_days)
-    plan = wh.materialize("_plans", plan)
+    marks = current_marks(wh)
+    plan = wh.materialize("_plans", landing.plan_from_marks(basket, marks, as_of, backfill_days))
     # The source materialises what it fetched, so it is called once per run
     # and a run that dies after this point can replay the batch.
     bars, status = source(plan, wh)
     status = status.withColumn("run_ts", F.lit(run_ts))
     by_status = {r["status"]: r["n"] for r in status.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
     wh.write("fetch_status", status, "append", allow_empty=True)
-    new_rows = jobs.land_new_bars(wh, bars, run_ts, stored=True).count()
+    landed = jobs.land_new_bars(wh, bars, run_ts, stored=True)
+    new_rows = landed.count()
+    save_marks(wh, landing.advance_marks(marks, landed))
 
     jobs.rebuild_fact(wh)
     report, quality_ok = quality.run_standard_checks(spark, wh.read("fact_daily_prices"), wh.read("dim_stock"), as_of)

@@ -97,3 +97,15 @@ def test_second_rebuild_refreshes_to_the_same_fact(spark, scratch):
     full = metrics.build_fact(wh.read("raw_prices"), wh.read("dim_stock"))
     assert sorted(wh.read("fact_daily_prices").collect()) == sorted(full.collect())
     assert wh.read("_fact_coverage").first().covered_id == 102
+
+
+def test_saved_marks_follow_the_landings(spark, small, scratch):
+    pipeline.incremental_load_run(spark, small, warehouse=scratch)
+    wh = Warehouse(spark, scratch, seed=small)
+    saved = {r.symbol: r.latest for r in pipeline.current_marks(wh).collect()}
+    fresh = {r.symbol: r.latest for r in jobs.landing.high_water_marks(wh.read("raw_prices")).collect()}
+    assert saved == fresh
+    # rows appended outside the run make the saved marks stale: they are recomputed
+    extra = raw_frame(spark, {"ZZZ": [1, 2]}, start=date(2026, 12, 1), first_id=10**9)
+    wh.write("raw_prices", extra, "append")
+    assert {r.symbol: r.latest for r in pipeline.current_marks(wh).collect()}["ZZZ"] == date(2026, 12, 2)
