@@ -117,7 +117,10 @@ def keys_to_batch(keys: DataFrame, plan: DataFrame) -> tuple[DataFrame, DataFram
         F.max("bad_volume").alias("_bad_volume"),
         F.count("_first").alias("_complete"),
     )
-    ok, _ = _checked_broadcast(verdict.filter(~F.col("_failed")).select("symbol"))
+    # ok is a subset of the plan's symbols, so the plan's (cheap) count bounds it
+    _, bounded = _checked_broadcast(plan.select("symbol"))
+    ok = verdict.filter(~F.col("_failed")).select("symbol")
+    ok = F.broadcast(ok) if bounded else ok
     bars = (
         keys.filter(F.col("_first").isNotNull())
         .join(ok, "symbol", "left_semi")
