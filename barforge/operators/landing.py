@@ -175,7 +175,8 @@ def new_keys(
         earliest = incoming.agg(F.min("trade_date")).first()[0]
     keys = incoming.select(*KEY).distinct()
     stored = raw.select(*KEY).filter(F.col("trade_date") >= F.lit(earliest)).join(F.broadcast(keys), KEY, "left_semi")
-    return incoming.join(stored, KEY, "left_anti")
+    # at most one row per batch key, so as small as the batch checked above
+    return incoming.join(F.broadcast(stored.distinct()), KEY, "left_anti")
 
 
 def with_ids(bars: DataFrame, after_id: int, ingested_at: datetime, per_symbol_files: bool = True) -> DataFrame:
