@@ -141,6 +141,18 @@ def incremental_fetch(spark: SparkSession, tables_dir: str, as_of: date = AS_OF)
     return bars
 
 
+def fetch_status(spark: SparkSession, tables_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Per planned symbol that would be fetched: 'loaded', 'empty' or 'failed' with the reason.
+
+    The per-symbol half of a run's summary: which symbols a run as of
+    ``as_of`` loads, finds nothing for, or fails (and why), without landing
+    anything.
+    """
+    plan = fetch_plan(spark, tables_dir, as_of).persist()
+    _, status = landing.fetch_from_log(plan, _t(spark, tables_dir, "vendor_bars"))
+    return status
+
+
 def distributed_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per request of the logged feed: attempts, outcome, bars delivered, back-off and last error."""
     replies = normalize.reply_status(_t(spark, tables_dir, "vendor_bars"))
