@@ -50,19 +50,23 @@ class Warehouse:
         p, fs = self._fs(path)
         return fs.exists(p)
 
-    def _versions(self, name: str) -> list[str]:
+    def _latest_version(self, name: str) -> str | None:
+        """Newest version folder with its completion marker (newest first, so one or two checks)."""
         p, fs = self._fs(f"{self.root}/{name}")
         if not fs.exists(p):
-            return []
-        names = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
-        return sorted(n for n in names if n.startswith("v") and self._exists(f"{self.root}/{name}/{n}/_SUCCESS"))
+            return None
+        names = sorted((s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()), reverse=True)
+        for n in names:
+            if n.startswith("v") and self._exists(f"{self.root}/{name}/{n}/_SUCCESS"):
+                return n
+        return None
 
     # -- reading ----------------------------------------------------------
     def location(self, name: str) -> str | None:
         """Folder of the table's current version, the seed table, or None."""
-        versions = self._versions(name)
-        if versions:
-            return f"{self.root}/{name}/{versions[-1]}"
+        latest = self._latest_version(name)
+        if latest:
+            return f"{self.root}/{name}/{latest}"
         if self.seed and self._exists(table_path(self.seed, name)):
             return table_path(self.seed, name)
         return None
