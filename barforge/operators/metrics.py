@@ -49,9 +49,45 @@ def _metric_columns(prev: str, n: str, mean: str, rows: int) -> list[Column]:
     return [percent_change(F.col("close"), F.col(prev)).alias("daily_return_pct"), ma.alias("ma_7")]
 
 
-def with_metrics(bars: DataFrame, ma_rows: int = 7, chunk_days: int = 365) -> DataFrame:
+# A symbol with more stored rows than this is cut into calendar chunks for its windows.
+HOT_SYMBOL_ROWS = 5_000_000
+
+
+def with_metrics(
+    bars: DataFrame, ma_rows: int = 7, chunk_days: int = 365, hot_symbol_rows: int | None = None
+) -> DataFrame:
     """Add ``daily_return_pct`` and ``ma_7`` to bars carrying ``symbol, trade_date, id, close``.
 
+    First a cheap count per symbol (one column, combined map-side) measures
+    the largest series.  When every symbol has at most ``hot_symbol_rows``
+    rows (default :data:`HOT_SYMBOL_ROWS`; daily bars stay far below it),
+    one window per symbol is used: one shuffle, one sort.  Otherwise the
+    chunked form spreads long series over many tasks.  Both give the same
+    result.
+    """
+    limit = HOT_SYMBOL_ROWS if hot_symbol_rows is None else hot_symbol_rows
+    largest = bars.groupBy("symbol").count().agg(F.max("count")).first()[0] or 0
+    if largest <= limit:
+        return whole_series_metrics(bars, ma_rows)
+    return chunked_metrics(bars, ma_rows, chunk_days)
+
+
+def whole_series_metrics(bars: DataFrame, ma_rows: int = 7) -> DataFrame:
+    """The metrics with one window per symbol (the series must fit one task)."""
+    k = ma_rows - 1
+    series = series_window()
+    framed = bars.select(
+        "*",
+        F.lag("close", 1).over(series).alias("_prev"),
+        F.count(F.lit(1)).over(series.rowsBetween(-k, 0)).alias("_n"),
+        F.avg("close").over(series.rowsBetween(-k, 0)).alias("_mean"),
+    )
+    return framed.select(*bars.columns, *_metric_columns("_prev", "_n", "_mean", ma_rows))
+
+
+def chunked_metrics(bars: DataFrame, ma_rows: int = 7, chunk_days: int = 365) -> DataFrame:
+    """The metrics with windows per (symbol, calendar chunk), for series too long for one task.
+
     A symbol's series is cut into chunks of ``chunk_days`` calendar days, and
     the windows run per (symbol, chunk), so one symbol with a very long or
     very repetitive history is spread over many tasks instead of one.

@@ -73,15 +73,19 @@ def test_chunked_windows_match_one_window_per_symbol(spark, chunk_days):
     # a few repeated keys, and a hole in the calendar
     dup = raw.filter("id % 9 = 0").selectExpr("id + 1000 as id", *[c for c in raw.columns if c != "id"])
     raw = raw.unionByName(dup).filter("trade_date <> date'2024-01-10'")
-    got = sorted(metrics.with_metrics(raw, chunk_days=chunk_days).select("id", "daily_return_pct", "ma_7").collect())
+    got = sorted(metrics.chunked_metrics(raw, chunk_days=chunk_days).select("id", "daily_return_pct", "ma_7").collect())
     whole = raw.select("id", metrics.daily_return().alias("r"), metrics.moving_average().alias("m"))
     assert got == sorted(whole.collect())
 
 
-def test_refresh_equals_a_full_rebuild(spark):
+@pytest.mark.parametrize("hot_rows", [None, 0])
+def test_refresh_equals_a_full_rebuild(spark, monkeypatch, hot_rows):
     """Landing rows late, early, twice and for a newly tracked symbol; only touched chunks are recomputed."""
     from datetime import date
 
+    if hot_rows is not None:  # every symbol counts as long: the chunked windows run everywhere
+        monkeypatch.setattr(metrics, "HOT_SYMBOL_ROWS", hot_rows)
+
     def bars(symbol, start, closes, first_id):
         return raw_frame(spark, {symbol: closes}, start=start, first_id=first_id)
 

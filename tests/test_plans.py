@@ -13,14 +13,30 @@ def executed_plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffles(plan: str) -> int:
+    """Hash exchanges that run (a reused exchange reads an earlier one's output)."""
+    return sum(1 for line in plan.splitlines() if "Exchange hashpartitioning(" in line and "ReusedExchange" not in line)
+
+
 def test_fact_exchanges_the_bars_once(spark, medium):
     plan = executed_plan(jobs.fact(spark, medium))
-    assert plan.count("Exchange hashpartitioning(symbol#") + plan.count("ReusedExchange") >= 2
-    assert "ReusedExchange" in plan
+    # the bars by symbol, and the dimension's distinct symbols before their broadcast
+    assert shuffles(plan) == 2
+    assert plan.count("Window [") == 1
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
     assert not any(node in plan for node in PYTHON_NODES)
 
 
+def test_chunked_fact_reuses_its_one_exchange(spark, medium, monkeypatch):
+    from barforge.operators import metrics
+
+    monkeypatch.setattr(metrics, "HOT_SYMBOL_ROWS", 0)
+    plan = executed_plan(jobs.fact(spark, medium))
+    # the bars by (symbol, chunk), the small edge set by symbol, the dimension's symbols
+    assert shuffles(plan) == 3
+    assert "ReusedExchange" in plan
+
+
 def test_symbol_selection_reaches_the_scan(spark, medium):
     plan = jobs.price_selection(spark, medium)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [In(symbol" in plan

@@ -51,7 +51,9 @@ def test_metrics_match_the_rules(spark, a, b, chunk_days):
             rid += 1
         expected.update(brute_metrics(mine))
     raw = spark.createDataFrame(rows, RAW_PRICES)
-    got = {r.id: (r.daily_return_pct, r.ma_7) for r in metrics.with_metrics(raw, chunk_days=chunk_days).collect()}
+    got = {r.id: (r.daily_return_pct, r.ma_7) for r in metrics.chunked_metrics(raw, chunk_days=chunk_days).collect()}
+    whole = {r.id: (r.daily_return_pct, r.ma_7) for r in metrics.with_metrics(raw).collect()}
+    assert whole == expected
     assert got == expected
 
 
