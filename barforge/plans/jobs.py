@@ -170,6 +170,19 @@ def retry_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def land_new_bars(wh: Warehouse, incoming: DataFrame, run_ts: datetime, stored: bool = False) -> DataFrame:
     """Append incoming bars whose key is not stored; returns the appended rows.
 
+    See :func:`land_batch`.
+    """
+    return land_batch(wh, incoming, run_ts, stored)[0]
+
+
+def land_batch(
+    wh: Warehouse, incoming: DataFrame, run_ts: datetime, stored: bool = False
+) -> tuple[DataFrame, int, int]:
+    """Append incoming bars whose key is not stored.
+
+    Returns the appended rows (read back from their staged copy), how many
+    there are, and the largest raw id afterwards.
+
     The incoming batch is written once first (so the source is evaluated
     once and its size is known), then the new rows, ids included, are
     written to a staging version and appended from there, so a retried or
@@ -183,11 +196,13 @@ def land_new_bars(wh: Warehouse, incoming: DataFrame, run_ts: datetime, stored:
     rows, earliest = landing.batch_profile(batch)
     fresh = landing.new_keys(batch, raw, rows, earliest)
     small = rows <= BROADCAST_MAX_ROWS
-    stamped = landing.with_ids(fresh, landing.max_id(raw), run_ts, per_symbol_files=small)
+    after_id = landing.max_id(raw)
+    stamped = landing.with_ids(fresh, after_id, run_ts, per_symbol_files=small)
     staged = wh.materialize("_staging_raw_prices", stamped)
     inserted = wh.write("raw_prices", staged, "append", allow_empty=True)
+    top_id = landing.max_id(staged) if inserted else after_id
     log.info("landing: %d new rows appended to raw_prices", inserted)
-    return staged
+    return staged, inserted, max(top_id, after_id)
 
 
 def insert_new_bars(
@@ -254,7 +269,7 @@ COVERAGE = StructType(
 )
 
 
-def rebuild_fact(wh: Warehouse, incremental: bool = True) -> int:
+def rebuild_fact(wh: Warehouse, incremental: bool = True, top_id: int | None = None) -> int:
     """Replace the warehouse fact from its raw bars and dimension.
 
     The new version becomes visible only once completely written; if the
@@ -265,11 +280,13 @@ def rebuild_fact(wh: Warehouse, incremental: bool = True) -> int:
     appended since, and landing stamps appended rows with ids above all
     stored ones - only the chunks touched by rows landed since are
     recomputed (:func:`metrics.refresh_fact`); otherwise the fact is built
-    in full.
+    in full.  ``top_id``, the largest raw id, saves a scan when the caller
+    knows it (a run knows it from its own landing).
     """
     spark = wh.spark
     raw, dim = wh.read("raw_prices"), wh.read("dim_stock")
-    top_id = landing.max_id(raw)
+    if top_id is None:
+        top_id = landing.max_id(raw)
     current, raw_at = wh.location("fact_daily_prices"), wh.location("raw_prices")
     covered = None
     if incremental and current is not None and wh.exists("_fact_coverage"):

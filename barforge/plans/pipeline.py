@@ -127,11 +127,10 @@ def run(
     status = status.withColumn("run_ts", F.lit(run_ts))
     by_status = {r["status"]: r["n"] for r in status.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
     wh.write("fetch_status", status, "append", allow_empty=True)
-    landed = jobs.land_new_bars(wh, bars, run_ts, stored=True)
-    new_rows = landed.count()
+    landed, new_rows, top_id = jobs.land_batch(wh, bars, run_ts, stored=True)
     save_marks(wh, landing.advance_marks(marks, landed))
 
-    jobs.rebuild_fact(wh)
+    jobs.rebuild_fact(wh, top_id=top_id)
     report, quality_ok = quality.run_standard_checks(spark, wh.read("fact_daily_prices"), wh.read("dim_stock"), as_of)
     wh.write("quality_report", report.withColumn("run_ts", F.lit(run_ts)), "append", allow_empty=True)
 
