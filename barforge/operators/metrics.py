@@ -9,11 +9,11 @@ the bars once for the pair.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from datetime import date
-
 from barforge.functions import percent_change
 from barforge.schemas import PRICE
 
@@ -97,7 +97,7 @@ def chunked_metrics(bars: DataFrame, ma_rows: int = 7, chunk_days: int = 365) ->
     every chunk - which always contains their true predecessors: a row
     among the last few before a chunk is among the last few of its own
     chunk.  Both parts read the same shuffle, so the bars are exchanged
-    once.
+    once (and sorted twice, locally).
     """
     k = ma_rows - 1
     chunk = chunk_of(chunk_days)
@@ -136,7 +136,8 @@ def build_fact(raw: DataFrame, dim: DataFrame, ma_rows: int = 7) -> DataFrame:
     """The daily price fact: every tracked stored bar with its return and moving average.
 
     The semi join against the (checked, broadcast) dimension keeps the bars
-    where they are; the one shuffle is the windows' partitioning by symbol.
+    where they are; the one shuffle is the windows' partitioning by symbol
+    (or by symbol and chunk, see :func:`with_metrics`).
     """
     bars = tracked_bars(raw, dim).select("id", "symbol", "trade_date", "open", "high", "low", "close", "volume")
     return with_metrics(bars, ma_rows).select(*FACT_COLUMNS)
