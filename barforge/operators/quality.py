@@ -171,18 +171,22 @@ def run_standard_checks(
     return run_checks(spark, fact, dim, standard_checks(as_of) + list(extra or []), pre)
 
 
-def constraint_audit(raw: DataFrame, dim: DataFrame, fact: DataFrame) -> DataFrame:
+def constraint_audit(raw: DataFrame, dim: DataFrame, fact: DataFrame | None = None) -> DataFrame:
     """Violations of the keys, NOT NULL rules and foreign key the stored tables declare.
 
     Seven rows, zeros included: raw_prices pk_id, not_null and unique_key;
     dim_stock pk_symbol and not_null; fact_daily_prices pk and fk_symbol.
+    Without ``fact``, the fact is the one the stored bars and dimension
+    define (the tracked bars), and its key check reuses the stored bars'
+    per-key counts, so the bars are grouped by key once for both.
     """
     ids = raw.groupBy("id").count()
     raw_pk = ids.agg(
         F.coalesce(F.sum(F.when(F.col("id").isNull() | (F.col("count") > 1), F.col("count"))), F.lit(0))
     )
     raw_nn = raw.agg(F.count_if(F.col("symbol").isNull() | F.col("trade_date").isNull() | F.col("ingested_at").isNull()))
-    raw_uk = raw.groupBy(*KEY).count().agg(F.count_if(F.col("count") > 1))
+    keyed = raw.groupBy(*KEY).count()
+    raw_uk = keyed.agg(F.count_if(F.col("count") > 1))
     dim_keys = dim.groupBy("symbol").count()
     dim_pk = dim_keys.agg(
         F.coalesce(F.sum(F.when(F.col("symbol").isNull() | (F.col("count") > 1), F.col("count"))), F.lit(0))
@@ -195,7 +199,14 @@ def constraint_audit(raw: DataFrame, dim: DataFrame, fact: DataFrame) -> DataFra
             | F.col("updated_at").isNull()
         )
     )
-    fact_pk = fact.groupBy(*KEY).count().agg(F.count_if(F.col("count") > 1))
+    if fact is None:
+        from barforge.operators.joins import broadcast_if_small
+
+        known = broadcast_if_small(dim.select("symbol").distinct())
+        fact_pk = keyed.join(known, "symbol", "left_semi").agg(F.count_if(F.col("count") > 1))
+        fact = raw.join(known, "symbol", "left_semi")
+    else:
+        fact_pk = fact.groupBy(*KEY).count().agg(F.count_if(F.col("count") > 1))
     fact_fk = fact.join(dim.select("symbol").distinct(), "symbol", "left_anti").agg(F.count(F.lit(1)))
     parts = [
         ("raw_prices", "pk_id", raw_pk),

@@ -363,7 +363,7 @@ def quality_report(spark: SparkSession, tables_dir: str, as_of: date = AS_OF) ->
 
 def constraint_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw, dim = _t(spark, tables_dir, "raw_prices"), _t(spark, tables_dir, "dim_stock")
-    return quality.constraint_audit(raw, dim, fact_rows(spark, tables_dir))
+    return quality.constraint_audit(raw, dim)
 
 
 # -- reports ---------------------------------------------------------------------------
