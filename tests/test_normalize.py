@@ -92,3 +92,13 @@ def test_earliest_delivery_wins_per_key(spark):
     )
     (r,) = normalize.vendor_batch(v).collect()
     assert (r.close, r.volume) == (d(20), 6)
+
+
+def test_undated_rows_stay_in_the_batch_but_never_land(spark):
+    v = vendor_frame(
+        spark,
+        [(1, 0, "A", "not a date", 10, 11, 9, 10, 5), (1, 1, "A", "2024-01-03", 10, 11, 9, 10, 5)],
+    )
+    rows = {r.row_no: r.trade_date for r in normalize.normalize_bars(v).collect()}
+    assert rows == {0: None, 1: date(2024, 1, 3)}
+    assert [r.trade_date for r in normalize.vendor_batch(v).collect()] == [date(2024, 1, 3)]
