@@ -12,14 +12,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barforge.operators.normalize import FAILED, BAD_VOLUME, PRICE_OVERFLOW
+from barforge.operators.metrics import EPOCH
 from barforge.schemas import KEY, PRICE_COLUMNS
 
 
-def date_gaps(raw: DataFrame, min_gap_days: int = 5) -> DataFrame:
-    """Consecutive distinct stored dates of a symbol at least ``min_gap_days`` apart."""
-    dates = raw.select(*KEY).distinct()
-    nxt = F.lead("trade_date").over(Window.partitionBy("symbol").orderBy("trade_date"))
-    pairs = dates.select("symbol", F.col("trade_date").alias("gap_start"), nxt.alias("gap_end"))
+def date_gaps(raw: DataFrame, min_gap_days: int = 5, chunk_days: int = 365) -> DataFrame:
+    """Consecutive distinct stored dates of a symbol at least ``min_gap_days`` apart.
+
+    Pairs inside a calendar chunk come from a window per (symbol, chunk);
+    pairs that cross from one chunk to the next come from the chunks' first
+    and last dates (one row per chunk), so no window ever holds a symbol's
+    whole history.
+    """
+    chunk = F.floor(F.datediff(F.col("trade_date"), F.lit(EPOCH)) / F.lit(chunk_days))
+    dates = raw.select(*KEY).distinct().withColumn("_chunk", chunk)
+    inner_next = F.lead("trade_date").over(Window.partitionBy("symbol", "_chunk").orderBy("trade_date"))
+    inner = dates.select("symbol", F.col("trade_date").alias("gap_start"), inner_next.alias("gap_end"))
+    bounds = dates.groupBy("symbol", "_chunk").agg(F.min("trade_date").alias("first"), F.max("trade_date").alias("last"))
+    next_first = F.lead("first").over(Window.partitionBy("symbol").orderBy("_chunk"))
+    across = bounds.select("symbol", F.col("last").alias("gap_start"), next_first.alias("gap_end"))
+    pairs = inner.unionByName(across)
     days = F.datediff("gap_end", "gap_start")
     return pairs.filter(F.col("gap_end").isNotNull() & (days >= min_gap_days)).select(
         "symbol", "gap_start", "gap_end", days.alias("days")
