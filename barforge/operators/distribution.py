@@ -18,14 +18,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barforge.session import shared_root
+
 QUARTILES = (0.25, 0.5, 0.75)
 RESULT = ["company_name", "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers"]
 
 
-def _values(selection: DataFrame) -> DataFrame:
-    return selection.filter(F.col("daily_return_pct").isNotNull()).select(
+def _values(selection: DataFrame, stable: bool = False) -> DataFrame:
+    """Non-NULL returns of the selection as ``company_name, v (double), dv (decimal)``.
+
+    With ``stable`` the values are computed once and checkpointed to the
+    cluster's shared checkpoint folder, because the callers read them
+    several times and each read would otherwise recompute the selection's
+    windows.
+    """
+    values = selection.filter(F.col("daily_return_pct").isNotNull()).select(
         "company_name", F.col("daily_return_pct").cast("double").alias("v"), F.col("daily_return_pct").alias("dv")
     )
+    if stable:
+        shared_root(values.sparkSession)
+        values = values.checkpoint()
+    return values
 
 
 def _whiskers(values: DataFrame, quartiles: DataFrame) -> DataFrame:
@@ -47,7 +60,7 @@ def _whiskers(values: DataFrame, quartiles: DataFrame) -> DataFrame:
 
 def return_distribution(selection: DataFrame) -> DataFrame:
     """Per company name: n, type-7 quartiles, whiskers and outlier count."""
-    values = _values(selection)
+    values = _values(selection, stable=True)
     q = values.groupBy("company_name").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile("dv", list(QUARTILES)).alias("_q"),
@@ -58,41 +71,81 @@ def return_distribution(selection: DataFrame) -> DataFrame:
     return _whiskers(values, quartiles)
 
 
-def _type5_position(p: float) -> F.Column:
-    return F.least(F.greatest(F.lit(p) * F.col("n") + F.lit(0.5), F.lit(1.0)), F.col("n").cast("double"))
+def order_statistics(values: DataFrame, wanted: DataFrame, buckets: int = 64) -> DataFrame:
+    """The ``r``-th smallest ``v`` per company for each wanted ``(company_name, r)``.
+
+    No step orders a company's whole sample.  Approximate quantiles (a
+    mergeable sketch) cut each company's values into about ``buckets``
+    value ranges; counts per range give each range's first rank; only the
+    ranges holding a wanted rank are opened, and only as a histogram of
+    their distinct values.  The result is exact: the sketch only decides
+    where ranges start.
+    """
+    cuts = [i / buckets for i in range(1, buckets)]
+    bounds = values.groupBy("company_name").agg(F.percentile_approx("v", cuts, 10_000).alias("_bounds"))
+    placed = values.join(bounds, "company_name").select(
+        "company_name", "v", F.size(F.filter("_bounds", lambda b: b < F.col("v"))).alias("_bucket")
+    )
+    sizes = placed.groupBy("company_name", "_bucket").agg(F.count(F.lit(1)).alias("_count"))
+    running = Window.partitionBy("company_name").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
+    ranges = sizes.select(
+        "company_name", "_bucket", (F.sum("_count").over(running) - F.col("_count")).alias("_before"), "_count"
+    )
+    targets = wanted.join(ranges, "company_name").filter(
+        (F.col("r") > F.col("_before")) & (F.col("r") <= F.col("_before") + F.col("_count"))
+    )
+    opened = targets.select("company_name", "_bucket").distinct()
+    hist = placed.join(opened, ["company_name", "_bucket"], "left_semi").groupBy("company_name", "_bucket", "v").agg(
+        F.count(F.lit(1)).alias("_c")
+    )
+    inside = Window.partitionBy("company_name", "_bucket").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = hist.select(
+        "company_name", "_bucket", "v", (F.sum("_c").over(inside) - F.col("_c")).alias("_lo"), F.sum("_c").over(inside).alias("_hi")
+    )
+    hits = targets.join(ranked, ["company_name", "_bucket"]).filter(
+        (F.col("r") - F.col("_before") > F.col("_lo")) & (F.col("r") - F.col("_before") <= F.col("_hi"))
+    )
+    return hits.select("company_name", "r", "v")
 
 
 def return_distribution_type5(selection: DataFrame) -> DataFrame:
     """As :func:`return_distribution` with type-5 quartiles."""
-    values = _values(selection)
-    hist = values.groupBy("company_name", "v").agg(F.count(F.lit(1)).alias("c"))
-    running = Window.partitionBy("company_name").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = hist.select(
+    values = _values(selection, stable=True)
+    sizes = values.groupBy("company_name").agg(F.count(F.lit(1)).alias("n"))
+    names = ["q1", "median", "q3"]
+    positions = sizes.select(
         "company_name",
-        "v",
-        (F.sum("c").over(running) - F.col("c") + 1).alias("first_rank"),
-        F.sum("c").over(running).alias("last_rank"),
-        F.sum("c").over(Window.partitionBy("company_name")).alias("n"),
+        "n",
+        *[
+            F.least(F.greatest(F.lit(p) * F.col("n") + F.lit(0.5), F.lit(1.0)), F.col("n").cast("double")).alias(f"_h_{nm}")
+            for p, nm in zip(QUARTILES, names)
+        ],
     )
-    names = ["q1", "median", "q3"]
+    wanted = None
+    for nm in names:
+        lo = F.floor(F.col(f"_h_{nm}")).cast("long")
+        for r in (lo, F.least(lo + 1, F.col("n"))):
+            part = positions.select("company_name", r.alias("r"))
+            wanted = part if wanted is None else wanted.unionByName(part)
+    wanted = wanted.distinct()
+    at = order_statistics(values, wanted)
     picks = []
-    for p, name in zip(QUARTILES, names):
-        h = _type5_position(p)
-        lo_rank, hi_rank = F.floor(h), F.least(F.floor(h) + 1, F.col("n"))
-        frac = h - F.floor(h)
-        covers_lo = (F.col("first_rank") <= lo_rank) & (lo_rank <= F.col("last_rank"))
-        covers_hi = (F.col("first_rank") <= hi_rank) & (hi_rank <= F.col("last_rank"))
+    for nm in names:
+        lo = F.floor(F.col(f"_h_{nm}")).cast("long")
         picks += [
-            F.max(F.when(covers_lo, F.col("v"))).alias(f"_{name}_lo"),
-            F.max(F.when(covers_hi, F.col("v"))).alias(f"_{name}_hi"),
-            F.first(frac).alias(f"_{name}_f"),
+            F.max(F.when(F.col("r") == lo, F.col("v"))).alias(f"_v_lo_{nm}"),
+            F.max(F.when(F.col("r") == F.least(lo + 1, F.col("n")), F.col("v"))).alias(f"_v_hi_{nm}"),
         ]
-    q = ranked.groupBy("company_name").agg(F.first("n").alias("n"), *picks)
+    h_cols = [f"_h_{nm}" for nm in names]
+    q = positions.join(at, "company_name").groupBy("company_name", "n", *h_cols).agg(*picks)
     quartiles = q.select(
         "company_name",
         F.col("n").cast("bigint").alias("n"),
         *[
-            (F.col(f"_{nm}_lo") + F.col(f"_{nm}_f") * (F.col(f"_{nm}_hi") - F.col(f"_{nm}_lo"))).alias(nm)
+            (
+                F.col(f"_v_lo_{nm}")
+                + (F.col(f"_h_{nm}") - F.floor(F.col(f"_h_{nm}"))) * (F.col(f"_v_hi_{nm}") - F.col(f"_v_lo_{nm}"))
+            ).alias(nm)
             for nm in names
         ],
     )

@@ -98,3 +98,16 @@ def test_extreme_returns_rank_by_absolute_value(spark):
     dim = dim_frame(spark, {"A": ("Alpha", "IT", "NSE"), "B": ("Beta", "IT", "NSE")})
     top = reports.extreme_returns(metrics.build_fact(raw, dim), k=3).orderBy("rank").collect()
     assert [(r.rank, r.symbol, r.daily_return_pct) for r in top] == [(1, "A", d(100)), (2, "A", d(-50)), (3, "B", d(5))]
+
+
+def test_order_statistics_with_heavy_ties(spark):
+    import random
+
+    rng = random.Random(7)
+    data = {"Big": [0.5] * 700 + [rng.uniform(-50, 50) for _ in range(300)], "Small": [1.0, 2.0, 2.0]}
+    rows = [(c, float(v)) for c, vs in data.items() for v in vs]
+    values = spark.createDataFrame(rows, "company_name string, v double")
+    want = [("Big", r) for r in (1, 2, 250, 500, 501, 999, 1000)] + [("Small", r) for r in (1, 2, 3)]
+    wanted = spark.createDataFrame(want, "company_name string, r long")
+    got = {(r.company_name, r.r): r.v for r in distribution.order_statistics(values, wanted, buckets=16).collect()}
+    assert got == {(c, r): sorted(data[c])[r - 1] for c, r in want}
