@@ -157,7 +157,7 @@ def close_links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     work = dealt.select(F.xxhash64("place", "piece.i", "piece.j").alias("work"), "fingerprint", (F.col("block") == F.col("piece.i")).alias("left"))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _groups(batches):
+        for group in groups_of(batches):
             own, left = group[1].view(np.uint64), group[2].astype(bool)
             a, b = link_block(own[left], own if left.all() else own[~left], to, max_bits)
             if len(a):
@@ -166,7 +166,7 @@ def close_links(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     return work.repartition("work").sortWithinPartitions("work").mapInArrow(link, "a long, b long").distinct()
 
 
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+def groups_of(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
     """Rows with equal first columns together, over the ends of batches too."""
     rest: list[np.ndarray] | None = None
     for batch in batches:
