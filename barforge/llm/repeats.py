@@ -118,8 +118,9 @@ def _texts_around(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
     names, kinds = ["anchor", "around", "crowded", "before", "after"], [pa.int64(), pa.int64(), pa.bool_(), pa.binary(), pa.binary()]
+    # Rows with lists of places take more memory than the keys that the default limit is meant for.
     by_document = store(wanted.groupBy("document").agg(F.collect_list(F.struct("anchor", "around", "crowded", "place", "first", "last")).alias("wanted")), "wanted")
-    joined = docs.select("document", "text").join(broadcast_if_small(by_document), "document")
+    joined = docs.select("document", "text").join(broadcast_if_small(by_document, 500_000), "document")
     return joined.select("text", "wanted").mapInArrow(cut, "anchor long, around long, crowded boolean, before binary, after binary")
 
 
@@ -154,8 +155,29 @@ def _counted_repeats(texts: DataFrame) -> DataFrame:
     return every.join(repeated, "string", "left_semi").select("anchor", "around", "low", F.col("low").alias("high"))
 
 
+def merge_ranges(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The same places in ascending ranges, none of which touch."""
+    merged: list[tuple[int, int]] = []
+    for start, end in sorted(ranges):
+        if merged and start <= merged[-1][1]:
+            merged[-1] = (merged[-1][0], max(end, merged[-1][1]))
+        else:
+            merged.append((start, end))
+    return merged
+
+
+SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+
+
+def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        ranges = [merge_ranges([(r["start"], r["end"]) for r in row]) for row in batch["spans"].to_pylist()]
+        spans = pa.array([[{"start": a, "end": z} for a, z in row] for row in ranges], SPANS)
+        yield pa.RecordBatch.from_arrays([batch["document"], spans], ["document", "spans"])
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
-    """(document, spans): byte ranges (start, end) of ``docs`` (document, text) covered by repeated strings, in any order."""
+    """(document, spans): byte ranges (start, end) of ``docs`` (document, text) covered by repeated strings; none touch."""
     every = store(_surroundings(docs), "surroundings")
     shared = every.groupBy("anchor").count().filter("count > 1").select("anchor")
     met = store(every.join(broadcast_if_small(store(shared, "shared")), "anchor"), "met")
@@ -173,7 +195,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
         "ranges", lambda r: F.struct((F.col("place") - r["high"]).alias("start"), (F.col("place") - r["low"] + LENGTH).alias("end"))
     )
     covered = met.join(repeated, ["anchor", "around"]).select("document", F.when(F.col("whole"), whole).otherwise(parts).alias("spans"))
-    return covered.groupBy("document").agg(F.flatten(F.collect_set("spans")).alias("spans"))
+    spans = covered.groupBy("document").agg(F.flatten(F.collect_set("spans")).alias("spans"))
+    return spans.mapInArrow(_merged, "document long, spans array<struct<start: long, end: long>>")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -195,22 +218,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     found = broadcast_if_small(store(spans.withColumnRenamed("document", key), "spans"))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
         for batch in batches:
-            sizes, merged, left = [], [], []
-            for value, ranges in zip(batch["text"].to_pylist(), batch["spans"].to_pylist(), strict=True):
+            sizes, left = [], []
+            for value, spans in zip(batch["text"].to_pylist(), batch["spans"].to_pylist(), strict=True):
                 raw = (value or "").encode("utf-8", "replace")
-                runs: list[list[int]] = []
-                for start, end in sorted((r["start"], r["end"]) for r in ranges or ()):
-                    if runs and start <= runs[-1][1]:
-                        runs[-1][1] = max(end, runs[-1][1])
-                    else:
-                        runs.append([start, end])
-                edges = [0, *(edge for run in runs for edge in run), len(raw)]
+                edges = [0, *(edge for s in spans or () for edge in (s["start"], s["end"])), len(raw)]
                 sizes.append(len(raw))
-                merged.append([{"start": a, "end": z} for a, z in runs])
                 left.append(b"".join(raw[a:z] for a, z in zip(edges[::2], edges[1::2], strict=True)))
-            new = [pa.array(sizes, pa.int64()), pa.array(merged, kind), pa.array(left, pa.binary())]
+            spans = pa.array([row or [] for row in batch["spans"].to_pylist()], SPANS)
+            new = [pa.array(sizes, pa.int64()), spans, pa.array(left, pa.binary())]
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), *new], [*kept, "n_bytes", "spans", "kept"])
 
     return rows.select(*kept, key).join(found, key, "left").select(*kept, "spans").mapInArrow(apply, schema)
