@@ -4,7 +4,6 @@ from barforge.functions.dates import local_trade_date
 from barforge.functions.numeric import (
     is_missing,
     percent_change,
-    round_half_up,
     to_price,
     to_volume,
 )
@@ -17,7 +16,6 @@ __all__ = [
     "local_trade_date",
     "percent_change",
     "percent_text",
-    "round_half_up",
     "to_price",
     "to_volume",
 ]

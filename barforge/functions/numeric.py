@@ -35,11 +35,6 @@ def to_volume(c: Column | str) -> Column:
     return _col(c).try_cast("bigint")
 
 
-def round_half_up(c: Column | str, places: int) -> Column:
-    """Decimal rounding half away from zero (Spark's ``round``, not ``bround``)."""
-    return F.round(_col(c), places)
-
-
 def percent_change(current: Column | str, previous: Column | str) -> Column:
     """``(current - previous) / previous * 100`` as decimal(10,4).
 

@@ -15,9 +15,12 @@ repeated values are combined before anything is ordered.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from barforge.operators.joins import broadcast_if_small
 from barforge.session import shared_root
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -43,10 +46,12 @@ def _values(selection: DataFrame, stable: bool = False) -> DataFrame:
 
 def _whiskers(values: DataFrame, quartiles: DataFrame) -> DataFrame:
     """Join the quartiles back to the values and find whiskers and outliers."""
-    iqr = F.col("q3") - F.col("q1")
-    lo, hi = F.col("q1") - 1.5 * iqr, F.col("q3") + 1.5 * iqr
-    inside = (F.col("v") >= lo) & (F.col("v") <= hi)
-    joined = values.join(quartiles, "company_name")
+    # Returns have 4 decimals and quartiles lie at quarters between two of them, so 6 decimals are exact.
+    exact = {c: F.round(c, 6).cast("decimal(20,6)") for c in ("q1", "q3")}
+    reach = (exact["q3"] - exact["q1"]) * F.lit(Decimal("1.5"))
+    inside = (F.col("dv") >= exact["q1"] - reach) & (F.col("dv") <= exact["q3"] + reach)
+    # One row for each company; the values then need no shuffle by company before they are summed up.
+    joined = values.join(broadcast_if_small(quartiles.checkpoint()), "company_name")
     return joined.groupBy("company_name").agg(
         F.first("n").alias("n"),
         F.first("q1").alias("q1"),

@@ -153,7 +153,7 @@ def fetch_with_retries(
     *,
     max_attempts: int = MAX_ATTEMPTS,
     delay_s: float = 1.0,
-    partitions: int | None = None,
+    partitions: int = 1,
     sleep: Callable[[float], None] = time.sleep,
 ) -> DataFrame:
     """Call a live feed for every request, with retries and per-request isolation.
@@ -161,8 +161,8 @@ def fetch_with_retries(
     ``requests`` has ``request_id, symbol, start_date, end_date``.  Each
     request is tried up to ``max_attempts`` times on an error or an empty
     reply, waiting ``3 * attempt`` seconds between attempts and ``delay_s``
-    after each request.  ``partitions`` caps how many tasks call the feed at
-    once.  The result mixes two kinds of rows: ``kind = 'bar'`` rows shaped
+    after each request.  A reply with rows but without the needed columns counts
+    as empty and is not asked for again.  ``partitions`` tasks call the feed at once.  The result mixes two kinds of rows: ``kind = 'bar'`` rows shaped
     like the vendor log (normalise them with ``normalize_bars``) and one
     ``kind = 'status'`` row per request with its attempts, outcome
     ('data', 'empty' or 'error') and last error.
@@ -170,8 +170,7 @@ def fetch_with_retries(
     Every evaluation calls the feed again, so write the result once and read
     it back before using it twice.
     """
-    n = partitions or requests.sparkSession.sparkContext.defaultParallelism
-
+    
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for req in batch.itertuples(index=False):
@@ -179,11 +178,15 @@ def fetch_with_retries(
                 for attempt in range(1, max_attempts + 1):
                     made = attempt
                     try:
-                        got = _flatten(fetch(req.symbol, req.start_date, req.end_date))
+                        reply = fetch(req.symbol, req.start_date, req.end_date)
+                        got = _flatten(reply)
                         if len(got):
                             outcome, error, frame = "data", None, got
                             break
                         outcome, error = "empty", "no rows returned"
+                        if reply is not None and len(reply):
+                            error = "columns are missing"  # asking again would not bring them
+                            break
                     except Exception as exc:  # a failing request must not stop the task
                         outcome, error = "error", f"{type(exc).__name__}: {exc}"
                     if attempt < max_attempts:
@@ -204,4 +207,4 @@ def fetch_with_retries(
                 if delay_s:
                     sleep(delay_s)
 
-    return requests.select("request_id", "symbol", "start_date", "end_date").repartition(n).mapInPandas(run, FETCHED)
+    return requests.select("request_id", "symbol", "start_date", "end_date").repartition(partitions).mapInPandas(run, FETCHED)

@@ -75,29 +75,17 @@ def fetch_from_log(plan: DataFrame, vendor: DataFrame) -> tuple[DataFrame, DataF
     return keys_to_batch(fetch_keys(plan, vendor), plan)
 
 
-def fetch_keys(plan: DataFrame, vendor: DataFrame, max_lead_days: int | None = None) -> DataFrame:
+def fetch_keys(plan: DataFrame, vendor: DataFrame) -> DataFrame:
     """Per (symbol, date) inside a planned window: the first complete delivery and the failure flags.
 
     Deliveries collapse to one row per key before anything is keyed by
     symbol alone (the aggregate combines map-side), so a symbol with many
     deliveries never lands in one task.
-
-    ``max_lead_days`` prunes the log for feeds that never send a bar dated
-    more than that many days after the reply lands: replies received before
-    the earliest window start minus that lead are skipped whole (a filter on
-    ``received_at`` that reaches the Parquet scan), so a run reads only the
-    recent part of an ever-growing log.  Whole replies are kept or skipped,
-    so the reply verdicts do not change.  None (the default) reads the whole
-    log.
     """
     wanted = plan.filter(F.col("mode") != UP_TO_DATE).select("symbol", "start_date", "end_date")
     wanted, _ = _checked_broadcast(wanted)
-    if max_lead_days is not None:
-        first_start = wanted.agg(F.min("start_date")).first()[0]
-        if first_start is not None:
-            cutoff = F.to_timestamp(F.date_sub(F.lit(first_start), max_lead_days))
-            vendor = vendor.filter(F.col("received_at") >= cutoff)
-    rows = annotate_replies(vendor)
+    # A reply holds one symbol, so unplanned symbols can go before replies are put together.
+    rows = annotate_replies(vendor.join(wanted.select("symbol"), "symbol", "left_semi"))
     in_window = rows.join(wanted, "symbol").filter(
         (F.col("trade_date") >= F.col("start_date")) & (F.col("trade_date") <= F.col("end_date"))
     )

@@ -92,7 +92,7 @@ def standard_checks(as_of: date) -> list[Check]:
             check_coverage,
             lambda r: "every symbol has data"
             if r["observed"] == 0
-            else f"{r['observed']} symbols without data: " + ", ".join(r["missing"][:20]),
+            else f"{r['observed']} symbols without data: " + ", ".join(r["missing"]),
         ),
         Check(
             "freshness",
@@ -150,7 +150,7 @@ def run_checks(
             observed = None if r.get("observed") is None else int(r["observed"])
             message = check.describe(r)
         except Exception as exc:  # a broken check must not stop the suite
-            status, observed, message = "ERROR", None, f"{type(exc).__name__}: {str(exc)[:500]}"
+            status, observed, message = "ERROR", None, f"{type(exc).__name__}: {exc}"
         rows.append((pos, check.name, status, observed, message))
     ok = all(r[2] == "PASS" for r in rows)
     return spark.createDataFrame(rows, QUALITY_REPORT), ok

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barforge.functions import instrument_label, percent_text
+from barforge.operators.joins import broadcast_if_small
 from barforge.schemas import PRICE_COLUMNS
 
 DEFAULT_PICKS = 5
@@ -84,6 +85,18 @@ def date_bounds(fact: DataFrame) -> DataFrame:
     return fact.agg(F.min("trade_date").alias("d_min"), F.max("trade_date").alias("d_max"))
 
 
+def _between(fact: DataFrame, start: date | None, end: date | None) -> DataFrame:
+    if start is not None:
+        fact = fact.filter(F.col("trade_date") >= F.lit(start))
+    return fact if end is None else fact.filter(F.col("trade_date") <= F.lit(end))
+
+
+def select_prices(fact: DataFrame, dim: DataFrame, symbols: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
+    """As :func:`price_selection` for symbols in a DataFrame, one row each, of any number."""
+    names = dim.join(symbols, "symbol", "left_semi").select("symbol", "company_name", "sector")
+    return _between(fact, start, end).join(broadcast_if_small(names), "symbol").select(*SELECTION_COLUMNS)
+
+
 def price_selection(
     fact: DataFrame,
     dim: DataFrame,
@@ -98,11 +111,7 @@ def price_selection(
     the per-symbol windows down to the Parquet scan; the date filter stays
     above the windows.  No symbols gives no rows.
     """
-    picked = fact.filter(F.col("symbol").isin(list(symbols)))
-    if start is not None:
-        picked = picked.filter(F.col("trade_date") >= F.lit(start))
-    if end is not None:
-        picked = picked.filter(F.col("trade_date") <= F.lit(end))
+    picked = _between(fact.filter(F.col("symbol").isin(list(symbols))), start, end)
     names = dim.filter(F.col("symbol").isin(list(symbols))).select("symbol", "company_name", "sector")
     # names holds at most one row per picked symbol (the dimension is keyed by symbol).
     return picked.join(F.broadcast(names), "symbol").select(*SELECTION_COLUMNS)

@@ -403,32 +403,63 @@ def selection(
     return reports.price_selection(fact(spark, tables_dir), dim, symbols, start, end)
 
 
-def price_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return selection(spark, tables_dir).orderBy("symbol", "trade_date")
+def price_selection(
+    spark: SparkSession, tables_dir: str, symbols: list[str] | None = None, start: date | None = None, end: date | None = None
+) -> DataFrame:
+    return selection(spark, tables_dir, symbols, start, end).orderBy("symbol", "trade_date")
+
+
+def close_series(
+    spark: SparkSession, tables_dir: str, symbols: list[str] | None = None, start: date | None = None, end: date | None = None
+) -> DataFrame:
+    return reports.close_series(selection(spark, tables_dir, symbols, start, end))
 
 
-def close_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.close_series(selection(spark, tables_dir))
+def kpi_summary(
+    spark: SparkSession, tables_dir: str, symbols: list[str] | None = None, start: date | None = None, end: date | None = None
+) -> DataFrame:
+    return reports.kpi_summary(selection(spark, tables_dir, symbols, start, end))
 
 
-def kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.kpi_summary(selection(spark, tables_dir))
+def latest_snapshot(
+    spark: SparkSession, tables_dir: str, symbols: list[str] | None = None, start: date | None = None, end: date | None = None
+) -> DataFrame:
+    return reports.latest_snapshot(selection(spark, tables_dir, symbols, start, end))
 
 
-def latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.latest_snapshot(selection(spark, tables_dir))
+def return_distribution(
+    spark: SparkSession, tables_dir: str, symbols: list[str] | None = None, start: date | None = None, end: date | None = None
+) -> DataFrame:
+    return distribution.return_distribution(selection(spark, tables_dir, symbols, start, end))
 
 
-def return_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return distribution.return_distribution(selection(spark, tables_dir))
+def return_distribution_type5(
+    spark: SparkSession, tables_dir: str, symbols: list[str] | None = None, start: date | None = None, end: date | None = None
+) -> DataFrame:
+    return distribution.return_distribution_type5(selection(spark, tables_dir, symbols, start, end))
 
 
-def return_distribution_type5(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return distribution.return_distribution_type5(selection(spark, tables_dir))
+def approx_return_quartiles(
+    spark: SparkSession, tables_dir: str, symbols: list[str] | None = None, start: date | None = None, end: date | None = None
+) -> DataFrame:
+    return distribution.approx_return_quartiles(selection(spark, tables_dir, symbols, start, end))
 
 
-def approx_return_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return distribution.approx_return_quartiles(selection(spark, tables_dir))
+def price_selection_window(
+    spark: SparkSession,
+    tables_dir: str,
+    symbols: list[str] | None = None,
+    start: date | None = date(2026, 3, 1),
+    end: date | None = date(2026, 6, 30),
+) -> DataFrame:
+    """The enriched price rows of any number of symbols in a range of dates; by default all that are listed on NSE."""
+    dim = _t(spark, tables_dir, "dim_stock")
+    if symbols is None:
+        picked = dim.filter("exchange = 'NSE'").select("symbol")
+    else:
+        picked = spark.createDataFrame([(s,) for s in symbols], "symbol string").distinct()
+    rows = reports.select_prices(fact(spark, tables_dir), dim, picked, start, end)
+    return rows.orderBy("symbol", "trade_date")
 
 
 # -- storage ----------------------------------------------------------------------------

@@ -94,24 +94,6 @@ FEED_ATTEMPTS = StructType(
     ]
 )
 
-FETCH_PLAN = StructType(
-    [
-        StructField("symbol", StringType(), False),
-        StructField("start_date", DateType(), False),
-        StructField("end_date", DateType(), False),
-        StructField("mode", StringType(), False),
-    ]
-)
-
-SYMBOL_STATUS = StructType(
-    [
-        StructField("symbol", StringType(), False),
-        StructField("status", StringType(), False),
-        StructField("bars", LongType(), False),
-        StructField("error", StringType(), True),
-    ]
-)
-
 QUALITY_REPORT = StructType(
     [
         StructField("position", IntegerType(), False),

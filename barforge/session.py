@@ -33,10 +33,13 @@ def shared_root(spark: SparkSession) -> str:
     sees them and a lost executor does not lose them.  The folder is read from
     the session (``spark.checkpoint.dir`` or the context's checkpoint dir); only
     when neither is set, as in a bare local session, a private folder is made.
+    On a cluster such a folder would be one machine's own, so that is an error.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="barforge-checkpoints-")
         sc.setCheckpointDir(root)
         root = sc.getCheckpointDir()

@@ -123,12 +123,6 @@ class Warehouse:
         self.spark.read.parquet(seed_location).write.mode("errorifexists").parquet(target)
         return target
 
-    def replace(self, name: str, df: DataFrame) -> int:
-        return self.write(name, df, "replace")
-
-    def append(self, name: str, df: DataFrame) -> int:
-        return self.write(name, df, "append")
-
     def materialize(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``df`` once as a new version and return it read back.
 

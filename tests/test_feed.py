@@ -47,7 +47,7 @@ def test_retries_isolate_failures(spark, tmp_path):
     ).cache()
     rows = out.filter("kind = 'status'").collect()
     status = {r.symbol: (r.attempts, r.outcome) for r in rows}
-    assert status == {"OK": (1, "data"), "FLAKY": (3, "data"), "DEAD": (3, "error"), "NOCOLS": (3, "empty")}
+    assert status == {"OK": (1, "data"), "FLAKY": (3, "data"), "DEAD": (3, "error"), "NOCOLS": (1, "empty")}
     vendor = out.filter("kind = 'bar'").drop("kind", "attempts", "outcome", "error").withColumn("vendor_adj_close", out.vendor_open)
     bars = normalize.normalize_bars(vendor)
     assert sorted((r.symbol, str(r.trade_date)) for r in bars.collect()) == [("FLAKY", "2024-01-02"), ("OK", "2024-01-02")]

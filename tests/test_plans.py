@@ -20,21 +20,11 @@ def shuffles(plan: str) -> int:
 
 def test_fact_exchanges_the_bars_once(spark, medium):
     plan = executed_plan(jobs.fact(spark, medium))
-    # the bars by symbol, and the dimension's distinct symbols before their broadcast
-    assert shuffles(plan) == 2
-    assert plan.count("Window [") == 1
-    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
-    assert not any(node in plan for node in PYTHON_NODES)
-
-
-def test_chunked_fact_reuses_its_one_exchange(spark, medium, monkeypatch):
-    from barforge.operators import metrics
-
-    monkeypatch.setattr(metrics, "HOT_SYMBOL_ROWS", 0)
-    plan = executed_plan(jobs.fact(spark, medium))
-    # the bars by (symbol, chunk), the small edge set by symbol, the dimension's symbols
+    # the bars by (symbol, chunk), the small edge set by symbol, the dimension's symbols before their broadcast
     assert shuffles(plan) == 3
     assert "ReusedExchange" in plan
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+    assert not any(node in plan for node in PYTHON_NODES)
 
 
 def test_symbol_selection_reaches_the_scan(spark, medium):
