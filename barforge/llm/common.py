@@ -27,6 +27,17 @@ def store(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_small(small: DataFrame, max_bytes: int = 64 << 20) -> DataFrame:
+    """Mark ``small`` for broadcast only after measuring it; beyond ``max_bytes`` both sides are shuffled.
+
+    Rows here carry texts and lists, so their number says little about their size.
+    The length of the rows as JSON is close to what they take in memory.  Store
+    ``small`` first if it is expensive to compute.
+    """
+    size = small.agg(F.sum(F.length(F.to_json(F.struct("*"))).cast("long"))).first()[0] or 0
+    return F.broadcast(small) if size <= max_bytes else small
+
+
 def id_bucket(doc_id: Column, buckets: int) -> Column:
     """CRC-32 of the id's text modulo ``buckets``: a split that never changes.  NULL ids are in bucket 0."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % buckets, F.lit(0))

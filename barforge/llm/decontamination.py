@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barforge.llm.common import free_name, store
-from barforge.operators.joins import broadcast_if_small
+from barforge.llm.common import broadcast_if_small, free_name, store
 from barforge.sources.tables import read_table
 
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -165,4 +164,4 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no more benchmark text than allowed, with their columns as they were."""
     name = free_name(docs, "document")
     bad = contamination(docs, benchmark).filter("contaminated").select(F.col("document").alias(name)).distinct()
-    return docs.withColumn(name, _document_key()).join(broadcast_if_small(bad), name, "left_anti").select(*docs.columns)
+    return docs.withColumn(name, _document_key()).join(broadcast_if_small(store(bad, "contaminated-ids")), name, "left_anti").select(*docs.columns)

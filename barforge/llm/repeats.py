@@ -19,10 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barforge.llm.common import free_name, store
+from barforge.llm.common import broadcast_if_small, free_name, store
 from barforge.llm.simhash import groups_of
 from barforge.llm.suffix_sort import common_prefix, common_suffix, deep_shallow_sort
-from barforge.operators.joins import broadcast_if_small
 from barforge.sources.tables import read_table
 
 LENGTH = 200
@@ -118,9 +117,8 @@ def _texts_around(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
     names, kinds = ["anchor", "around", "crowded", "before", "after"], [pa.int64(), pa.int64(), pa.bool_(), pa.binary(), pa.binary()]
-    # Rows with lists of places take more memory than the keys that the default limit is meant for.
     by_document = store(wanted.groupBy("document").agg(F.collect_list(F.struct("anchor", "around", "crowded", "place", "first", "last")).alias("wanted")), "wanted")
-    joined = docs.select("document", "text").join(broadcast_if_small(by_document, 500_000), "document")
+    joined = docs.select("document", "text").join(broadcast_if_small(by_document), "document")
     return joined.select("text", "wanted").mapInArrow(cut, "anchor long, around long, crowded boolean, before binary, after binary")
 
 

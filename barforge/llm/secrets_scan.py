@@ -15,8 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barforge.llm.common import free_name, store
-from barforge.operators.joins import broadcast_if_small
+from barforge.llm.common import broadcast_if_small, free_name, store
 from barforge.sources.tables import read_table
 
 ASSIGN = "(?i:(password|passwd|secret|token|api_?key))[\"']?\\x20*[:=]\\x20*[\"']?([A-Za-z0-9+/_.=-]+)"
@@ -175,9 +174,10 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     """``docs`` with ``mark`` in place of every secret in ``text``; ``n_chars``, if there is one, follows the new length."""
     name = free_name(docs, "document")
-    found = scan_secrets(docs).filter(F.size("spans") > 0).select(F.col("document").alias(name), "spans").dropDuplicates([name])
     spans = free_name(docs, "spans")
-    joined = docs.withColumn(name, document_key()).join(broadcast_if_small(found.withColumnRenamed("spans", spans)), name, "left")
+    found = scan_secrets(docs).filter(F.size("spans") > 0).select(F.col("document").alias(name), F.col("spans").alias(spans))
+    found = store(found.dropDuplicates([name]), "redactions")
+    joined = docs.withColumn(name, document_key()).join(broadcast_if_small(found), name, "left")
 
     def step(done: Column, s: Column) -> Column:
         gap = F.substring(F.col("text"), done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0)))
