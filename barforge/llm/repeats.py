@@ -118,7 +118,8 @@ def _texts_around(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
     names, kinds = ["anchor", "around", "crowded", "before", "after"], [pa.int64(), pa.int64(), pa.bool_(), pa.binary(), pa.binary()]
     by_document = store(wanted.groupBy("document").agg(F.collect_list(F.struct("anchor", "around", "crowded", "place", "first", "last")).alias("wanted")), "wanted")
-    joined = docs.select("document", "text").join(broadcast_if_small(by_document), "document")
+    # The lists grow with the texts, so they are never sent out whole.
+    joined = docs.select("document", "text").join(by_document.hint("merge"), "document")
     return joined.select("text", "wanted").mapInArrow(cut, "anchor long, around long, crowded boolean, before binary, after binary")
 
 
@@ -213,7 +214,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     kept = [c for c in docs.columns if c.lower() not in ("n_bytes", "spans", "kept")]
     span = T.StructType().add("start", T.LongType()).add("end", T.LongType())
     schema = T.StructType([docs.schema[c] for c in kept]).add("n_bytes", T.LongType()).add("spans", T.ArrayType(span)).add("kept", T.BinaryType())
-    found = broadcast_if_small(store(spans.withColumnRenamed("document", key), "spans"))
+    found = store(spans.withColumnRenamed("document", key), "spans").hint("merge")
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
