@@ -83,20 +83,14 @@ def late_feed_rows(normalized: DataFrame, raw: DataFrame) -> DataFrame:
 
     ``late_rows`` counts such vendor rows; ``unseen_keys`` the distinct keys
     among them that are not stored (holes a delivery could still fill).
+    Deliveries are counted per key first, so a symbol with many of them never
+    meets in one task.
     """
     marks = raw.groupBy("symbol").agg(F.max("trade_date").alias("hwm"))
-    late = normalized.join(marks, "symbol").filter(F.col("trade_date") <= F.col("hwm"))
-    per_row = late.groupBy("symbol").agg(F.count(F.lit(1)).alias("late_rows"))
-    unseen = (
-        late.select(*KEY)
-        .distinct()
-        .join(raw.select(*KEY), KEY, "left_anti")
-        .groupBy("symbol")
-        .agg(F.count(F.lit(1)).alias("unseen_keys"))
-    )
-    return per_row.join(unseen, "symbol", "left").select(
-        "symbol", "late_rows", F.coalesce("unseen_keys", F.lit(0)).cast("bigint").alias("unseen_keys")
-    )
+    delivered = normalized.groupBy(*KEY).agg(F.count(F.lit(1)).alias("rows"))
+    stored = raw.select(*KEY).distinct().withColumn("stored", F.lit(True))
+    late = delivered.join(stored, KEY, "left").join(marks, "symbol").filter(F.col("trade_date") <= F.col("hwm"))
+    return late.groupBy("symbol").agg(F.sum("rows").alias("late_rows"), F.count_if(F.col("stored").isNull()).alias("unseen_keys"))
 
 
 def pending_bars(normalized: DataFrame, raw: DataFrame) -> DataFrame:

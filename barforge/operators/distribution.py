@@ -3,21 +3,22 @@
 Two quartile definitions (Hyndman and Fan, 1996):
 
 * type 7, the default: linear interpolation between order statistics at
-  position ``1 + p (n - 1)``; Spark's exact ``percentile``;
+  position ``1 + p (n - 1)``;
 * type 5, what charting tools tend to draw: position ``p n + 1/2``, clamped
   to the first and last values.
 
 Whiskers follow Tukey: the most extreme values within 1.5 IQR of the box;
-values beyond them are outliers.  For type 5 the order statistics are read
+values beyond them are outliers.  The order statistics are read
 from a per-company histogram of distinct values with running counts, so
 repeated values are combined before anything is ordered.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barforge.operators.joins import broadcast_if_small
@@ -65,15 +66,12 @@ def _whiskers(values: DataFrame, quartiles: DataFrame) -> DataFrame:
 
 def return_distribution(selection: DataFrame) -> DataFrame:
     """Per company name: n, type-7 quartiles, whiskers and outlier count."""
-    values = _values(selection, stable=True)
-    q = values.groupBy("company_name").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile("dv", list(QUARTILES)).alias("_q"),
-    )
-    quartiles = q.select(
-        "company_name", "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(["q1", "median", "q3"])]
-    )
-    return _whiskers(values, quartiles)
+    return _distribution(selection, lambda p, n: 1 + p * (n - 1))
+
+
+def return_distribution_type5(selection: DataFrame) -> DataFrame:
+    """As :func:`return_distribution` with type-5 quartiles."""
+    return _distribution(selection, lambda p, n: F.least(F.greatest(p * n + 0.5, F.lit(1.0)), n.cast("double")))
 
 
 def order_statistics(values: DataFrame, wanted: DataFrame, buckets: int = 64) -> DataFrame:
@@ -88,7 +86,8 @@ def order_statistics(values: DataFrame, wanted: DataFrame, buckets: int = 64) ->
     """
     cuts = [i / buckets for i in range(1, buckets)]
     bounds = values.groupBy("company_name").agg(F.percentile_approx("v", cuts, 10_000).alias("_bounds"))
-    placed = values.join(bounds, "company_name").select(
+    # A row holds all bounds of a company, so fewer of them may be sent out than usual.
+    placed = values.join(broadcast_if_small(bounds, 20_000), "company_name").select(
         "company_name", "v", F.size(F.filter("_bounds", lambda b: b < F.col("v"))).alias("_bucket")
     )
     sizes = placed.groupBy("company_name", "_bucket").agg(F.count(F.lit(1)).alias("_count"))
@@ -113,8 +112,8 @@ def order_statistics(values: DataFrame, wanted: DataFrame, buckets: int = 64) ->
     return hits.select("company_name", "r", "v")
 
 
-def return_distribution_type5(selection: DataFrame) -> DataFrame:
-    """As :func:`return_distribution` with type-5 quartiles."""
+def _distribution(selection: DataFrame, position: Callable[[Column, Column], Column]) -> DataFrame:
+    """The box-plot figures with each quartile at ``position(share, n)`` among the ordered values."""
     values = _values(selection, stable=True)
     sizes = values.groupBy("company_name").agg(F.count(F.lit(1)).alias("n"))
     names = ["q1", "median", "q3"]
@@ -122,7 +121,7 @@ def return_distribution_type5(selection: DataFrame) -> DataFrame:
         "company_name",
         "n",
         *[
-            F.least(F.greatest(F.lit(p) * F.col("n") + F.lit(0.5), F.lit(1.0)), F.col("n").cast("double")).alias(f"_h_{nm}")
+            position(F.lit(p), F.col("n")).alias(f"_h_{nm}")
             for p, nm in zip(QUARTILES, names)
         ],
     )

@@ -13,7 +13,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barforge.operators.normalize import EMPTY, FAILED, LOADED, annotate_replies, land_order
+from barforge.operators.normalize import BAD_DATE, BAD_VOLUME, EMPTY, FAILED, LOADED, PRICE_OVERFLOW, annotate_replies, land_order
 from barforge.schemas import KEY, PRICE_COLUMNS
 
 BACKFILL, INCREMENTAL, UP_TO_DATE = "backfill", "incremental", "up_to_date"
@@ -95,6 +95,7 @@ def fetch_keys(plan: DataFrame, vendor: DataFrame) -> DataFrame:
         first,
         F.max("reply_failed").alias("failed"),
         F.max("reply_bad_volume").alias("bad_volume"),
+        F.max("reply_price_overflow").alias("price_overflow"),
     )
 
 
@@ -103,6 +104,7 @@ def keys_to_batch(keys: DataFrame, plan: DataFrame) -> tuple[DataFrame, DataFram
     verdict = keys.groupBy("symbol").agg(
         F.max("failed").alias("_failed"),
         F.max("bad_volume").alias("_bad_volume"),
+        F.max("price_overflow").alias("_overflow"),
         F.count("_first").alias("_complete"),
     )
     # ok is a subset of the plan's symbols, so the plan's (cheap) count bounds it
@@ -121,8 +123,9 @@ def keys_to_batch(keys: DataFrame, plan: DataFrame) -> tuple[DataFrame, DataFram
         .when(F.coalesce(F.col("_complete"), F.lit(0)) > 0, F.lit(LOADED))
         .otherwise(F.lit(EMPTY))
         .alias("status"),
-        F.when(F.col("_failed") & F.col("_bad_volume"), F.lit("bad_volume"))
-        .when(F.col("_failed"), F.lit("price_overflow"))
+        F.when(F.col("_bad_volume"), F.lit(BAD_VOLUME))
+        .when(F.col("_overflow"), F.lit(PRICE_OVERFLOW))
+        .when(F.col("_failed"), F.lit(BAD_DATE))
         .alias("error"),
     )
     return bars, status
@@ -167,22 +170,15 @@ def new_keys(
     return incoming.join(F.broadcast(stored.distinct()), KEY, "left_anti")
 
 
-def with_ids(bars: DataFrame, after_id: int, ingested_at: datetime, per_symbol_files: bool = True) -> DataFrame:
+def with_ids(bars: DataFrame, after_id: int, ingested_at: datetime) -> DataFrame:
     """Stamp surrogate ids above ``after_id`` and the landing time.
 
-    With ``per_symbol_files`` (for scheduled batches, whose rows per symbol
-    are bounded by the fetch window) the batch is grouped by symbol, so each
-    symbol's new rows end up in one file: an append cut off half way never
-    stores part of a symbol's batch, which would move its high-water mark
-    past rows that were not stored.  Without it (bulk loads, where one
-    symbol may hold a large share) rows are spread by key instead, and an
-    interrupted load is recovered by running it again, which adds only
-    what is missing.  Ids are unique and increasing with landing order,
+    Rows are spread by key, so a symbol with a large share of them never
+    meets in one task.  Ids are unique and increasing with landing order,
     with gaps; they follow the sorted partition layout, so a retried task
     derives the same ids, and callers write the result once to keep them.
     """
-    spread = bars.repartition("symbol") if per_symbol_files else bars.repartition(*KEY)
-    ordered = spread.sortWithinPartitions(*KEY)
+    ordered = bars.repartition(*KEY).sortWithinPartitions(*KEY)
     return ordered.select(
         (F.lit(after_id + 1) + F.monotonically_increasing_id()).alias("id"),
         *BAR_COLUMNS,

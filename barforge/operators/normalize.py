@@ -7,9 +7,10 @@ A reply is one symbol's fetch in one run.  The rules, applied per reply:
   not NaN; incomplete rows (partial bars of a session still trading) are
   dropped whatever their volume says;
 * the whole reply *fails* when a complete row has a NULL or NaN volume
-  (``bad_volume``) or a price that is infinite or does not fit
-  decimal(14,4) after rounding (``price_overflow``).  A failed reply lands
-  nothing, so that a batch is never half loaded;
+  (``bad_volume``), a price that is infinite or does not fit decimal(14,4)
+  after rounding (``price_overflow``), or a vendor date that does not start
+  with a valid date (``bad_date``).  A failed reply lands nothing, so that a
+  batch is never half loaded;
 * the trading date is the calendar date written at the start of the vendor
   date, prices are rounded half away from zero to 4 places and the volume
   is truncated toward zero.
@@ -31,15 +32,15 @@ from barforge.schemas import PRICE_COLUMNS
 VENDOR_PRICES = [f"vendor_{c}" for c in PRICE_COLUMNS]
 
 LOADED, EMPTY, FAILED = "loaded", "empty", "failed"
-BAD_VOLUME, PRICE_OVERFLOW = "bad_volume", "price_overflow"
+BAD_VOLUME, PRICE_OVERFLOW, BAD_DATE = "bad_volume", "price_overflow", "bad_date"
 
 
 def annotate_replies(vendor: DataFrame) -> DataFrame:
     """Every distinct vendor row with its cleaned values and its reply's verdict.
 
     Adds ``complete``, ``trade_date``, the four decimal prices, ``volume`` and
-    the reply-level ``reply_bad_volume``, ``reply_price_overflow`` and
-    ``reply_failed`` flags.
+    the reply-level ``reply_bad_volume``, ``reply_price_overflow``,
+    ``reply_bad_date`` and ``reply_failed`` flags.
     """
     complete = None
     for c in VENDOR_PRICES:
@@ -68,7 +69,8 @@ def annotate_replies(vendor: DataFrame) -> DataFrame:
     return (
         cleaned.withColumn("reply_bad_volume", F.max(bad_volume_row).over(reply))
         .withColumn("reply_price_overflow", F.max(overflow_row).over(reply))
-        .withColumn("reply_failed", F.col("reply_bad_volume") | F.col("reply_price_overflow"))
+        .withColumn("reply_bad_date", F.max(F.col("complete") & F.col("trade_date").isNull()).over(reply))
+        .withColumn("reply_failed", F.col("reply_bad_volume") | F.col("reply_price_overflow") | F.col("reply_bad_date"))
         .drop("_volume_missing")
     )
 
@@ -95,14 +97,19 @@ def reply_status(vendor: DataFrame) -> DataFrame:
         F.count_if(F.col("complete")).alias("_complete"),
         F.max("reply_bad_volume").alias("_bad_volume"),
         F.max("reply_price_overflow").alias("_overflow"),
+        F.max("reply_failed").alias("_failed"),
         F.max("received_at").alias("received_at"),
     )
     status = (
-        F.when(F.col("_bad_volume") | F.col("_overflow"), F.lit(FAILED))
+        F.when(F.col("_failed"), F.lit(FAILED))
         .when(F.col("_complete") == 0, F.lit(EMPTY))
         .otherwise(F.lit(LOADED))
     )
-    reason = F.when(F.col("_bad_volume"), F.lit(BAD_VOLUME)).when(F.col("_overflow"), F.lit(PRICE_OVERFLOW))
+    reason = (
+        F.when(F.col("_bad_volume"), F.lit(BAD_VOLUME))
+        .when(F.col("_overflow"), F.lit(PRICE_OVERFLOW))
+        .when(F.col("_failed"), F.lit(BAD_DATE))
+    )
     return agg.select(
         "reply_id",
         "symbol",
@@ -134,7 +141,7 @@ def land_order() -> list[str]:
 
 def vendor_batch(vendor: DataFrame) -> DataFrame:
     """All clean vendor bars, one per (symbol, trade_date), the earliest delivery winning."""
-    clean = clean_rows(annotate_replies(vendor)).filter(F.col("trade_date").isNotNull())
+    clean = clean_rows(annotate_replies(vendor))
     return first_per_key(clean, land_order(), PRICE_COLUMNS + ["volume"])
 
 

@@ -32,7 +32,7 @@ def check_not_empty(fact: DataFrame) -> DataFrame:
 
 def check_coverage(fact: DataFrame, dim: DataFrame) -> DataFrame:
     """Dimension symbols with no fact row, sorted; passes when there are none."""
-    missing = dim.select("symbol").distinct().join(fact.select("symbol"), "symbol", "left_anti")
+    missing = dim.select("symbol").distinct().join(fact.select("symbol").distinct(), "symbol", "left_anti")
     return missing.agg(F.sort_array(F.collect_list("symbol")).alias("missing")).select(
         F.size("missing").cast("bigint").alias("observed"),
         "missing",

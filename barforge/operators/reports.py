@@ -139,6 +139,56 @@ def kpi_summary(selection: DataFrame) -> DataFrame:
     )
 
 
+def sector_figures(fact: DataFrame, dim: DataFrame) -> DataFrame:
+    """Per sector with fact rows: tickers, rows, mean daily return over all rows, and latest date.
+
+    The fact is summed up per symbol first, so only one row for each symbol
+    meets the dimension.
+    """
+    by_symbol = fact.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("daily_return_pct").alias("total"),
+        F.count("daily_return_pct").alias("n"),
+        F.max("trade_date").alias("latest"),
+    )
+    return by_symbol.join(dim.select("symbol", "sector"), "symbol").groupBy("sector").agg(
+        F.count(F.lit(1)).alias("tickers_shown"),
+        F.sum("rows").alias("price_rows"),
+        F.try_divide(F.sum("total").cast("double"), F.sum("n")).alias("avg_return"),
+        F.max("latest").alias("latest_trade_date"),
+    )
+
+
+def preset_performance(bars: DataFrame, dim: DataFrame) -> DataFrame:
+    """Per range ('1M', '3M', 'YTD') and symbol: first and last close, and the change in percent.
+
+    ``bars`` has ``id, symbol, trade_date, close``.  The ranges end at the latest
+    date of all bars.  NULL closes are ignored, and a first close of 0 gives no
+    change.
+    """
+    last = F.max("trade_date")
+    starts = {"1M": F.add_months(last, -1), "3M": F.add_months(last, -3), "YTD": F.trunc(last, "year")}
+    since = bars.agg(*[start.alias(name) for name, start in starts.items()]).first().asDict()
+    known = {name: start for name, start in since.items() if start is not None}
+    recent = bars.filter(F.col("close").isNotNull() & (F.col("trade_date") >= F.lit(min(known.values(), default=None))))
+    presets = F.array_compact(F.array(*[F.when(F.col("trade_date") >= F.lit(start), F.lit(name)) for name, start in since.items()]))
+    row = F.struct("trade_date", "id", "close")
+    ends = recent.select("symbol", row.alias("row"), F.explode(presets).alias("preset")).groupBy("preset", "symbol").agg(
+        F.min("row").alias("first"), F.max("row").alias("last")
+    )
+    first, change = F.col("first.close").cast("double"), (F.col("last.close") - F.col("first.close")).cast("double")
+    return ends.join(dim.select("symbol", "company_name"), "symbol").select(
+        "preset",
+        "symbol",
+        "company_name",
+        F.col("first.trade_date").alias("first_date"),
+        F.col("first.close").alias("first_close"),
+        F.col("last.trade_date").alias("last_date"),
+        F.col("last.close").alias("last_close"),
+        (F.try_divide(change, first) * 100).alias("change_pct"),
+    )
+
+
 def extreme_returns(fact: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` fact rows with the largest absolute daily return, ranked.
 

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from barforge.operators import diagnostics, dimension, distribution, feed, landing, metrics, normalize, quality, reports
-from barforge.operators.joins import BROADCAST_MAX_ROWS
 from barforge.schemas import STORED_TABLES
 from barforge.session import scratch_path
 from barforge.sources import Warehouse, read_table
@@ -186,25 +185,48 @@ def land_batch(
     The incoming batch is written once first (so the source is evaluated
     once and its size is known), then the new rows, ids included, are
     written to a staging version and appended from there, so a retried or
-    re-read landing never derives different ids, and a run that dies
-    between the steps leaves a complete batch to replay through the same
-    insert-if-absent.  ``stored`` says the incoming batch is already read
-    from written files (a cheap, stable plan), so it is not written again.
+    re-read landing never derives different ids.  An append that is cut off
+    is completed from there by the next landing (:func:`finish_landing`).
+    ``stored`` says the incoming batch is already read from written files (a
+    cheap, stable plan), so it is not written again.
     """
+    finish_landing(wh)
     raw = wh.read("raw_prices")
     batch = incoming if stored else wh.materialize("_incoming", incoming)
     rows, earliest = landing.batch_profile(batch)
     fresh = landing.new_keys(batch, raw, rows, earliest)
-    small = rows <= BROADCAST_MAX_ROWS
     after_id = landing.max_id(raw)
-    stamped = landing.with_ids(fresh, after_id, run_ts, per_symbol_files=small)
+    stamped = landing.with_ids(fresh, after_id, run_ts)
     staged = wh.materialize("_staging_raw_prices", stamped)
     inserted = wh.write("raw_prices", staged, "append", allow_empty=True)
+    _mark_landed(wh)
     top_id = landing.max_id(staged) if inserted else after_id
     log.info("landing: %d new rows appended to raw_prices", inserted)
     return staged, inserted, max(top_id, after_id)
 
 
+def _mark_landed(wh: Warehouse) -> None:
+    mark = wh.spark.createDataFrame([(wh.location("_staging_raw_prices"),)], "staged_at string")
+    wh.write("_landed", mark, "replace", allow_empty=True)
+
+
+def finish_landing(wh: Warehouse) -> int:
+    """Complete the last landing if its append was cut off; returns the number of rows added.
+
+    Without this, the rows that did get stored would move their symbols'
+    high-water marks past the missing ones, which no later run would ask for.
+    """
+    staged_at = wh.location("_staging_raw_prices")
+    if staged_at is None or (wh.exists("_landed") and wh.read("_landed").first()["staged_at"] == staged_at):
+        return 0
+    staged = wh.read("_staging_raw_prices")
+    missing = landing.new_keys(staged, wh.read("raw_prices"), *landing.batch_profile(staged)).select(*staged.columns)
+    added = wh.write("raw_prices", missing, "append", allow_empty=True)
+    _mark_landed(wh)
+    log.warning("the last landing was cut off: %d more rows appended to raw_prices", added)
+    return added
+
+
 def insert_new_bars(
     spark: SparkSession, tables_dir: str, run_ts: datetime = RUN_TS, warehouse: str | None = None
 ) -> DataFrame:
@@ -395,54 +417,56 @@ def selection(
     symbols: list[str] | None = None,
     start: date | None = None,
     end: date | None = None,
+    warehouse: str | None = None,
 ) -> DataFrame:
-    """The report selection; ``symbols`` defaults to the default picks (at most five)."""
-    dim = _t(spark, tables_dir, "dim_stock")
+    """The report selection; ``symbols`` defaults to the default picks (at most five).
+
+    With ``warehouse`` the fact is read as a run has last published it there,
+    and otherwise computed from the stored bars.  Every report below takes
+    the same arguments.
+    """
+    if warehouse is None:
+        dim, prices = _t(spark, tables_dir, "dim_stock"), fact(spark, tables_dir)
+    else:
+        wh = Warehouse(spark, warehouse, seed=tables_dir)
+        dim, prices = wh.read("dim_stock"), wh.read("fact_daily_prices")
     if symbols is None:
         symbols = [r.symbol for r in reports.default_selection(dim).collect()]
-    return reports.price_selection(fact(spark, tables_dir), dim, symbols, start, end)
+    return reports.price_selection(prices, dim, symbols, start, end)
 
 
-def price_selection(
-    spark: SparkSession, tables_dir: str, symbols: list[str] | None = None, start: date | None = None, end: date | None = None
-) -> DataFrame:
-    return selection(spark, tables_dir, symbols, start, end).orderBy("symbol", "trade_date")
+def price_selection(spark: SparkSession, tables_dir: str, **chosen) -> DataFrame:
+    return selection(spark, tables_dir, **chosen).orderBy("symbol", "trade_date")
 
 
-def close_series(
-    spark: SparkSession, tables_dir: str, symbols: list[str] | None = None, start: date | None = None, end: date | None = None
-) -> DataFrame:
-    return reports.close_series(selection(spark, tables_dir, symbols, start, end))
+def close_series(spark: SparkSession, tables_dir: str, **chosen) -> DataFrame:
+    return reports.close_series(selection(spark, tables_dir, **chosen))
 
 
-def kpi_summary(
-    spark: SparkSession, tables_dir: str, symbols: list[str] | None = None, start: date | None = None, end: date | None = None
-) -> DataFrame:
-    return reports.kpi_summary(selection(spark, tables_dir, symbols, start, end))
+def kpi_summary(spark: SparkSession, tables_dir: str, **chosen) -> DataFrame:
+    return reports.kpi_summary(selection(spark, tables_dir, **chosen))
 
 
-def latest_snapshot(
-    spark: SparkSession, tables_dir: str, symbols: list[str] | None = None, start: date | None = None, end: date | None = None
-) -> DataFrame:
-    return reports.latest_snapshot(selection(spark, tables_dir, symbols, start, end))
+def latest_snapshot(spark: SparkSession, tables_dir: str, **chosen) -> DataFrame:
+    return reports.latest_snapshot(selection(spark, tables_dir, **chosen))
 
 
-def return_distribution(
-    spark: SparkSession, tables_dir: str, symbols: list[str] | None = None, start: date | None = None, end: date | None = None
-) -> DataFrame:
-    return distribution.return_distribution(selection(spark, tables_dir, symbols, start, end))
+def return_distribution(spark: SparkSession, tables_dir: str, **chosen) -> DataFrame:
+    return distribution.return_distribution(selection(spark, tables_dir, **chosen))
 
 
-def return_distribution_type5(
-    spark: SparkSession, tables_dir: str, symbols: list[str] | None = None, start: date | None = None, end: date | None = None
-) -> DataFrame:
-    return distribution.return_distribution_type5(selection(spark, tables_dir, symbols, start, end))
+def return_distribution_type5(spark: SparkSession, tables_dir: str, **chosen) -> DataFrame:
+    return distribution.return_distribution_type5(selection(spark, tables_dir, **chosen))
 
 
-def approx_return_quartiles(
-    spark: SparkSession, tables_dir: str, symbols: list[str] | None = None, start: date | None = None, end: date | None = None
-) -> DataFrame:
-    return distribution.approx_return_quartiles(selection(spark, tables_dir, symbols, start, end))
+def approx_return_quartiles(spark: SparkSession, tables_dir: str, **chosen) -> DataFrame:
+    return distribution.approx_return_quartiles(selection(spark, tables_dir, **chosen))
+
+
+def preset_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Price change of each instrument over the last month, three months and the year to date."""
+    raw, dim = _t(spark, tables_dir, "raw_prices"), _t(spark, tables_dir, "dim_stock")
+    return reports.preset_performance(metrics.tracked_bars(raw, dim), dim)
 
 
 def price_selection_window(

@@ -100,6 +100,31 @@ def save_marks(wh: Warehouse, marks: DataFrame) -> None:
     wh.write("_marks", marks.select("symbol", "latest", *stamp), "replace", allow_empty=True)
 
 
+def load_bars(
+    wh: Warehouse,
+    basket: DataFrame,
+    source: RangeSource,
+    as_of: date,
+    run_ts: datetime,
+    backfill_days: int = jobs.BACKFILL_DAYS,
+) -> tuple[DataFrame, DataFrame, int, int]:
+    """Plan, fetch and land the bars up to ``as_of``, after completing a landing that was cut off.
+
+    Returns the plan, the status of each fetched symbol, the number of rows
+    landed and the largest raw id.
+    """
+    jobs.finish_landing(wh)
+    marks = current_marks(wh)
+    plan = wh.materialize("_plans", landing.plan_from_marks(basket, marks, as_of, backfill_days))
+    # The source materialises what it fetched, so it is called once per run.
+    bars, status = source(plan, wh)
+    status = status.withColumn("run_ts", F.lit(run_ts))
+    wh.write("fetch_status", status, "append", allow_empty=True)
+    landed, new_rows, top_id = jobs.land_batch(wh, bars, run_ts, stored=True)
+    save_marks(wh, landing.advance_marks(marks, landed))
+    return plan, status, new_rows, top_id
+
+
 def run(
     wh: Warehouse,
     basket: DataFrame,
@@ -116,16 +141,8 @@ def run(
     entries = jobs.sync_dimension(wh, basket, run_ts)
     jobs.log.info("run %s: dimension upsert applied %d basket entries", run_ts.isoformat(), entries)
 
-    marks = current_marks(wh)
-    plan = wh.materialize("_plans", landing.plan_from_marks(basket, marks, as_of, backfill_days))
-    # The source materialises what it fetched, so it is called once per run
-    # and a run that dies after this point can replay the batch.
-    bars, status = source(plan, wh)
-    status = status.withColumn("run_ts", F.lit(run_ts))
+    plan, status, new_rows, top_id = load_bars(wh, basket, source, as_of, run_ts, backfill_days)
     by_status = {r["status"]: r["n"] for r in status.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
-    wh.write("fetch_status", status, "append", allow_empty=True)
-    landed, new_rows, top_id = jobs.land_batch(wh, bars, run_ts, stored=True)
-    save_marks(wh, landing.advance_marks(marks, landed))
 
     jobs.rebuild_fact(wh, top_id=top_id)
     report, quality_ok = quality.run_standard_checks(spark, wh.read("fact_daily_prices"), wh.read("dim_stock"), as_of)

@@ -99,10 +99,29 @@ def test_high_water_marks(spark):
     assert got == {"A": (date(2024, 1, 3), 3), "B": (date(2024, 1, 1), 1)}
 
 
-@pytest.mark.parametrize("per_symbol_files", [True, False])
-def test_ids_are_unique_and_above_the_stored_ones(spark, per_symbol_files):
+def test_ids_are_unique_and_above_the_stored_ones(spark):
     bars = raw_frame(spark, {"A": list(range(1, 40)), "B": list(range(1, 25))}).drop("id", "ingested_at")
-    out = landing.with_ids(bars, 1000, RUN, per_symbol_files=per_symbol_files).collect()
+    out = landing.with_ids(bars, 1000, RUN).collect()
     ids = [r.id for r in out]
     assert len(set(ids)) == len(ids) == 63 and min(ids) > 1000
     assert {r.ingested_at for r in out} == {RUN.replace(tzinfo=None)}
+
+
+def test_a_cut_off_append_is_completed_by_the_next_landing(spark, scratch):
+    class Cut(Warehouse):
+        def write(self, name, df, mode="append", allow_empty=False):
+            if name == "raw_prices" and mode == "append":
+                super().write(name, df.filter("day(trade_date) % 2 = 0"), mode, allow_empty)
+                raise InterruptedError
+            return super().write(name, df, mode, allow_empty)
+
+    batch = raw_frame(spark, {"A": list(range(1, 10)), "B": [1, 2, 3]}).drop("id", "ingested_at")
+    wh = Warehouse(spark, scratch)
+    wh.declare("raw_prices", RAW_PRICES)
+    with pytest.raises(InterruptedError):
+        jobs.land_new_bars(Cut(spark, scratch), batch, RUN)
+    assert wh.read("raw_prices").count() == 5
+    assert jobs.finish_landing(wh) == 7
+    assert jobs.finish_landing(wh) == 0
+    stored = wh.read("raw_prices").collect()
+    assert len({(r.symbol, r.trade_date) for r in stored}) == len({r.id for r in stored}) == len(stored) == 12

@@ -94,11 +94,15 @@ def test_earliest_delivery_wins_per_key(spark):
     assert (r.close, r.volume) == (d(20), 6)
 
 
-def test_undated_rows_stay_in_the_batch_but_never_land(spark):
+def test_an_undated_row_fails_its_reply(spark):
     v = vendor_frame(
         spark,
-        [(1, 0, "A", "not a date", 10, 11, 9, 10, 5), (1, 1, "A", "2024-01-03", 10, 11, 9, 10, 5)],
+        [
+            (1, 0, "A", "not a date", 10, 11, 9, 10, 5),
+            (1, 1, "A", "2024-01-03", 10, 11, 9, 10, 5),
+            (2, 0, "A", "2024-01-04", 10, 11, 9, 10, 5),
+            (2, 1, "A", "not a date", None, 11, 9, 10, 5),
+        ],
     )
-    rows = {r.row_no: r.trade_date for r in normalize.normalize_bars(v).collect()}
-    assert rows == {0: None, 1: date(2024, 1, 3)}
-    assert [r.trade_date for r in normalize.vendor_batch(v).collect()] == [date(2024, 1, 3)]
+    assert [(r.reply_id, r.trade_date) for r in normalize.normalize_bars(v).collect()] == [(2, date(2024, 1, 4))]
+    assert {r.reply_id: (r.status, r.reason) for r in normalize.reply_status(v).collect()} == {1: ("failed", "bad_date"), 2: ("loaded", None)}
