@@ -38,6 +38,11 @@ def broadcast_if_small(small: DataFrame, max_bytes: int = 64 << 20) -> DataFrame
     return F.broadcast(small) if size <= max_bytes else small
 
 
+def document_key() -> Column:
+    """A hash of a row's ``doc_id`` and ``text``, for tables whose ids may repeat."""
+    return F.xxhash64(F.col("doc_id"), F.coalesce("text", F.lit("")))
+
+
 def id_bucket(doc_id: Column, buckets: int) -> Column:
     """CRC-32 of the id's text modulo ``buckets``: a split that never changes.  NULL ids are in bucket 0."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % buckets, F.lit(0))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barforge.llm.common import broadcast_if_small, free_name, store
+from barforge.llm.common import broadcast_if_small, document_key, free_name, store
 from barforge.sources.tables import read_table
 
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -114,10 +114,6 @@ def _compare(docs: DataFrame, items: DataFrame, met: DataFrame, window: int) ->
     return met.select("document", "item", "near").join(hits, ["document", "item"], "left").withColumn("hit", F.coalesce("hit", F.array().cast("array<int>")))
 
 
-def _document_key() -> Column:
-    return F.xxhash64(F.col("doc_id"), F.coalesce("text", F.lit("")))
-
-
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, max_share: float = 0.05) -> DataFrame:
     """How much of each row of ``docs`` (doc_id, text) is benchmark text (item_id, text).
 
@@ -128,7 +124,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, max_s
     words; items without words never occur; an item without an id counts as ``""``.
     """
     text = F.coalesce("text", F.lit(""))
-    keyed = docs.select("doc_id", text.alias("text"), _document_key().alias("document"))
+    keyed = docs.select("doc_id", text.alias("text"), document_key().alias("document"))
     named = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), terms_of(F.col("text")).alias("terms"))
     items = store(named.filter(F.size("terms") > 0).distinct().withColumn("item", F.xxhash64("item_id", "terms")), "items")
     found = find_phrases(keyed.select("document", "text"), items.select("item", "terms"), window)
@@ -164,4 +160,4 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no more benchmark text than allowed, with their columns as they were."""
     name = free_name(docs, "document")
     bad = contamination(docs, benchmark).filter("contaminated").select(F.col("document").alias(name)).distinct()
-    return docs.withColumn(name, _document_key()).join(broadcast_if_small(store(bad, "contaminated-ids")), name, "left_anti").select(*docs.columns)
+    return docs.withColumn(name, document_key()).join(broadcast_if_small(store(bad, "contaminated-ids")), name, "left_anti").select(*docs.columns)

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barforge.llm.common import broadcast_if_small, free_name, store
+from barforge.llm.common import broadcast_if_small, document_key, free_name, store
 from barforge.sources.tables import read_table
 
 ASSIGN = "(?i:(password|passwd|secret|token|api_?key))[\"']?\\x20*[:=]\\x20*[\"']?([A-Za-z0-9+/_.=-]+)"
@@ -154,10 +154,6 @@ def _tokens(text: Column) -> Column:
     )
 
 
-def document_key() -> Column:
-    return F.xxhash64(F.col("doc_id"), F.coalesce("text", F.lit("")))
-
-
 def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 

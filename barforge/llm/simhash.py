@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barforge.llm.common import free_name, store
+from barforge.llm.common import broadcast_if_small, document_key, free_name, store
 from barforge.llm.components import connected_components
 from barforge.sources.tables import read_table
 
@@ -184,21 +184,21 @@ def groups_of(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
         yield rest
 
 
-def near_duplicates(docs: DataFrame, max_bits: int = 3, size: int = 3) -> DataFrame:
-    """(doc_id, fingerprint, component_id) for every row of ``docs``.
+def near_duplicates(docs: DataFrame, max_bits: int = 3, size: int = 3, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(doc_id, fingerprint, component_id) and the columns ``keep`` for every row of ``docs``.
 
     ``component_id`` is the smallest ``doc_id`` that can be reached over links of
     ``max_bits`` differing bits or fewer.  NULL, empty and blank texts have
     fingerprint 0 and link like any other; rows with a NULL id keep it, and their
     component is NULL only if no linked row has an id.
     """
-    prints = store(fingerprints(docs.select("doc_id", "text"), size=size).select("doc_id", "fingerprint"), "fingerprints")
+    prints = store(fingerprints(docs.select("doc_id", "text", *keep), size=size).drop("text"), "fingerprints")
     smallest = store(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     members = connected_components(close_links(smallest, max_bits)).withColumnRenamed("node", "fingerprint")
     named = smallest.join(members, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
     firsts = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     found = store(named.join(firsts, "component").select("fingerprint", "component_id"), "components")
-    return prints.join(found, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(found, "fingerprint").select("doc_id", "fingerprint", "component_id", *keep)
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -208,12 +208,15 @@ def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, max_bits: int = 3, size: int = 3) -> DataFrame:
-    """One row of each near-duplicate group: the one with the smallest ``doc_id``.
+    """One row of each near-duplicate group: one with the smallest ``doc_id``.
 
-    Rows that repeat that id in the group count as the same document and stay
-    together only if their columns differ.  Rows without an id stay.
+    Of rows that repeat this id within the group a single one stays.  Rows without an id all stay.
     """
-    kept = near_duplicates(docs.filter("doc_id is not null"), max_bits, size).filter("doc_id = component_id")
-    name = free_name(docs, "kept_id")
-    ids = kept.select(F.col("doc_id").alias(name)).distinct()
-    return docs.join(ids, docs["doc_id"] == ids[name], "left_semi").unionByName(docs.filter("doc_id is null"))
+    key = free_name(docs, "document")
+    keyed = docs.filter("doc_id is not null").withColumn(key, document_key())
+    first = near_duplicates(keyed, max_bits, size, (key,)).filter("doc_id = component_id")
+    rows = first.groupBy("component_id", key).agg(F.count("*").alias("rows"))
+    kept = store(rows.groupBy("component_id").agg(F.min(F.struct(key, "rows")).alias("one")).select("one.*"), "kept-rows")
+    single = keyed.join(kept.filter("rows = 1").select(key), key, "left_semi")
+    repeated = keyed.join(broadcast_if_small(kept.filter("rows > 1").select(key)), key, "left_semi").dropDuplicates([key])
+    return single.unionByName(repeated).select(docs.columns).unionByName(docs.filter("doc_id is null"))

@@ -56,6 +56,13 @@ def test_near_duplicates(spark, folder, texts):
     assert got == {i: (f"{prints[i]:016x}", least[i]) for i in texts}
 
 
+def test_one_row_of_each_near_duplicate_group_stays(spark):
+    text, other = " ".join(map(str, range(90))), " ".join(map(str, range(500, 590)))
+    rows = [(3, text), (3, text), (5, text), (5, other), (5, other), (8, other), (None, text), (9, None), (10, "")]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(3, text), (5, other), (None, text), (9, None)], key=str)
+
+
 def test_crowded_meeting_places_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(simhash, "BLOCK", 4)
     rng = random.Random(5)
