@@ -217,6 +217,7 @@ def drop_near_duplicates(docs: DataFrame, max_bits: int = 3, size: int = 3) -> D
     first = near_duplicates(keyed, max_bits, size, (key,)).filter("doc_id = component_id")
     rows = first.groupBy("component_id", key).agg(F.count("*").alias("rows"))
     kept = store(rows.groupBy("component_id").agg(F.min(F.struct(key, "rows")).alias("one")).select("one.*"), "kept-rows")
-    single = keyed.join(kept.filter("rows = 1").select(key), key, "left_semi")
+    # One row for each group grows with the documents, so it is never sent out whole.
+    single = keyed.join(kept.filter("rows = 1").select(key).hint("merge"), key, "left_semi")
     repeated = keyed.join(broadcast_if_small(kept.filter("rows > 1").select(key)), key, "left_semi").dropDuplicates([key])
     return single.unionByName(repeated).select(docs.columns).unionByName(docs.filter("doc_id is null"))
