@@ -29,6 +29,18 @@ def test_frequent_lines_count_against_a_document_but_copies_do_not(spark):
     assert {i for i, (kept,) in got.items() if not kept} == {20, 21, 22}
 
 
+def test_lines_that_pages_share_are_boilerplate_beside_other_shared_lines_and_copies(spark):
+    rng = random.Random(8)
+    text = lambda n: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(n))
+    menu, banner = [text(6) for _ in range(20)], text(60)
+    rows = [(i, "\n".join(menu + [text(6) for _ in range(3)]), "a") for i in range(60)]
+    rows += [(i, f"{banner}\n{text(20)}", "b") for i in range(100, 120)]
+    copied = f"{banner}\n{text(20)}"
+    rows += [(i, copied, "b") for i in range(200, 300)]
+    got = by_id(line_rules.apply_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")), "kept")
+    assert not any(kept for (kept,) in got.values())
+
+
 def test_contamination(spark, folder, texts, items):
     found = decontamination.document_contamination(spark, folder)
     got = by_id(found, "n_words", "n_hit", "n_items", "items_sha256", "contaminated")
