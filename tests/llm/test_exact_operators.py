@@ -41,6 +41,15 @@ def test_lines_that_pages_share_are_boilerplate_beside_other_shared_lines_and_co
     assert not any(kept for (kept,) in got.values())
 
 
+def test_repeated_rows_lose_no_more_words_than_one(spark):
+    rng = random.Random(9)
+    text = lambda n: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(n))
+    banner = text(30)
+    rows = [(i, f"{banner}\n{text(70)}", "a") for i in range(12)]
+    found = line_rules.apply_rules(spark.createDataFrame(rows + rows[:3] * 2, "doc_id long, text string, source string")).collect()
+    assert len(found) == 18 and all(r["kept"] and r["left_words"] == 70 for r in found)
+
+
 def test_contamination(spark, folder, texts, items):
     found = decontamination.document_contamination(spark, folder)
     got = by_id(found, "n_words", "n_hit", "n_items", "items_sha256", "contaminated")
