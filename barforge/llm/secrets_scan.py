@@ -3,15 +3,18 @@
 Passwords after a key word, cloud access keys and long hexadecimal strings are
 found by their form.  Any other long token is put to a battery of tests, each
 for the alphabet the token seems to be written in: how evenly it uses the
-letters (chi-squared), how often the kind of character changes (runs), and
-whether neighbours depend on each other (serial correlation).  Ordinary words and
-names change kind rarely, and the chance that one looks as random as the token
-falls with its length.  Over all tokens of a corpus, the share of false finds is
-kept below a limit by the Benjamini-Hochberg rule.
+letters, how often the kind of character changes (runs), and whether neighbours
+depend on each other.  All three weigh how likely the token is as a random string
+of its alphabet against how likely it is as words and numbers put together, and
+together they bound the chance that an ordinary token looks as random.  Over all
+tokens of a corpus, the share of false finds is kept below a limit by the
+Benjamini-Hochberg rule.
 """
 
 from __future__ import annotations
 
+from math import log
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,17 +25,48 @@ ASSIGN = "(?i:(password|passwd|secret|token|api_?key))[\"']?\\x20*[:=]\\x20*[\"'
 # Kinds in the order in which equal starts are listed.  A maximal run with a least length is the same as a run that is long enough.
 KINDS = [("assign", ASSIGN), ("access", "AKIA[A-Z0-9]{12,}"), ("hex", "[0-9a-f]{32,}")]
 TOKEN = "[A-Za-z0-9+/=_-]{20,}"
-# Alphabets that a token may be written in: name, pattern of the token without padding, letters.
+# Alphabets that a token may be written in: name, pattern of the token without padding, letters, and the chance
+# that an ordinary token of this alphabet changes its kind of character from one place to the next.
 LOWER, UPPER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
 ENCODINGS = [
-    ("hex", "[0-9a-f]+|[0-9A-F]+", DIGITS + "abcdef"),
-    ("base32", "[A-Z2-7]+", UPPER + "234567"),
-    ("base36", "[a-z0-9]+|[A-Z0-9]+", DIGITS + LOWER),
-    ("base64", ".*", UPPER + LOWER + DIGITS + "+/"),
+    ("hex", "[0-9a-f]+|[0-9A-F]+", DIGITS + "abcdef", 0.1),
+    ("base32", "[A-Z2-7]+", UPPER + "234567", 0.1),
+    ("base36", "[a-z0-9]+|[A-Z0-9]+", DIGITS + LOWER, 0.1),
+    ("base64", ".*", UPPER + LOWER + DIGITS + "+/", 0.3),
 ]
 SPAN = "struct<start:int,end:int,rank:int,kind:string>"
-# The chance that an ordinary token changes its kind of character from one place to the next.
-CHANGE = 0.2
+# How surprising each letter is in English words: a row for the start of a word and for each letter before it, a column
+# for each letter.  "a" stands for 0, "b" for a quarter, and so on, in natural logarithms.  A tenth of each chance is
+# spread evenly, so that words of other languages stay possible.
+PAIRS = (
+    "knlnomrrkwtonoknwoliqqnwrw"
+    "wompwtqwnwsjmhwqwikhqruupw"
+    "lwsuhwwwmjwhvwnuwlquiwwwjw"
+    "kwpwhwwknwpkwwgvwpvimwwwvw"
+    "nswnewuwgvwrwwkwwtntmuvwrw"
+    "ouljposvrwwonivorhjmwqtmqw"
+    "mwwwlnwwhwwqwwfvwjvlkwwwpw"
+    "lvvwfvpjjwwntkrswjoqkwwwww"
+    "iwwwdwwwjwwwvwkwwsvouwwwvw"
+    "pnkpompwvwuoogirwqijwpwvwt"
+    "qwwwbwwwwwwwwwpuwwwwmwwwww"
+    "nwuwdvtvjwwswmvowvjvowrwww"
+    "jwvogqwwhwwjwwlvwvnoluuwlw"
+    "hnvwewwwlwwvovjjwwnwnvwwvw"
+    "mwliktjvpwurtskvwwjhprwwow"
+    "uopmtjrwtwupmgsmwhpllppwvw"
+    "iwwshwwtnwwjwvkmwhtknwwwlw"
+    "wwwwwwwwwwwwwwwwwwwwawwwww"
+    "iuqpgupwiwounpkswolnqttwnw"
+    "pwowfuwnjwurvvlnvwjhlwwwqw"
+    "lwuviwwfiwwswwkvwmnpqwrwow"
+    "nmnpluqwnwwkljunwjiiwwwwww"
+    "gwwwdwwwiwwwvwpwwwwwwwwwww"
+    "iwwwlwwhfwwswphwwpqwwwtwww"
+    "kwgvhwwsmwwwuwvhwwtiwwvsqw"
+    "tvswpwwwlwwtsmehwlkkwvowvt"
+    "ivvvcrvvivvvvvrtvvtvvvvvpv"
+)
 
 
 def _let(value: Column, use) -> Column:
@@ -72,9 +106,16 @@ def _log_normal_tail(z: Column) -> Column:
     return F.when(z > 0, -z * z / 2).otherwise(0.0)
 
 
-def _battery(encoding: tuple[str, str, str], token: Column) -> Column:
-    """Logarithms of the chances that a random token in this alphabet is so uneven, so correlated, or changes so rarely."""
-    _, _, letters = encoding
+def _battery(encoding: tuple[str, str, str, float], token: Column) -> Column:
+    """What the tests say of ``token`` in this alphabet.
+
+    ``uniform`` and ``serial``: logarithms of the chances that a random token is so
+    uneven or so correlated.  ``ratio``: logarithm of how much likelier the token is
+    as a random one than as an ordinary one.
+    """
+    _, _, letters, change = encoding
+    surprise = _surprise(token, change, 1 if letters in (letters.lower(), letters.upper()) else 2)
+    token = F.lower(token) if letters == letters.lower() else token
     n = F.length(token).cast("double")
     size = float(len(letters))
     counts = F.transform(F.array(*map(F.lit, letters)), lambda c: n - F.length(F.replace(token, c, F.lit(""))))
@@ -84,28 +125,42 @@ def _battery(encoding: tuple[str, str, str], token: Column) -> Column:
     mean = (size + 1) / 2
     neighbours = F.zip_with(values, F.slice(values, 2, F.length(token)), lambda a, b: F.coalesce((a - mean) * (b - mean), F.lit(0.0)))
     serial = F.aggregate(neighbours, F.lit(0.0), lambda total, x: total + x) * 12 / (size * size - 1) / F.sqrt(n)
-    return F.struct(_log_normal_tail(uneven / 1.5).alias("uniform"), _log_normal_tail(F.abs(serial)).alias("serial"))
+    return F.struct(_log_normal_tail(uneven / 1.5).alias("uniform"), _log_normal_tail(F.abs(serial)).alias("serial"), (surprise - n * log(size)).alias("ratio"))
+
+
+def _surprise(token: Column, change: float, others: int) -> Column:
+    """Minus the logarithm of the chance of ``token`` as words and numbers.
+
+    They change to one of ``others`` other kinds of character with chance ``change``.
+    """
+    places = F.transform(F.split(F.lower(token), ""), lambda c: F.instr(F.lit(LOWER), c))
+    pairs = F.zip_with(
+        F.concat(F.array(F.lit(0)), F.slice(places, 1, F.length(token) - 1)),
+        places,
+        lambda a, b: F.when(b > 0, (F.ascii(F.substring(F.lit(PAIRS), a * 26 + b, F.lit(1))) - ord("a")) / 4).otherwise(0.0),
+    )
+    digits = F.length(F.regexp_replace(token, "[^0-9]", ""))
+    kinds = F.translate(token, LOWER + UPPER + DIGITS, "a" * 26 + "A" * 26 + "0" * 10)
+    changes = F.length(F.regexp_replace(kinds, "(.)\\1*", "$1")) - 1
+    runs = changes * log(change / others) + (F.length(token) - 1 - changes) * log(1 - change)
+    return F.aggregate(pairs, F.lit(0.0), lambda total, x: total + x) + digits * log(10) - runs
 
 
 def _with_tests(tokens: DataFrame) -> DataFrame:
     """``tokens`` with ``log_p``, the logarithm of the chance that an ordinary token looks as random as ``token``.
 
-    It is 0 for tokens that fail a test of the battery at one in a thousand.
+    An ordinary token is rarely likelier as a random one: by a factor of x in one case
+    of x at most (Markov's inequality), for each alphabet.  ``log_p`` is 0 for
+    tokens that are too uneven or too correlated to be random, at one in a thousand.
     """
     plain = F.regexp_replace("token", "[=_-]", "")
-    kinds = F.translate(plain, LOWER + UPPER + DIGITS, "a" * 26 + "A" * 26 + "0" * 10)
-    tested = tokens.withColumn("plain", plain).filter(F.length("plain") >= 16).withColumn("kinds", kinds)
+    tested = tokens.withColumn("plain", plain).filter(F.length("plain") >= 16)
     battery = F
     for encoding in ENCODINGS:
         battery = battery.when(F.col("plain").rlike(f"^({encoding[1]})$"), _battery(encoding, F.col("plain")))
-    n = (F.length("plain") - 1).cast("double")
-    runs = F.length(F.regexp_replace("kinds", "(.)\\1*", "$1")) - 1
-    share = F.least(runs / n, F.lit(0.999))
-    # Chernoff's bound for at least so many changes among n.
-    bound = -n * (share * F.log(share / CHANGE) + (1 - share) * F.log((1 - share) / (1 - CHANGE)))
-    log_p = F.when(share > CHANGE, bound).otherwise(0.0)
+    log_p = F.least(log(len(ENCODINGS)) - F.col("battery.ratio"), F.lit(0.0))
     passed = (F.col("battery.uniform") > -6.9) & (F.col("battery.serial") > -6.9)
-    return tested.withColumn("battery", battery).withColumn("log_p", F.when(passed, log_p).otherwise(0.0)).drop("plain", "kinds", "battery")
+    return tested.withColumn("battery", battery).withColumn("log_p", F.when(passed, log_p).otherwise(0.0)).drop("plain", "battery")
 
 
 def _limit(tested: DataFrame, false_share: float) -> DataFrame:
@@ -146,9 +201,8 @@ def scan_secrets(docs: DataFrame, false_share: float = 0.01) -> DataFrame:
 
 
 def _tokens(text: Column) -> Column:
-    """Long tokens with letters and digits or with both cases, and their places."""
-    mixed = "(?=[A-Za-z+/=_-]*[0-9]|[^a-z]*[a-z]+[^a-z]*[A-Z])"
-    spans = _spans(text, TOKEN, "random", len(KINDS), lambda match: match.rlike(f"^{mixed}"))
+    """Long tokens and their places."""
+    spans = _spans(text, TOKEN, "random", len(KINDS))
     return F.transform(
         spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.substring(text, s["start"] + 1, s["end"] - s["start"]).alias("token"))
     )

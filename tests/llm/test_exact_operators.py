@@ -1,6 +1,7 @@
 """Operators with one right answer, against plain versions on small rows."""
 
 import random
+from collections import Counter
 
 import brute
 import pytest
@@ -148,6 +149,28 @@ def test_random_tokens_are_found_and_words_are_not(spark):
     assert sum(got[i] == [(4, 44)] for i in range(20)) >= 18
 
 
+def test_random_tokens_of_every_alphabet_are_found_among_many_ordinary_ones(spark):
+    rng = random.Random(6)
+    words = (
+        "report final version customer order payment service handler request response index build config module update account "
+        "international transport environment describe available language history number question through between country"
+    ).split()
+    upper, lower, digits = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    alphabets = {"base32": upper + "234567", "base36": lower + digits, "HEX": digits + "ABCDEF", "base62": upper + lower + digits, "letters": lower}
+    # Made-up keys for the test.
+    planted = [(f"{name} {n}", "".join(rng.choices(letters, k=n))) for name, letters in alphabets.items() for n in (20, 32) for _ in range(20)]
+    ordinary = []
+    while len(ordinary) < 20_000:
+        parts = [rng.choice([str.lower, str.title, str.upper])(w) for w in rng.choices(words, k=rng.randint(3, 5))]
+        token = rng.choice(["", "-", "_", "/"]).join([*parts, rng.choice(["", "2021", str(rng.randrange(10**6))])])
+        ordinary += [("ordinary", token)] if len(token) >= 20 else []
+    rows = [(i, f"see {token} here", kind) for i, (kind, token) in enumerate(planted + ordinary)]
+    found = secrets_scan.scan_secrets(spark.createDataFrame(rows, "doc_id long, text string, kind string"))
+    hits = Counter(rows[r["doc_id"]][2] for r in found.collect() if r["spans"])
+    assert hits.pop("ordinary", 0) <= 4
+    assert all(hits[f"{name} 32"] >= 18 and hits[f"{name} 20"] >= 14 for name in alphabets), hits
+
+
 def test_redaction_keeps_all_else(docs, texts):
     got = by_id(secrets_scan.redact_secrets(docs), "text", "score")
     assert got.keys() == texts.keys()
