@@ -30,6 +30,8 @@ ROLE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+
 INLINE = set("a abbr acronym b bdi bdo big cite code data dfn em font i ins del kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 NO_END = set("area base br col embed hr img input link meta source track wbr".split())
 # Elements that an article's text never stands in, and the names that sites give to such boxes.
+# The page and the article are no such boxes, whatever their names say.
+PAGE_TAGS = set("html body main article".split())
 ASIDE_TAGS = set("nav footer aside form button select head title menu dialog figcaption".split())
 ASIDE_NAMES = set(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies footer menu modal nav navbar "
@@ -58,7 +60,9 @@ class PageModel:
 
 
 def _is_aside(tag: str, attributes: str) -> bool:
-    names = re.split(r"[^a-z]+", " ".join("".join(m) for m in ROLE.findall(attributes)).lower()) if attributes else ()
+    if tag in PAGE_TAGS:
+        return False
+    names = " ".join("".join(m) for m in ROLE.findall(attributes)).lower().split() if attributes else ()
     return tag in ASIDE_TAGS or not ASIDE_NAMES.isdisjoint(names)
 
 
@@ -76,7 +80,7 @@ def pieces_of(page: str) -> list[Piece]:
             text = html.unescape(text)
             pieces.append(Piece(place, len(text.split()), text, False, aside, article))
         elif tag:
-            breaks = tag not in INLINE
+            breaks, boxed = tag not in INLINE, aside
             if m[2]:
                 if any(t[0] == tag for t in open_tags):
                     while open_tags.pop()[0] != tag:
@@ -87,26 +91,31 @@ def pieces_of(page: str) -> list[Piece]:
                 inside = open_tags[-1] if open_tags else ("", "", False, False)
                 name = tag if breaks else inside[1]
                 open_tags.append((tag, name, inside[2] or _is_aside(tag, m[4]), inside[3] or tag in ("article", "main")))
-            pieces.append(Piece(("/" if m[2] else "") + tag, breaks=breaks))
             _, place, aside, article = open_tags[-1] if open_tags else ("", "", False, False)
+            pieces.append(Piece(("/" if m[2] else "") + tag, breaks=breaks, aside=boxed or aside))
     return pieces
 
 
 def main_text(page: str | None, model: PageModel) -> str:
-    """The text of the best stretch of ``page``, blocks joined by one space; empty for NULL and for pages without text."""
+    """The text of the best stretch of ``page``, blocks joined by one space; empty for NULL and for pages without text.
+
+    Boxes beside the text are left out, so they neither add to a stretch nor cut it.
+    """
     pieces = pieces_of(page or "")
     best = total = 0.0
     start, found = 0, (0, 0)
     for i, p in enumerate(pieces):
+        if p.aside:
+            continue
         if p.words:
-            total += p.words * (-1.0 if p.aside else model.words.get(p.place, 0.5))
+            total += p.words * model.words.get(p.place, 0.5)
         elif not p.text:
             total -= model.tags.get(p.place, 0.05)
         if total > best:
             best, found = total, (start, i + 1)
         if total <= 0:
             total, start = 0.0, i + 1
-    parts = [" " if p.breaks else p.text for p in pieces[found[0] : found[1]] if not p.aside]
+    parts = [" " if p.breaks else p.text for p in pieces[found[0] : found[1]] if p.breaks or not p.aside]
     return " ".join("".join(parts).split())
 
 

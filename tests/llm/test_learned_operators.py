@@ -107,3 +107,10 @@ def test_page_text(spark):
     got = {r["page_id"]: r["text"] for r in html_text.extract_text(pages, html_text.fit_pages(pages)).collect()}
     article = "The & title Some bold text goes on here. Second block <x> with words."
     assert got == {1: article, 2: "", 3: "", 4: "unclosed text", 5: "<", 6: article}
+
+
+def test_boxes_and_names_do_not_cut_an_article():
+    first, second = "one two three four five", "six seven eight nine"
+    advert = f'<div class="ad">{"<p>buy now</p>" * 50}</div>'
+    page = f'<body class="has-sidebar sidebar"><article class="post comments-open comments"><p>{first}</p>{advert}<p>{second}</p></article></body>'
+    assert html_text.main_text(page, html_text.PageModel()) == f"{first} {second}"
