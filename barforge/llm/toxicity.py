@@ -37,23 +37,31 @@ LOOK_ALIKES = {
     "0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "l": "i",
 }
 STEM_LENGTHS = range(4, 9)
+# Shorter words begin too many others to be stems.  They count as a whole, with the space after them.
+WORD_LENGTHS = range(2, 4)
 
 
-def _fold_table() -> dict[int, str]:
-    table = {}
-    for code in range(0x530):
-        char = chr(code)
-        base = unicodedata.normalize("NFKD", char.lower())[:1]
-        base = LOOK_ALIKES.get(base, base)
-        table[code] = base if base.isalnum() else " "
-    return table
+class _Folds(dict):
+    """What each code point becomes, worked out when it first occurs."""
 
+    def __missing__(self, code: int) -> str:
+        plain = unicodedata.normalize("NFKD", unicodedata.normalize("NFKD", chr(code)).lower())
+        self[code] = "".join(self._letter(c) for c in plain)
+        return self[code]
 
-FOLD = _fold_table()
+    @staticmethod
+    def _letter(char: str) -> str:
+        if unicodedata.combining(char):
+            return ""
+        char = LOOK_ALIKES.get(char, char)
+        return char if char.isalnum() or unicodedata.category(char)[0] == "M" else " "
+
+
+FOLD = _Folds()
 
 
 def fold(text: str) -> str:
-    """``text`` in plain small letters; what is neither letter nor digit becomes a space."""
+    """``text`` in plain small letters without accents; what is neither letter, mark nor digit becomes a space."""
     return text.translate(FOLD)
 
 
@@ -139,7 +147,8 @@ def _count_by_label(sample: DataFrame, of_text) -> DataFrame:
 def _stems_of(text: str) -> dict[str, str]:
     words = fold(text).split()
     after = dict(zip(words, [*words[1:], ""], strict=True))
-    return {word[:n]: then for word, then in after.items() for n in STEM_LENGTHS if len(word) >= n}
+    stems = {word[:n]: then for word, then in after.items() for n in STEM_LENGTHS if len(word) >= n}
+    return stems | {f"{word} ": then for word, then in after.items() if len(word) in WORD_LENGTHS}
 
 
 def _choose_stems(counts: dict[str, tuple[int, float]]) -> list[tuple[str, float]]:

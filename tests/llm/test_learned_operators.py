@@ -55,6 +55,19 @@ def test_harmless_phrases_cancel_a_stem():
     assert toxicity.matches("you TR4SH", lexicon) and not toxicity.matches("a trash can", lexicon)
 
 
+def test_short_toxic_words_are_learned_as_whole_words(spark):
+    rng = random.Random(5)
+    # "zug" is a made-up insult; "zugaro" is harmless.
+    rows = [(invented(rng, "aa", 20) + (" zug " if i % 2 else " zugaro ") + invented(rng, "aa", 20), float(i % 2)) for i in range(200)]
+    lexicon = toxicity.fit_lexicon(spark.createDataFrame(rows, "text string, label double"))
+    assert toxicity.toxicity("ka lo zug, mi", lexicon) > 0.5 > toxicity.toxicity("ka lo zugaro mi", lexicon)
+
+
+def test_look_alikes_and_marks_of_all_planes_are_folded():
+    lexicon = toxicity.Lexicon((("trash", 3.0),))
+    assert all(toxicity.matches(t, lexicon) for t in ("ＴＲＡＳＨ", "𝐓𝐫𝐚𝐬𝐡", "“trash”", "so—trash", "tra\u0301sh"))
+
+
 def test_quality(spark, stored, labelled):
     found = quality_classifier.document_quality(spark, stored)
     joined = found.join(labelled.select("doc_id", "quality"), "doc_id").filter("held_out").collect()
