@@ -35,20 +35,44 @@ def letters_of(text: str | None) -> np.ndarray:
     return points[(points != 32) | np.concatenate([[True], points[:-1] != 32])] if len(points) else points
 
 
-# Which code points are letters; those past the last plane with alphabets count as letters.
-SMALL = np.array([unicodedata.category(chr(c))[0] in "LM" for c in range(0x3100)] + [True])
+# Which code points are letters.
+SMALL = np.array([unicodedata.category(chr(c))[0] in "LM" for c in range(0x110000)])
+
+
+def spread_letters(text: str, share: int, passages: int = 8) -> np.ndarray:
+    """The letters of ``text``; if there are more than ``share``, that many in passages from its start to its end."""
+    points = letters_of(text)
+    if len(points) <= share:
+        return points
+    size = max(1, share // passages)
+    starts = np.linspace(0, len(points) - size, passages).astype(np.int64)
+    return np.concatenate([np.append(points[at : at + size], 32) for at in starts])
+
+
+@dataclass(frozen=True)
+class Automaton:
+    """The moves of all states in one row.
+
+    The move of a state by a letter is at ``base[state] + letter`` if ``owner`` has the state there.
+    ``start`` has the moves of state 0.
+    """
+
+    base: np.ndarray
+    owner: np.ndarray
+    to: np.ndarray
+    start: np.ndarray
 
 
 @dataclass(frozen=True)
 class LanguageModel:
     """``codes`` numbers the letters; ``steps[i]`` is the automaton of ``languages[i]``.
 
-    A step holds twice the next state, plus one if the move begins a new phrase.
+    The last of ``codes`` is for letters past them, which no language has.
     """
 
     languages: tuple[str, ...]
     codes: np.ndarray
-    steps: tuple[np.ndarray, ...]
+    steps: tuple[Automaton, ...]
 
     def encode(self, text: str | None) -> np.ndarray:
         points = letters_of(text)
@@ -56,22 +80,24 @@ class LanguageModel:
 
     def phrases(self, passages: np.ndarray, lengths: np.ndarray, language: int) -> np.ndarray:
         """Phrases that each row of ``passages`` needs; rows are sorted by length, longest first."""
-        steps, width = self.steps[language], int(self.codes.max()) + 1
+        steps = self.steps[language]
         state, count = np.zeros(len(passages), dtype=np.int64), np.ones(len(passages), dtype=np.int64)
         active = np.searchsorted(-lengths, -np.arange(passages.shape[1]), side="left")
         for at, n in enumerate(active):
             if not n:
                 break
-            move = steps[state[:n] * width + passages[:n, at]]
-            count[:n] += move & 1
-            state[:n] = move >> 1
+            letter = passages[:n, at]
+            place = steps.base[state[:n]] + letter
+            known = steps.owner[place] == state[:n]
+            count[:n] += ~known
+            state[:n] = np.where(known, steps.to[place], steps.start[letter])
         return count
 
 
-def suffix_automaton(codes: np.ndarray, width: int) -> np.ndarray:
+def suffix_automaton(codes: np.ndarray, width: int) -> Automaton:
     """Every piece of ``codes`` leads from state 0 to a state; a letter that can't follow starts again from there.
 
-    The result has ``width`` steps for each state, as ``LanguageModel`` has them.
+    Letters are below ``width``.
     """
     follow, link, length, last = [{}], [-1], [0], 0
     for c in codes.tolist():
@@ -97,20 +123,41 @@ def suffix_automaton(codes: np.ndarray, width: int) -> np.ndarray:
                     follow[at][c] = split
                     at = link[at]
         last = new
-    root = np.array([follow[0].get(c, 0) for c in range(width)], dtype=np.int32)
-    steps = np.tile(root * 2 + 1, (len(follow), 1))
-    for state, moves in enumerate(follow):
-        if moves:
-            steps[state, list(moves)] = np.fromiter(moves.values(), np.int32, len(moves)) * 2
-    return steps.reshape(-1)
+    return _packed(follow, width)
 
 
-def fit_languages(docs: DataFrame, per_language: int = 100, letters: int = 40_000, max_codes: int = 64) -> LanguageModel:
+def _packed(follow: list[dict[int, int]], width: int) -> Automaton:
+    """Lay the moves of all states into one row so that no two share a place."""
+    total = sum(map(len, follow))
+    taken, base, at = bytearray(2 * total + width), np.zeros(len(follow), dtype=np.int64), 0
+    for state in sorted((s for s, moves in enumerate(follow) if len(moves) > 1), key=lambda s: -len(follow[s])):
+        for _ in range(100):
+            if not any(taken[at + c] for c in follow[state]):
+                break
+            at = (at + 7919) % (2 * total)
+        else:
+            at = len(taken)
+            taken.extend(bytes(width))
+        base[state] = at
+        for c in follow[state]:
+            taken[at + c] = 1
+    single = [s for s, moves in enumerate(follow) if len(moves) == 1]
+    free = np.flatnonzero(np.frombuffer(taken, dtype=np.uint8)[width:] == 0)[: len(single)] + width
+    base[single] = free - np.array([next(iter(follow[s])) for s in single], dtype=np.int64)
+    states = np.repeat(np.arange(len(follow)), [len(moves) for moves in follow])
+    letters = np.fromiter((c for moves in follow for c in moves), np.int64, total)
+    owner, to = np.full(len(taken) + width, -1, dtype=np.int32), np.zeros(len(taken) + width, dtype=np.int32)
+    owner[base[states] + letters] = states
+    to[base[states] + letters] = np.fromiter((n for moves in follow for n in moves.values()), np.int64, total)
+    return Automaton(base.astype(np.int32), owner, to, np.array([follow[0].get(c, 0) for c in range(width)], dtype=np.int32))
+
+
+def fit_languages(docs: DataFrame, per_language: int = 100, letters: int = 200_000) -> LanguageModel:
     """Build the automata from ``docs`` (doc_id, text, lang); rows without lang or text teach nothing.
 
     For each language, ``per_language`` documents, those with the smallest hashes of
-    their ids, give an equal share of its ``letters``.  These bounds hold for any input size.
-    The ``max_codes`` most frequent letters have codes of their own.
+    their ids, give their whole texts, or passages from all over them where they are longer than an
+    equal share of its ``letters``.  These bounds hold for any input size.
     """
     known = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
     languages = sorted(r[0] for r in known.select("lang").distinct().collect())
@@ -123,19 +170,19 @@ def fit_languages(docs: DataFrame, per_language: int = 100, letters: int = 40_00
     if chosen is not None:
         share = letters // per_language
         rows = known.join(F.broadcast(chosen), F.col("doc_id") == F.col("chosen_id")).select("lang", "doc_id", "text")
-        cut = rows.select("lang", "doc_id", F.substring("text", 1, 4 * share).alias("text"))
-        for r in sorted(cut.collect(), key=lambda r: (r["doc_id"], r["text"])):
-            texts[r["lang"]].append(letters_of(r["text"])[:share])
+
+        @F.pandas_udf("binary")
+        def taught(series: pd.Series) -> pd.Series:
+            return pd.Series([spread_letters(t, share).astype(np.uint32).tobytes() for t in series], dtype=object)
+
+        for r in sorted(rows.select("lang", "doc_id", taught("text").alias("points")).collect(), key=lambda r: (r["doc_id"], r["points"])):
+            texts[r["lang"]].append(np.frombuffer(r["points"], dtype=np.uint32))
     joined = {k: np.concatenate([np.append(t, 32) for t in v]).astype(np.int64) for k, v in texts.items() if v}
     joined = {k: v for k, v in joined.items() if (v != 32).any()}
-    codes = np.ones(0x3101, dtype=np.int64)
-    codes[32] = 0
-    if joined:
-        points, counts = np.unique(np.minimum(np.concatenate(list(joined.values())), 0x3100), return_counts=True)
-        frequent = [p for p in points[np.argsort(-counts, kind="stable")] if p != 32][: max_codes - 2]
-        codes[frequent] = np.arange(2, len(frequent) + 2)
-    width = int(codes.max()) + 1
-    steps = tuple(suffix_automaton(codes[np.minimum(t, 0x3100)], width) for t in joined.values())
+    points = np.unique(np.concatenate([[32], *joined.values()])).astype(np.int64)
+    codes = np.ones(points[-1] + 2, dtype=np.int64)
+    codes[points] = [0, *range(2, len(points) + 1)]
+    steps = tuple(suffix_automaton(codes[t], len(points) + 1) for t in joined.values())
     return LanguageModel(tuple(joined), codes, steps)
 
 

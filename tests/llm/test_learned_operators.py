@@ -80,6 +80,17 @@ def test_language(spark, stored, labelled):
     assert sum(r["lang_pred"] == r["lang"] for r in joined) / len(joined) > 0.97
 
 
+def test_language_is_learned_past_a_shared_header_and_in_large_scripts(spark):
+    rng = random.Random(6)
+    header = invented(rng, "aa", 500)
+    signs = {"cc": range(0x4E00, 0x4F00), "dd": range(0x5E00, 0x5F00)}
+    sign_text = lambda lang: "".join(chr(rng.choice(signs[lang])) for _ in range(200))
+    rows = [(i, f"{header} {invented(rng, lang, 600)}", lang) for i, lang in enumerate(["aa", "bb"] * 10)]
+    rows += [(i, sign_text(lang), lang) for i, lang in enumerate(["cc", "dd"] * 10, 100)]
+    model = language_id.fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert language_id.predict([invented(rng, "aa", 30), invented(rng, "bb", 30), sign_text("cc"), sign_text("dd")], model)[0] == ["aa", "bb", "cc", "dd"]
+
+
 def test_cross_parsing_takes_longest_matches():
     import numpy as np
 
