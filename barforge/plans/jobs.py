@@ -435,32 +435,81 @@ def selection(
     return reports.price_selection(prices, dim, symbols, start, end)
 
 
-def price_selection(spark: SparkSession, tables_dir: str, **chosen) -> DataFrame:
-    return selection(spark, tables_dir, **chosen).orderBy("symbol", "trade_date")
+def price_selection(
+    spark: SparkSession,
+    tables_dir: str,
+    symbols: list[str] | None = None,
+    start: date | None = None,
+    end: date | None = None,
+    warehouse: str | None = None,
+) -> DataFrame:
+    return selection(spark, tables_dir, symbols, start, end, warehouse).orderBy("symbol", "trade_date")
 
 
-def close_series(spark: SparkSession, tables_dir: str, **chosen) -> DataFrame:
-    return reports.close_series(selection(spark, tables_dir, **chosen))
+def close_series(
+    spark: SparkSession,
+    tables_dir: str,
+    symbols: list[str] | None = None,
+    start: date | None = None,
+    end: date | None = None,
+    warehouse: str | None = None,
+) -> DataFrame:
+    return reports.close_series(selection(spark, tables_dir, symbols, start, end, warehouse))
 
 
-def kpi_summary(spark: SparkSession, tables_dir: str, **chosen) -> DataFrame:
-    return reports.kpi_summary(selection(spark, tables_dir, **chosen))
+def kpi_summary(
+    spark: SparkSession,
+    tables_dir: str,
+    symbols: list[str] | None = None,
+    start: date | None = None,
+    end: date | None = None,
+    warehouse: str | None = None,
+) -> DataFrame:
+    return reports.kpi_summary(selection(spark, tables_dir, symbols, start, end, warehouse))
 
 
-def latest_snapshot(spark: SparkSession, tables_dir: str, **chosen) -> DataFrame:
-    return reports.latest_snapshot(selection(spark, tables_dir, **chosen))
+def latest_snapshot(
+    spark: SparkSession,
+    tables_dir: str,
+    symbols: list[str] | None = None,
+    start: date | None = None,
+    end: date | None = None,
+    warehouse: str | None = None,
+) -> DataFrame:
+    return reports.latest_snapshot(selection(spark, tables_dir, symbols, start, end, warehouse))
 
 
-def return_distribution(spark: SparkSession, tables_dir: str, **chosen) -> DataFrame:
-    return distribution.return_distribution(selection(spark, tables_dir, **chosen))
+def return_distribution(
+    spark: SparkSession,
+    tables_dir: str,
+    symbols: list[str] | None = None,
+    start: date | None = None,
+    end: date | None = None,
+    warehouse: str | None = None,
+) -> DataFrame:
+    return distribution.return_distribution(selection(spark, tables_dir, symbols, start, end, warehouse))
 
 
-def return_distribution_type5(spark: SparkSession, tables_dir: str, **chosen) -> DataFrame:
-    return distribution.return_distribution_type5(selection(spark, tables_dir, **chosen))
+def return_distribution_type5(
+    spark: SparkSession,
+    tables_dir: str,
+    symbols: list[str] | None = None,
+    start: date | None = None,
+    end: date | None = None,
+    warehouse: str | None = None,
+) -> DataFrame:
+    return distribution.return_distribution_type5(selection(spark, tables_dir, symbols, start, end, warehouse))
 
 
-def approx_return_quartiles(spark: SparkSession, tables_dir: str, **chosen) -> DataFrame:
-    return distribution.approx_return_quartiles(selection(spark, tables_dir, **chosen))
+def approx_return_quartiles(
+    spark: SparkSession,
+    tables_dir: str,
+    symbols: list[str] | None = None,
+    start: date | None = None,
+    end: date | None = None,
+    warehouse: str | None = None,
+) -> DataFrame:
+    return distribution.approx_return_quartiles(selection(spark, tables_dir, symbols, start, end, warehouse))
 
 
 def preset_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -476,14 +525,20 @@ def price_selection_window(
     start: date | None = date(2026, 3, 1),
     end: date | None = date(2026, 6, 30),
 ) -> DataFrame:
-    """The enriched price rows of any number of symbols in a range of dates; by default all that are listed on NSE."""
+    """The enriched price rows of any number of symbols in a range of dates; by default all that are listed on NSE.
+
+    Without ``start`` or ``end`` every date counts, also when the other one is given.
+    """
     dim = _t(spark, tables_dir, "dim_stock")
     if symbols is None:
         picked = dim.filter("exchange = 'NSE'").select("symbol")
     else:
         picked = spark.createDataFrame([(s,) for s in symbols], "symbol string").distinct()
-    rows = reports.select_prices(fact(spark, tables_dir), dim, picked, start, end)
-    return rows.orderBy("symbol", "trade_date")
+    if start is None or end is None:
+        start = end = None
+    # Other symbols' bars have no part in the metrics, so they go before the windows.
+    bars = metrics.tracked_bars(_t(spark, tables_dir, "raw_prices"), picked)
+    return reports.select_prices(metrics.build_fact(bars, dim), dim, picked, start, end).orderBy("symbol", "trade_date")
 
 
 # -- storage ----------------------------------------------------------------------------

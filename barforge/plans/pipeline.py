@@ -40,7 +40,7 @@ def log_source(vendor: DataFrame) -> RangeSource:
     return fetch
 
 
-def feed_source(fetch: feed.Fetch, *, partitions: int | None = None, delay_s: float = 1.0, **options) -> RangeSource:
+def feed_source(fetch: feed.Fetch, *, partitions: int = 1, delay_s: float = 1.0, **options) -> RangeSource:
     """A range source that calls a live feed for every planned symbol.
 
     The plan's windows become feed requests, spread over ``partitions``

@@ -50,6 +50,11 @@ class Warehouse:
         p, fs = self._fs(path)
         return fs.exists(p)
 
+    def is_file(self, path: str) -> bool:
+        """Whether ``path`` is one file, and not a folder or nothing."""
+        p, fs = self._fs(path)
+        return fs.exists(p) and fs.getFileStatus(p).isFile()
+
     def _latest_version(self, name: str) -> str | None:
         """Newest version folder with its completion marker (newest first, so one or two checks)."""
         p, fs = self._fs(f"{self.root}/{name}")

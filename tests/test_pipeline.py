@@ -75,7 +75,7 @@ def test_run_with_a_live_feed(spark, scratch):
 
     wh = Warehouse(spark, scratch)
     basket = spark.createDataFrame([(1, "A", "Alpha", "IT", "NSE"), (2, "B", "Beta", "IT", "NSE"), (3, "C", "Gamma", "IT", "BSE")], BASKET)
-    source = pipeline.feed_source(fetch, partitions=2, delay_s=0, sleep=lambda s: None)
+    source = pipeline.feed_source(fetch, sleep=lambda s: None)
     run_ts = datetime(2024, 1, 11, tzinfo=timezone.utc)
     first = pipeline.run(wh, basket, source, as_of=date(2024, 1, 10), run_ts=run_ts, backfill_days=9)
     assert (first["planned"], first["loaded"], first["failed"], first["new_rows"]) == (3, 2, 1, 20)

@@ -26,6 +26,8 @@ def test_window_of_any_symbols(spark, small):
     expected = sorted((r.symbol, r.trade_date) for r in every if r.symbol in symbols[:2] and start <= r.trade_date <= end)
     got = [(r.symbol, r.trade_date) for r in jobs.price_selection_window(spark, small, picked, start, end).collect()]
     assert got == expected
+    half_open = jobs.price_selection_window(spark, small, picked, None, end).collect()
+    assert sorted((r.symbol, r.trade_date) for r in every if r.symbol in symbols[:2]) == [(r.symbol, r.trade_date) for r in half_open]
     assert jobs.price_selection_window(spark, small, []).count() == 0
     assert jobs.price_selection_window(spark, small, picked, end, start).count() == 0
     same = jobs.price_selection(spark, small, symbols[:2], start, end)
