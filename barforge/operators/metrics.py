@@ -97,84 +97,21 @@ def tracked_bars(raw: DataFrame, dim: DataFrame) -> DataFrame:
 
 
 def build_fact(raw: DataFrame, dim: DataFrame, ma_rows: int = 7) -> DataFrame:
-    """The daily price fact: every tracked stored bar with its return and moving average.
+    """The daily price fact: every tracked stored bar with its return and moving average."""
+    return fact_with_ids(raw, dim, ma_rows).select(*FACT_COLUMNS)
+
+
+def fact_with_ids(raw: DataFrame, dim: DataFrame, ma_rows: int = 7) -> DataFrame:
+    """The fact's rows with the ``id`` of their stored bar.
 
     The semi join against the (checked, broadcast) dimension keeps the bars
     where they are; the one shuffle is the windows' partitioning by symbol
     (or by symbol and chunk, see :func:`with_metrics`).
     """
     bars = tracked_bars(raw, dim).select("id", "symbol", "trade_date", "open", "high", "low", "close", "volume")
-    return with_metrics(bars, ma_rows).select(*FACT_COLUMNS)
-
-
-BEFORE_ALL = -(10**9)  # a chunk number below every real one
+    return with_metrics(bars, ma_rows)
 
 
 def chunk_of(chunk_days: int = 365) -> Column:
     """The 365-day (by default) chunk a trade date falls in, counted from 1970-01-01."""
     return F.floor(F.datediff(F.col("trade_date"), F.lit(EPOCH)) / F.lit(chunk_days))
-
-
-def refresh_fact(
-    old_fact: DataFrame,
-    raw: DataFrame,
-    dim: DataFrame,
-    covered_id: int,
-    ma_rows: int = 7,
-    chunk_days: int = 365,
-) -> DataFrame:
-    """The fact after new bars landed, recomputing only the chunks they touch.
-
-    ``old_fact`` must be the fact built from the stored bars with ids up to
-    ``covered_id``.  Rows landed since then only change the metrics of their
-    own chunk and later chunks of the same symbol, so those are recomputed
-    from the stored bars - reading one more chunk for the predecessors of
-    the first recomputed row, or the symbol's whole history when that chunk
-    holds fewer than ``ma_rows - 1`` rows - and every other row is copied
-    from the old fact.  Symbols the dimension starts tracking are computed
-    in full.  The result equals a full rebuild; the work is a copy plus
-    windows over the touched chunks instead of a shuffle of all history.
-    """
-    from barforge.operators.joins import BROADCAST_MAX_ROWS, broadcast_if_small
-
-    k = ma_rows - 1
-    chunk = chunk_of(chunk_days)
-    tracked = tracked_bars(raw, dim).select("id", "symbol", "trade_date", "open", "high", "low", "close", "volume")
-    fresh_starts = tracked.filter(F.col("id") > F.lit(covered_id)).groupBy("symbol").agg(F.min(chunk).alias("c_min"))
-    known = old_fact.select("symbol").distinct()
-    newcomers = tracked.select("symbol").distinct().join(known, "symbol", "left_anti").select(
-        "symbol", F.lit(BEFORE_ALL).cast("long").alias("c_min")
-    )
-    starts = fresh_starts.unionByName(newcomers).groupBy("symbol").agg(F.min("c_min").alias("c_min")).persist()
-    small = starts.count() <= BROADCAST_MAX_ROWS
-
-    def side(df: DataFrame) -> DataFrame:
-        # every per-symbol side below has at most one row per symbol of ``starts``
-        return F.broadcast(df) if small else df
-
-    before = (
-        tracked.join(side(starts), "symbol")
-        .filter(chunk == F.col("c_min") - 1)
-        .groupBy("symbol")
-        .agg(F.count(F.lit(1)).alias("_prev_rows"))
-    )
-    plan = starts.join(before, "symbol", "left").select(
-        "symbol",
-        "c_min",
-        F.when(F.coalesce("_prev_rows", F.lit(0)) >= k, F.col("c_min") - 1).otherwise(F.lit(BEFORE_ALL)).alias("c_from"),
-    )
-    plan_b = side(plan)
-    window_input = tracked.join(plan_b, "symbol").filter(chunk >= F.col("c_from")).drop("c_min", "c_from")
-    recomputed = (
-        with_metrics(window_input, ma_rows, chunk_days)
-        .join(plan_b, "symbol")
-        .filter(chunk >= F.col("c_min"))
-        .select(*FACT_COLUMNS)
-    )
-    kept = (
-        old_fact.join(plan_b, "symbol", "left")
-        .filter(F.col("c_min").isNull() | (chunk < F.col("c_min")))
-        .join(broadcast_if_small(dim.select("symbol").distinct()), "symbol", "left_semi")
-        .select(*FACT_COLUMNS)
-    )
-    return kept.unionByName(recomputed)

@@ -86,9 +86,16 @@ def date_bounds(fact: DataFrame) -> DataFrame:
 
 
 def _between(fact: DataFrame, start: date | None, end: date | None) -> DataFrame:
+    """Rows from ``start`` to ``end``; of a fact stored by month, only these months are read."""
     if start is not None:
         fact = fact.filter(F.col("trade_date") >= F.lit(start))
-    return fact if end is None else fact.filter(F.col("trade_date") <= F.lit(end))
+    if end is not None:
+        fact = fact.filter(F.col("trade_date") <= F.lit(end))
+    if "month" in fact.columns:
+        limits = [(">=", start), ("<=", end)]
+        for condition in [f"month {sign} {day.year * 100 + day.month}" for sign, day in limits if day is not None]:
+            fact = fact.filter(condition)
+    return fact
 
 
 def select_prices(fact: DataFrame, dim: DataFrame, symbols: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:

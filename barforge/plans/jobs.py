@@ -13,9 +13,9 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from barforge.operators import diagnostics, dimension, distribution, feed, landing, metrics, normalize, quality, reports
+from barforge.plans import fact_store
 from barforge.schemas import STORED_TABLES
 from barforge.session import scratch_path
 from barforge.sources import Warehouse, read_table
@@ -278,53 +278,18 @@ def moving_average_7(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fact_daily_prices(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Rebuild the fact, publish it atomically and return the published table."""
     wh = _warehouse(spark, tables_dir, warehouse, "fact_daily_prices")
-    rebuild_fact(wh)
-    return wh.read("fact_daily_prices")
-
-
-COVERAGE = StructType(
-    [
-        StructField("fact_location", StringType(), False),
-        StructField("raw_location", StringType(), False),
-        StructField("covered_id", LongType(), False),
-    ]
-)
-
-
-def rebuild_fact(wh: Warehouse, incremental: bool = True, top_id: int | None = None) -> int:
-    """Replace the warehouse fact from its raw bars and dimension.
-
-    The new version becomes visible only once completely written; if the
-    rebuild fails (for instance on a return that does not fit its column)
-    the previous fact stays readable.  Next to the fact, a one-row table
-    records which fact and raw versions it pairs and the largest raw id it
-    covers.  When both versions are still current - raw bars were only
-    appended since, and landing stamps appended rows with ids above all
-    stored ones - only the chunks touched by rows landed since are
-    recomputed (:func:`metrics.refresh_fact`); otherwise the fact is built
-    in full.  ``top_id``, the largest raw id, saves a scan when the caller
-    knows it (a run knows it from its own landing).
-    """
-    spark = wh.spark
-    raw, dim = wh.read("raw_prices"), wh.read("dim_stock")
-    if top_id is None:
-        top_id = landing.max_id(raw)
-    current, raw_at = wh.location("fact_daily_prices"), wh.location("raw_prices")
-    covered = None
-    if incremental and current is not None and wh.exists("_fact_coverage"):
-        mark = wh.read("_fact_coverage").first()
-        if mark is not None and (mark["fact_location"], mark["raw_location"]) == (current, raw_at):
-            covered = int(mark["covered_id"])
-    if covered is None:
-        built = metrics.build_fact(raw, dim)
-    else:
-        built = metrics.refresh_fact(wh.read("fact_daily_prices"), raw, dim, covered)
-    # an empty rebuild still replaces the fact
-    written = wh.write("fact_daily_prices", built, "replace", allow_empty=True)
-    mark = spark.createDataFrame([(wh.location("fact_daily_prices"), raw_at, top_id)], COVERAGE)
-    wh.write("_fact_coverage", mark, "replace", allow_empty=True)
-    log.info("fact %s: %d rows", "refreshed" if covered is not None else "rebuilt", written)
-    return written
+    fact_store.rebuild_fact(wh)
+    return fact_store.published_fact(wh).select(*metrics.FACT_COLUMNS)
+
+
+def incremental_fact_refresh(
+    spark: SparkSession, tables_dir: str, since: datetime = datetime(2026, 7, 1, tzinfo=timezone.utc), warehouse: str | None = None
+) -> DataFrame:
+    """Publish the fact of the bars that had landed before ``since``, refresh it, and return the rows that this wrote or changed."""
+    wh = _warehouse(spark, tables_dir, warehouse, "incremental_fact_refresh")
+    landed = F.col("ingested_at") >= F.lit(since)
+    fact_store.rebuild_fact(wh, wh.read("raw_prices").filter(~landed))
+    return fact_store.refresh_fact(wh, landed).select("id", "change", *metrics.FACT_COLUMNS)
 
 
 def symbol_history_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -429,7 +394,7 @@ def selection(
         dim, prices = _t(spark, tables_dir, "dim_stock"), fact(spark, tables_dir)
     else:
         wh = Warehouse(spark, warehouse, seed=tables_dir)
-        dim, prices = wh.read("dim_stock"), wh.read("fact_daily_prices")
+        dim, prices = wh.read("dim_stock"), fact_store.published_fact(wh)
     if symbols is None:
         symbols = [r.symbol for r in reports.default_selection(dim).collect()]
     return reports.price_selection(prices, dim, symbols, start, end)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from barforge.operators import feed, landing, quality
-from barforge.plans import jobs
+from barforge.plans import fact_store, jobs
 from barforge.schemas import RUN_OUTCOME, STORED_TABLES, VENDOR_BARS
 from barforge.session import scratch_path
 from barforge.sources import Warehouse, read_table
@@ -144,8 +144,8 @@ def run(
     plan, status, new_rows, top_id = load_bars(wh, basket, source, as_of, run_ts, backfill_days)
     by_status = {r["status"]: r["n"] for r in status.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
 
-    jobs.rebuild_fact(wh, top_id=top_id)
-    report, quality_ok = quality.run_standard_checks(spark, wh.read("fact_daily_prices"), wh.read("dim_stock"), as_of)
+    fact_store.refresh_fact(wh, top_id=top_id)
+    report, quality_ok = quality.run_standard_checks(spark, fact_store.published_fact(wh), wh.read("dim_stock"), as_of)
     wh.write("quality_report", report.withColumn("run_ts", F.lit(run_ts)), "append", allow_empty=True)
 
     counts = plan.groupBy().agg(

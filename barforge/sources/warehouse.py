@@ -97,13 +97,16 @@ class Warehouse:
         empty.write.mode("errorifexists").parquet(self._new_version(name))
         return True
 
-    def write(self, name: str, df: DataFrame, mode: str = "append", allow_empty: bool = False) -> int:
+    def write(
+        self, name: str, df: DataFrame, mode: str = "append", allow_empty: bool = False, partition_by: str | None = None
+    ) -> int:
         """Write ``df`` and return the number of rows written.
 
         ``append`` adds to the current version, ``replace`` publishes a new
         version atomically, ``fail`` raises if the table exists.  An empty
         input writes nothing, even in replace mode, unless ``allow_empty``
-        (then a replace publishes an empty version).
+        (then a replace publishes an empty version).  A new version is stored in
+        one folder for each value of ``partition_by``.
         """
         if mode not in MODES:
             raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
@@ -119,7 +122,7 @@ class Warehouse:
                 current = self._clone_seed(name, current)
             counted.write.mode("append").parquet(current)
         else:
-            counted.write.mode("errorifexists").parquet(self._new_version(name))
+            counted.write.mode("errorifexists").parquet(self._new_version(name), partitionBy=partition_by)
         return int(obs.get["rows"])
 
     def _clone_seed(self, name: str, seed_location: str) -> str:

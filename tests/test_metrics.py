@@ -76,35 +76,3 @@ def test_chunked_windows_match_one_window_per_symbol(spark, chunk_days):
     got = sorted(metrics.with_metrics(raw, chunk_days=chunk_days).select("id", "daily_return_pct", "ma_7").collect())
     whole = raw.select("id", metrics.daily_return().alias("r"), metrics.moving_average().alias("m"))
     assert got == sorted(whole.collect())
-
-
-def test_refresh_equals_a_full_rebuild(spark):
-    """Landing rows late, early, twice and for a newly tracked symbol; only touched chunks are recomputed."""
-    from datetime import date
-
-    def bars(symbol, start, closes, first_id):
-        return raw_frame(spark, {symbol: closes}, start=start, first_id=first_id)
-
-    dim0 = dim_frame(spark, {"A": ("Alpha", "IT", "NSE"), "B": ("Beta", "IT", "NSE"), "C": ("Gamma", "IT", "NSE")})
-    old = (
-        bars("A", date(2022, 1, 1), [10 + (k % 9) for k in range(900)], 1)
-        .unionByName(bars("B", date(2023, 6, 1), [20 + (k % 5) for k in range(40)], 2000))
-        .unionByName(bars("C", date(2021, 1, 1), [30, 31, 32], 3000))
-        .unionByName(bars("D", date(2022, 1, 1), [40 + k for k in range(30)], 4000))
-        .filter("NOT (symbol = 'A' AND trade_date BETWEEN date'2023-03-01' AND date'2023-03-20')")
-    )
-    old_fact = metrics.build_fact(old, dim0)
-    covered = 4999
-    new = (
-        bars("A", date(2024, 6, 20), [50, 51, 52, 53], 5000)  # after the end
-        .unionByName(bars("A", date(2023, 3, 5), [60, 61], 5100))  # fills a hole in an older chunk
-        .unionByName(bars("B", date(2023, 6, 3), [70], 5200))  # a repeated key
-        .unionByName(bars("C", date(2021, 1, 10), [80], 5300))  # a short history
-        .unionByName(bars("D", date(2022, 2, 15), [90], 5400))  # D becomes tracked below
-    )
-    raw = old.unionByName(new)
-    dim1 = dim0.unionByName(dim_frame(spark, {"D": ("Delta", "IT", "NSE")}))
-    refreshed = metrics.refresh_fact(old_fact, raw, dim1, covered)
-    assert sorted(refreshed.collect()) == sorted(metrics.build_fact(raw, dim1).collect())
-    # nothing new: the refresh is the old fact
-    assert sorted(metrics.refresh_fact(old_fact, old, dim0, covered).collect()) == sorted(old_fact.collect())

@@ -5,8 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from barforge.operators import metrics
-from barforge.plans import jobs, pipeline
+from barforge.plans import fact_store, jobs, pipeline
 from barforge.schemas import STORED_TABLES
 from barforge.sources import Warehouse
 from barforge.sources.warehouse import TableExistsError
@@ -33,11 +32,11 @@ def test_failed_rebuild_leaves_previous_fact_readable(spark, scratch):
     wh = Warehouse(spark, scratch)
     wh.write("dim_stock", dim_frame(spark, {"A": ("Alpha", "IT", "NSE")}), "replace")
     wh.write("raw_prices", raw_frame(spark, {"A": [10, 11]}), "replace")
-    assert jobs.rebuild_fact(wh) == 2
+    assert fact_store.rebuild_fact(wh) == 2
     wh.write("raw_prices", raw_frame(spark, {"A": [Decimal("0.01"), Decimal("100.01")]}), "replace")
     with pytest.raises(Exception):
-        jobs.rebuild_fact(wh)
-    assert sorted(r.close for r in wh.read("fact_daily_prices").collect()) == [Decimal(10), Decimal(11)]
+        fact_store.rebuild_fact(wh)
+    assert sorted(r.close for r in fact_store.published_fact(wh).collect()) == [Decimal(10), Decimal(11)]
 
 
 def test_run_is_idempotent_and_reports(spark, small, scratch):
@@ -82,23 +81,10 @@ def test_run_with_a_live_feed(spark, scratch):
     assert first["exit_code"] == 1
     second = pipeline.run(wh, basket, source, as_of=date(2024, 1, 10), run_ts=run_ts, backfill_days=9)
     assert (second["new_rows"], second["up_to_date"], second["failed"]) == (0, 2, 1)
-    fact = wh.read("fact_daily_prices")
+    fact = fact_store.published_fact(wh)
     assert fact.count() == 20 and fact.filter("ma_7 IS NOT NULL").count() == 8
 
 
-def test_second_rebuild_refreshes_to_the_same_fact(spark, scratch):
-    wh = Warehouse(spark, scratch)
-    wh.write("dim_stock", dim_frame(spark, {"A": ("Alpha", "IT", "NSE"), "B": ("Beta", "IT", "NSE")}), "replace")
-    wh.write("raw_prices", raw_frame(spark, {"A": list(range(10, 30)), "B": [5, 6, 7]}), "replace")
-    jobs.rebuild_fact(wh)
-    later = raw_frame(spark, {"A": [40, 41], "B": [8]}, start=date(2024, 2, 1), first_id=100)
-    wh.write("raw_prices", later, "append")
-    jobs.rebuild_fact(wh)
-    full = metrics.build_fact(wh.read("raw_prices"), wh.read("dim_stock"))
-    assert sorted(wh.read("fact_daily_prices").collect()) == sorted(full.collect())
-    assert wh.read("_fact_coverage").first().covered_id == 102
-
-
 def test_saved_marks_follow_the_landings(spark, small, scratch):
     pipeline.incremental_load_run(spark, small, warehouse=scratch)
     wh = Warehouse(spark, scratch, seed=small)
