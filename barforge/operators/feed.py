@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterator
 from datetime import date
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
@@ -91,6 +91,25 @@ def run_summary(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def outages(outcomes: DataFrame) -> DataFrame:
+    """Each unbroken stretch of runs in which no request for a symbol loaded bars.
+
+    ``outcomes`` come from :func:`request_outcomes`.  Days without a request for the symbol
+    do not count.  ``failed_runs`` are the runs with a failed request; in the others all were empty.
+    """
+    runs = outcomes.groupBy("symbol", "run_date").agg(
+        F.max(F.col("status") == LOADED).alias("good"), F.max(F.col("status") == FAILED).alias("failed")
+    )
+    ahead = Window.partitionBy("symbol").orderBy("run_date").rowsBetween(0, Window.unboundedFollowing)
+    bad = runs.withColumn("recovered_on", F.min(F.when(F.col("good"), F.col("run_date"))).over(ahead)).filter("not good")
+    return bad.groupBy("symbol", "recovered_on").agg(
+        F.min("run_date").alias("first_run"),
+        F.max("run_date").alias("last_run"),
+        F.count("*").alias("runs"),
+        F.count_if("failed").alias("failed_runs"),
+    ).select("symbol", "first_run", "last_run", "runs", "failed_runs", "recovered_on")
+
+
 def retry_profile(attempts: DataFrame) -> DataFrame:
     """How attempts end, by attempt number."""
     return attempts.groupBy("attempt").agg(

@@ -16,7 +16,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barforge.schemas import KEY, QUALITY_REPORT
+from barforge.schemas import KEY, PRICE_COLUMNS, QUALITY_REPORT
 
 FRESHNESS_DAYS = 7
 
@@ -171,6 +171,26 @@ def run_standard_checks(
     return run_checks(spark, fact, dim, standard_checks(as_of) + list(extra or []), pre)
 
 
+def violating_rows(fact: DataFrame, own_rules: dict[str, str] | None = None) -> DataFrame:
+    """The rows of ``fact`` (with ``id``) that break a rule, each once, with the names of all rules it breaks.
+
+    The rules are those of the row checks, in their order, and then ``own_rules``: names
+    with SQL conditions on the fact's columns.  A row breaks one of these where its condition is false, not
+    where it is NULL.  Only keys are grouped to find repeated ones; no whole row is shuffled for it.
+    """
+    from barforge.operators.joins import broadcast_if_small
+
+    repeated = fact.groupBy(*KEY).count().filter("count > 1").select(*KEY, F.lit(True).alias("_repeated"))
+    broken = [
+        F.when(_any_null_price(), F.lit("no_null_ohlc")),
+        F.when(F.col("high") < F.col("low"), F.lit("high_low_sanity")),
+        F.when(F.col("_repeated"), F.lit("no_duplicate_rows")),
+        *[F.when(~F.expr(condition), F.lit(name)) for name, condition in (own_rules or {}).items()],
+    ]
+    tagged = fact.join(broadcast_if_small(repeated), KEY, "left").withColumn("rules", F.array_compact(F.array(*broken)))
+    return tagged.filter(F.size("rules") > 0).select("id", *KEY, *PRICE_COLUMNS, "rules")
+
+
 def constraint_audit(raw: DataFrame, dim: DataFrame, fact: DataFrame | None = None) -> DataFrame:
     """Violations of the keys, NOT NULL rules and foreign key the stored tables declare.
 

@@ -166,6 +166,18 @@ def sector_figures(fact: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
+def sector_index(fact: DataFrame, dim: DataFrame) -> DataFrame:
+    """Per sector and date with returns: members, mean return, and an index from 100 that compounds the means."""
+    sectors = broadcast_if_small(dim.select("symbol", "sector"))
+    days = fact.filter("daily_return_pct is not null").join(sectors, "symbol").groupBy("sector", "trade_date").agg(
+        F.count_distinct("symbol").alias("members"),
+        (F.sum("daily_return_pct").cast("double") / F.count("*")).alias("mean_return_pct"),
+    )
+    so_far = Window.partitionBy("sector").orderBy("trade_date").rowsBetween(Window.unboundedPreceding, 0)
+    level = 100 * F.product(1 + F.col("mean_return_pct") / 100).over(so_far)
+    return days.select("sector", "trade_date", "members", "mean_return_pct", level.alias("index_level"))
+
+
 def preset_performance(bars: DataFrame, dim: DataFrame) -> DataFrame:
     """Per range ('1M', '3M', 'YTD') and symbol: first and last close, and the change in percent.
 

@@ -78,9 +78,7 @@ def _finish_refresh(wh: Warehouse) -> None:
 
 
 def _replace_months(wh: Warehouse, pending: tuple) -> None:
-    months = wh.spark.read.schema(STORED).parquet(pending[4])
-    writer = months.hint("rebalance", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("month").parquet(pending[0])
+    wh.replace_partitions(FACT, wh.spark.read.schema(STORED).parquet(pending[4]), "month")
     _note(wh, "_fact_coverage", *pending)
 
 

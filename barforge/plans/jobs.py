@@ -14,7 +14,20 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from barforge.operators import diagnostics, dimension, distribution, feed, landing, metrics, normalize, quality, reports
+from barforge.operators import (
+    basis,
+    diagnostics,
+    dimension,
+    distribution,
+    feed,
+    landing,
+    metrics,
+    normalize,
+    quality,
+    refresh,
+    reports,
+    summaries,
+)
 from barforge.plans import fact_store
 from barforge.schemas import STORED_TABLES
 from barforge.session import scratch_path
@@ -162,6 +175,11 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.run_summary(distributed_fetch(spark, tables_dir))
 
 
+def feed_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stretches of runs in which an instrument got no usable bars."""
+    return feed.outages(distributed_fetch(spark, tables_dir))
+
+
 def retry_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.retry_profile(_t(spark, tables_dir, "feed_attempts"))
 
@@ -292,6 +310,16 @@ def incremental_fact_refresh(
     return fact_store.refresh_fact(wh, landed).select("id", "change", *metrics.FACT_COLUMNS)
 
 
+def rebase_closes(wh: Warehouse, closes: DataFrame) -> DataFrame:
+    """Find splits in ``closes`` (see :func:`basis.basis_changes`) and return them.
+
+    All stored closes go to the table ``rebased_closes`` on the newest basis; ``raw_prices`` stays as it is.
+    """
+    changes = wh.materialize("_basis_changes", basis.basis_changes(closes))
+    wh.write("rebased_closes", basis.on_newest_basis(closes, changes), "replace", allow_empty=True)
+    return changes
+
+
 def symbol_history_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return diagnostics.symbol_history_stats(_t(spark, tables_dir, "raw_prices"))
 
@@ -348,6 +376,13 @@ def quality_report(spark: SparkSession, tables_dir: str, as_of: date = AS_OF) ->
     return report
 
 
+def violating_rows(spark: SparkSession, tables_dir: str, own_rules: dict[str, str] | None = None) -> DataFrame:
+    """The fact rows behind failed checks; ``own_rules`` are more conditions that every row should meet."""
+    raw, dim = _t(spark, tables_dir, "raw_prices"), _t(spark, tables_dir, "dim_stock")
+    # Only own rules can look at the metrics.
+    return quality.violating_rows(metrics.fact_with_ids(raw, dim) if own_rules else metrics.tracked_bars(raw, dim), own_rules)
+
+
 def constraint_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw, dim = _t(spark, tables_dir, "raw_prices"), _t(spark, tables_dir, "dim_stock")
     return quality.constraint_audit(raw, dim)
@@ -483,6 +518,45 @@ def preset_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.preset_performance(metrics.tracked_bars(raw, dim), dim)
 
 
+def sector_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean daily return of each sector and an index compounded from it."""
+    return reports.sector_index(fact(spark, tables_dir), _t(spark, tables_dir, "dim_stock"))
+
+
+def store_return_summaries(wh: Warehouse, prices: DataFrame, months: list[int] | None = None) -> None:
+    """Store the return summaries of the given months (202607 is July 2026), or of all those not stored yet.
+
+    Summaries of other months are neither read nor written again.
+    """
+    stored = wh.exists("return_summaries")
+    if months is None and stored:
+        known = wh.spark.read.schema(summaries.SUMMARY).parquet(wh.location("return_summaries")).select("month").distinct()
+        prices = prices.filter(~refresh.month_of().isin([r.month for r in known.collect()]))
+    elif months is not None:
+        prices = prices.filter(refresh.month_of().isin(months))
+    found = summaries.summarise_returns(prices, wh.read("dim_stock"))
+    if stored:
+        wh.replace_partitions("return_summaries", found, "month")
+    else:
+        wh.write("return_summaries", found.hint("rebalance", "month"), "replace", allow_empty=True, partition_by="month")
+
+
+def stored_return_report(wh: Warehouse, first_month: str, last_month: str) -> DataFrame:
+    """The distribution of daily returns from one month to another ('2026-07'), read from stored summaries only."""
+    stored = wh.spark.read.schema(summaries.SUMMARY).parquet(wh.location("return_summaries"))
+    first, last = (int(m.replace("-", "")) for m in (first_month, last_month))
+    return summaries.return_report(stored.filter(F.col("month").between(first, last)))
+
+
+def monthly_return_summaries(
+    spark: SparkSession, tables_dir: str, first_month: str = "2025-07", last_month: str = "2026-06", warehouse: str | None = None
+) -> DataFrame:
+    """Store monthly summaries of each company's returns and report a range of months from them."""
+    wh = _warehouse(spark, tables_dir, warehouse, "monthly_return_summaries")
+    store_return_summaries(wh, fact(spark, tables_dir))
+    return stored_return_report(wh, first_month, last_month)
+
+
 def price_selection_window(
     spark: SparkSession,
     tables_dir: str,

@@ -105,8 +105,8 @@ class Warehouse:
         ``append`` adds to the current version, ``replace`` publishes a new
         version atomically, ``fail`` raises if the table exists.  An empty
         input writes nothing, even in replace mode, unless ``allow_empty``
-        (then a replace publishes an empty version).  A new version is stored in
-        one folder for each value of ``partition_by``.
+        (then a replace publishes an empty version).  With ``partition_by``
+        the rows are stored in one folder for each value of that column.
         """
         if mode not in MODES:
             raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
@@ -118,17 +118,24 @@ class Warehouse:
         counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
         current = self.location(name)
         if mode == "append" and current is not None:
-            if not current.startswith(self.root + "/"):
-                current = self._clone_seed(name, current)
-            counted.write.mode("append").parquet(current)
+            current = self.adopt(name)
+            counted.write.mode("append").parquet(current, partitionBy=partition_by)
         else:
             counted.write.mode("errorifexists").parquet(self._new_version(name), partitionBy=partition_by)
         return int(obs.get["rows"])
 
-    def _clone_seed(self, name: str, seed_location: str) -> str:
-        """Copy a seed table into a first version of its own, so appends never touch the seed."""
+    def replace_partitions(self, name: str, df: DataFrame, partition_by: str) -> None:
+        """Replace the partitions of which ``df`` has rows; all others keep their files."""
+        writer = df.hint("rebalance", partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.location(name), partitionBy=partition_by)
+
+    def adopt(self, name: str) -> str:
+        """Copy a seed table into a first version of its own, so appends never touch the seed; returns the table's folder."""
+        current = self.location(name)
+        if current.startswith(self.root + "/"):
+            return current
         target = self._new_version(name)
-        self.spark.read.parquet(seed_location).write.mode("errorifexists").parquet(target)
+        self.spark.read.parquet(current).write.mode("errorifexists").parquet(target)
         return target
 
     def materialize(self, name: str, df: DataFrame) -> DataFrame:
