@@ -5,7 +5,8 @@ following bytes is least.  Equal strings have equal anchors at equal places, so
 only texts around equal anchors can share such a string.  Where whole surroundings are
 equal nothing needs to be compared.  The others are sorted by what follows the
 anchor; neighbours in that order share the longest stretches, and with the bytes
-before the anchor that tells which strings repeat.
+before the anchor that tells which strings repeat.  Too many surroundings for one task are first dealt
+into groups by longer and longer stretches that their strings have in common.
 """
 
 from __future__ import annotations
@@ -29,8 +30,9 @@ GRAM = 32
 # Texts are searched in parts of so many bytes, so that a place fits in the low bits of a hash.
 PART = 1 << 22
 PLACE_BITS = np.uint64(23)
-# Surroundings of one anchor that a task sorts; where there are more, each string is counted by itself.
+# Different surroundings that are sorted at once, and how closely more of them are dealt in turn (see _dealt).
 CROWD = 64
+WIDTHS = (64, 16, 4, 1)
 
 
 def anchors(raw: bytes) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -124,34 +126,58 @@ def _texts_around(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _sorted_repeats(texts: DataFrame) -> DataFrame:
-    """(anchor, around, low, high) from sorting all surroundings of each anchor."""
+    """(anchor, around, low, high) from sorting the surroundings of each ``crowd``."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for anchor, around, before, after in groups_of(batches):
+        for _, anchor, around, before, after in groups_of(batches):
             found = repeated_starts(before.tolist(), after.tolist())
-            rows = [(anchor[0], around[i], *span) for i, spans in enumerate(found) for span in set(spans)]
+            rows = [(anchor[i], around[i], *span) for i, spans in enumerate(found) for span in set(spans)]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows, strict=True)], ["anchor", "around", "low", "high"])
 
-    grouped = texts.select("anchor", "around", "before", "after").repartition("anchor").sortWithinPartitions("anchor")
+    grouped = texts.select("crowd", "anchor", "around", "before", "after").repartition("crowd").sortWithinPartitions("crowd")
     return grouped.mapInArrow(compare, "anchor long, around long, low long, high long")
 
 
-def _counted_repeats(texts: DataFrame) -> DataFrame:
-    """The same from counting every string by itself, so that no anchor's surroundings have to meet."""
+def _dealt(texts: DataFrame, width: int) -> DataFrame:
+    """Each surrounding once for every range of ``width`` starts, cut to the bytes of the strings that start there.
+
+    All strings of a range have a stretch in common, so only surroundings with the same stretch, one ``crowd``, can share any.
+    """
+    size = F.length("before")
+    cells = texts.select("anchor", "around", "before", "after").withColumn("cell", F.explode(F.sequence(F.floor((LENGTH - F.length("after")) / width), F.floor(size / width)))).select(
+        "*",
+        F.greatest(LENGTH - F.length("after"), F.col("cell") * width).cast("int").alias("low"),
+        F.least(size, F.col("cell") * width + width - 1).cast("int").alias("high"),
+    )
+    last = lambda n: F.substring("before", size - n + 1, n)
+    inner = (F.col("cell") * width).cast("int")
+    stretch = [last(inner), F.substring("after", F.lit(1), F.greatest(F.lit(0), LENGTH - inner - width + 1))]
+    cut = {"before": last(F.col("high")), "after": F.substring("after", F.lit(1), LENGTH - F.col("low"))}
+    return cells.select("anchor", "around", "low", "high", F.xxhash64("anchor", "cell", *stretch).alias("crowd"), *[c.alias(n) for n, c in cut.items()])
 
-    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for anchor, around, before, after in zip(*(batch[i].to_pylist() for i in range(4)), strict=True):
-                raw = before + after
-                hashes = np.array([xxhash.xxh3_64_intdigest(raw[i : i + LENGTH]) for i in range(len(raw) - LENGTH + 1)], dtype=np.uint64)
-                low = len(before) - np.arange(len(hashes))
-                columns = [np.full(len(hashes), anchor), np.full(len(hashes), around), hashes.view(np.int64), low]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["anchor", "around", "string", "low"])
 
-    every = store(texts.select("anchor", "around", "before", "after").mapInArrow(strings, "anchor long, around long, string long, low long"), "strings")
-    repeated = every.groupBy("string").count().filter("count > 1").select("string")
-    return every.join(repeated, "string", "left_semi").select("anchor", "around", "low", F.col("low").alias("high"))
+def _partial_repeats(texts: DataFrame) -> DataFrame:
+    """(anchor, around, low, high) of the strings that repeat in ``texts``, whatever the size of a crowd.
+
+    Where a crowd is too large, it is dealt into smaller ones.  Surroundings that are equal after that repeat as
+    they are, and one of them goes on to be compared with the others.
+    """
+    found = _sorted_repeats(texts.filter("not crowded"))
+    large = texts.filter("crowded")
+    for width in WIDTHS:
+        if large.isEmpty():
+            break
+        dealt = store(_dealt(large, width).withColumn("same", F.xxhash64("low", "high", "before", "after")), "dealt")
+        equal = dealt.groupBy("crowd", "same").agg(F.count("*").alias("copies"), F.min(F.struct("anchor", "around")).alias("one"))
+        equal = store(equal, "equal")
+        copied = dealt.drop("before", "after").join(equal.filter("copies > 1").select("crowd", "same"), ["crowd", "same"], "left_semi")
+        kinds = equal.groupBy("crowd").agg(F.count("*").alias("kinds")).filter("kinds > 1")
+        ones = equal.join(kinds, "crowd").select("crowd", "same", "one.*", (F.col("kinds") > CROWD).alias("crowded"))
+        left = store(dealt.join(ones, ["crowd", "same", "anchor", "around"]), "left")
+        found = found.unionByName(copied.select("anchor", "around", "low", "high")).unionByName(_sorted_repeats(left.filter("not crowded")))
+        large = left.filter("crowded")
+    return found
 
 
 def merge_ranges(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -185,7 +211,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     crowds = distinct.groupBy("anchor").agg(F.count("*").alias("kinds")).filter("kinds > 1")
     wanted = distinct.join(crowds, "anchor").select("anchor", "around", (F.col("kinds") > CROWD).alias("crowded"), "one.*")
     texts = store(_texts_around(docs, wanted), "texts")
-    partly = _sorted_repeats(texts.filter("not crowded")).unionByName(_counted_repeats(texts.filter("crowded")))
+    partly = _partial_repeats(texts.withColumn("crowd", F.col("anchor")))
     ranges = partly.groupBy("anchor", "around").agg(F.collect_set(F.struct("low", "high")).alias("ranges"))
     repeated = distinct.join(ranges, ["anchor", "around"], "left").filter("copies > 1 or ranges is not null")
     repeated = store(repeated.select("anchor", "around", (F.col("copies") > 1).alias("whole"), "ranges"), "repeated")

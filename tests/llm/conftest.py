@@ -70,3 +70,10 @@ def nothing(spark):
     spark.createDataFrame([], "doc_id long, quality long, toxic long").write.parquet(f"{path}/labels.parquet")
     spark.createDataFrame([], "page_id long, url string, html string").write.parquet(f"{path}/pages.parquet")
     return path
+
+
+@pytest.fixture
+def scratch_folder(spark):
+    from barforge.session import scratch_path
+
+    return scratch_path(spark, "text-tests")

@@ -121,6 +121,21 @@ def test_repeats(spark, folder, texts, crowd, monkeypatch):
     assert got == brute.repeats(texts)
 
 
+def test_repeats_among_hundreds_of_near_copies(spark, scratch_folder):
+    """Copies of one text with a few other letters, after openings and before endings of their own or shared by some."""
+    rng = random.Random(11)
+    line = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    shared, starts, ends, texts = line(420), [line(40) for _ in range(5)], [line(70) for _ in range(5)], {}
+    for i in range(320):
+        letters = list(shared)
+        for at in rng.sample(range(len(letters)), rng.choice([0, 1, 3])):
+            letters[at] = rng.choice("xyz")
+        texts[i] = rng.choice([*starts, line(40)]) + "".join(letters) + rng.choice([*ends, line(70)])
+    spark.createDataFrame(list(texts.items()), "doc_id long, text string").write.parquet(f"{scratch_folder}/documents.parquet")
+    got = by_id(repeats.document_repeats(spark, scratch_folder), "n_bytes", "n_removed", "n_spans", "kept_sha256")
+    assert got == brute.repeats(texts)
+
+
 def test_deep_shallow_sort():
     rng = random.Random(1)
     for _ in range(500):
