@@ -4,14 +4,15 @@ A stripe belongs to a prefix and counts the words that follow it.  Stripes of eq
 element by element, and the merged ones hold everything that is needed: how often each phrase and its
 parts occur, how many words there are, and which longer phrases a phrase sits in.
 
-Most phrases of a corpus are rare, so a first pass counts hashes of words and pairs.  Those that
-may be frequent go into a Bloom filter of fixed size, and only phrases made of them get into stripes.
+Most phrases of a corpus are rare.  So hashes are counted first, of words and pairs and then of the longer phrases made
+of frequent pairs.  A bit map of fixed size marks those that may be frequent, and only they get into stripes.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,11 @@ from barforge.sources.tables import read_table
 
 UNKNOWN_LANGUAGE = "und"
 LONGEST = 4
-CHUNK = 8 << 20  # bytes of text that are split at once
-FILTER_BITS = 28  # the filter has 2 ** FILTER_BITS bits, 32 MB
+CHUNK = 4 << 20  # bytes of text that are split at once
+HELD = 1 << 19  # phrases that a task holds before it hands on its stripes
+# Hashes are counted by 32 of their bits, in so many groups of 2 ** GROUP_BITS counters, and 16 counters share a bit of the map.
+GROUPS, GROUP_BITS, SHARED_BITS = 1024, 22, 4
+MOST_COUNTED = 65535
 # Parts that the stripes of prefixes with no, one or more words are cut into, by the next word.
 SLICES = (256, 16, 1)
 
@@ -37,12 +41,17 @@ _CODES = np.array([xxhash.xxh3_64_intdigest(bytes([b]).lower()) | 1 for b in ran
 _BASE = 0x9E3779B97F4A7C15
 
 
-def _powers(base: int, n: int) -> np.ndarray:
-    powers = np.full(n + 1, base, np.uint64)
+@lru_cache(4)
+def _all_powers(base: int, n: int) -> np.ndarray:
+    powers = np.full(n, base, np.uint64)
     powers[0] = 1
     return np.cumprod(powers, dtype=np.uint64)
 
 
+def _powers(base: int, n: int) -> np.ndarray:
+    return _all_powers(base, 1 << n.bit_length())[:n]
+
+
 def _mix(hashes: np.ndarray) -> np.ndarray:
     hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     return hashes ^ (hashes >> np.uint64(32))
@@ -59,7 +68,7 @@ class Words:
         edges = texts[(texts > 0) & (texts < len(raw))]
         first[edges], last[edges - 1] = word[edges + 1], word[edges]
         self.starts, self.ends = np.flatnonzero(first), np.flatnonzero(last) + 1
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_CODES[raw] * _powers(_BASE, len(raw))[:-1], dtype=np.uint64)])
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_CODES[raw] * _powers(_BASE, len(raw)), dtype=np.uint64)])
         hashes = (sums[self.ends] - sums[self.starts]) * _powers(pow(_BASE, -1, 1 << 64), len(raw))[self.starts]
         self.text = np.searchsorted(texts, self.starts, side="right") - 1
         self.hashes = _mix(_mix(hashes) + languages[self.text])
@@ -105,80 +114,103 @@ def _languages(batch: pa.RecordBatch) -> tuple[list[str], np.ndarray, np.ndarray
     return names, np.array([xxhash.xxh3_64_intdigest(n) for n in names], np.uint64), coded.indices.to_numpy()
 
 
-def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(hash, n) of every word and pair of words, summed up for each part."""
-    for batch in batches:
-        _, languages, of_row = _languages(batch)
-        for raw, texts, rows in chunks(batch):
-            words = Words(raw, texts, languages[of_row[rows]])
-            pairs = chain(words.hashes[:-1], words.hashes[1:])[words.followed]
-            hashes, n = np.unique(np.concatenate([words.hashes, pairs]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)], ["hash", "n"])
+def marked(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which of the phrases with these hashes may be frequent."""
+    place = hashes >> np.uint64(32 + SHARED_BITS)
+    return (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-def frequent_filter(docs: DataFrame, least: int) -> np.ndarray:
-    """Bits of a Bloom filter that has every word and pair found ``least`` times or more.
-
-    Its size is fixed.  With very many frequent phrases it lets more rare ones through, which costs time but changes no result.
+def phrases(words: Words, bits: np.ndarray | None, lengths: range) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each length: where phrases start whose pairs may all be frequent, and their hashes."""
+    pairs = np.append(words.followed, False)
+    if bits is not None:
+        pairs[:-1] &= marked(bits, chain(words.hashes[:-1], words.hashes[1:]))
+    at, hashes = np.arange(len(words.hashes)), words.hashes
+    for length in range(1, lengths.stop):
+        if length > 1:
+            goes_on = pairs[at + length - 2]
+            at, hashes = at[goes_on], hashes[goes_on]
+            hashes = chain(hashes, words.hashes[at + length - 1])
+        if length in lengths:
+            yield length, at, hashes
+
+
+def frequent_phrases(docs: DataFrame, least: int, lengths: range, bits: np.ndarray | None = None) -> np.ndarray:
+    """A bit map that marks every phrase of these ``lengths`` that is found ``least`` times or more.
+
+    Of phrases, only those whose pairs are all marked in ``bits`` are counted.  The map never grows: with very many frequent
+    phrases it lets more rare ones through, which costs time but changes no result.
     """
-    counted = docs.mapInArrow(_hashed, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).filter(F.col("n") >= least)
-    size = F.lit((1 << FILTER_BITS) - 1)
-    bits = F.explode(F.array(*[F.shiftrightunsigned("hash", shift).bitwiseAND(size) for shift in (0, FILTER_BITS)]))
-    slots = counted.select(bits.alias("bit")).groupBy(F.shiftright("bit", 6).alias("slot"))
-    filled = slots.agg(F.bit_or(F.expr("shiftleft(1L, cast(bit & 63 as int))")).alias("bits")).toArrow()
-    table = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    table[filled["slot"].to_numpy()] = filled["bits"].to_numpy()
-    return table.view(np.uint64)
+    sent, enough = docs.sparkSession.sparkContext.broadcast(bits), min(least, MOST_COUNTED)
 
-
-def in_filter(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    found = np.ones(len(hashes), bool)
-    for shift in (0, FILTER_BITS):
-        bit = (hashes >> np.uint64(shift)) & np.uint64((1 << FILTER_BITS) - 1)
-        found &= (table[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
-    return found
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The different hashes of a batch by group, as byte planes, with how often each occurs."""
+        for batch in batches:
+            _, languages, of_row = _languages(batch)
+            found = [np.zeros(0, np.uint32)]
+            for raw, texts, rows in chunks(batch):
+                words = Words(raw, texts, languages[of_row[rows]])
+                found += [(hashes >> np.uint64(32)).astype(np.uint32) for _, _, hashes in phrases(words, sent.value, lengths)]
+            hashes, n = np.unique(np.concatenate(found), return_counts=True)
+            edges = np.searchsorted(hashes, np.arange(GROUPS + 1, dtype=np.uint64) << np.uint64(GROUP_BITS))
+            n = np.minimum(n, enough).astype(np.uint16)
+            groups = np.flatnonzero(np.diff(edges))
+            planes = [hashes[edges[g] : edges[g + 1]].view(np.uint8).reshape(-1, 4)[:, :3].T.tobytes() for g in groups]
+            counts = [n[edges[g] : edges[g + 1]].tobytes() for g in groups]
+            yield pa.RecordBatch.from_arrays([pa.array(groups), pa.array(planes, pa.binary()), pa.array(counts, pa.binary())], ["group", "hashes", "counts"])
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The marks of each group, whose rows come one after the other."""
+
+        def marks() -> pa.RecordBatch:
+            frequent = (total >= enough).reshape(-1, 1 << SHARED_BITS).any(axis=1)
+            return pa.RecordBatch.from_arrays([pa.array([current]), pa.array([np.packbits(frequent, bitorder="little").tobytes()])], ["group", "bits"])
+
+        current, total = None, None
+        for batch in batches:
+            for group, planes, counts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if group != current:
+                    if current is not None:
+                        yield marks()
+                    current, total = group, np.zeros(1 << GROUP_BITS, np.uint32)
+                low = np.frombuffer(planes, np.uint8).reshape(3, -1).astype(np.uint32)
+                place = (low[0] | low[1] << 8 | low[2] << 16) & ((1 << GROUP_BITS) - 1)
+                # No hash is twice in a row, so plain indexing adds up right.
+                total[place] += np.frombuffer(counts, np.uint16)
+        if current is not None:
+            yield marks()
+
+    counted = docs.mapInArrow(count, "group long, hashes binary, counts binary").repartition("group").sortWithinPartitions("group")
+    found = counted.mapInArrow(add_up, "group long, bits binary").toArrow()
+    table = np.zeros((GROUPS, 1 << (GROUP_BITS - SHARED_BITS - 3)), np.uint8)
+    for group, marks in zip(found["group"].to_pylist(), found["bits"], strict=True):
+        table[group] = np.frombuffer(marks.as_buffer(), np.uint8)
+    return table.reshape(-1)
 
 
 STRIPE = "lang string, prefix string, slice int, total long, words array<string>, counts array<long>"
 STRIPE_NAMES = ["lang", "prefix", "slice", "total", "words", "counts"]
 
 
-def _stripes(table: np.ndarray, raw: np.ndarray, words: Words, name: str) -> Iterator[pa.RecordBatch]:
-    """The stripes of texts in one language for prefixes of no word up to ``LONGEST - 1``."""
-    _, first, number = np.unique(words.hashes, return_index=True, return_inverse=True)
+def _counted(bits: np.ndarray, raw: np.ndarray, words: Words) -> Iterator[tuple[str, int, str, int]]:
+    """(prefix, slice, word, n) of the phrases that may be frequent, prefixes having no word up to ``LONGEST - 1``."""
     data = raw.tobytes()
-    spelled = np.array([data[a:z].lower().decode() for a, z in zip(words.starts[first], words.ends[first], strict=True)] + [""], dtype=object)[:-1]
-    at = np.flatnonzero(in_filter(table, words.hashes))
-    pairs = np.append(words.followed, False)
-    pairs[:-1] &= in_filter(table, chain(words.hashes[:-1], words.hashes[1:]))
-    before = phrases = np.zeros(len(words.hashes), np.uint64)
-    # All words count, also those in no stripe.
-    yield pa.RecordBatch.from_arrays(
-        [[name], [""], pa.array([0], pa.int32()), pa.array([len(words.hashes)]), pa.array([[]], pa.list_(pa.string())), pa.array([[]], pa.list_(pa.int64()))],
-        STRIPE_NAMES,
-    )
-    for length in range(1, LONGEST + 1):
-        before, phrases = phrases, phrases.copy()
-        phrases[at] = chain(before[at], words.hashes[at + length - 1]) if length > 1 else words.hashes[at]
-        if not len(at):
-            return
-        _, index, counts = np.unique(phrases[at], return_index=True, return_counts=True)
-        place = at[index]
-        last = words.hashes[place + length - 1]
-        part = (last % np.uint64(SLICES[min(length, len(SLICES)) - 1])).astype(np.int32)
-        order = np.lexsort((part, before[place]))
-        place, counts, part = place[order], counts[order], part[order]
-        starts = np.flatnonzero(np.concatenate([[True], (np.diff(before[place]) != 0) | (np.diff(part) != 0)]))
-        prefix = np.full(len(starts), "", dtype=object)
-        for i in range(length - 1):
-            prefix = prefix + (" " if i else "") + spelled[number[place[starts] + i]]
-        offsets = pa.array(np.append(starts, len(place)), pa.int32())
-        nexts = pa.ListArray.from_arrays(offsets, pa.array(spelled[number[place + length - 1]], pa.string()))
-        numbers = pa.ListArray.from_arrays(offsets, pa.array(counts))
-        columns = [pa.array([name] * len(starts)), pa.array(prefix, pa.string()), pa.array(part[starts]), pa.array(np.zeros(len(starts), np.int64))]
-        yield pa.RecordBatch.from_arrays([*columns, nexts, numbers], STRIPE_NAMES)
-        # A longer phrase starts here only if its next pair may be frequent too.
-        at = at[pairs[at + length - 1]]
+    for length, at, hashes in phrases(words, bits, range(1, LONGEST + 1)):
+        known = marked(bits, hashes)
+        _, index, counts = np.unique(hashes[known], return_index=True, return_counts=True)
+        place = at[known][index]
+        last = place + length - 1
+        slices = (words.hashes[last] % np.uint64(SLICES[min(length, len(SLICES)) - 1])).tolist()
+        edges = zip(words.starts[place].tolist(), words.starts[last].tolist(), words.ends[last].tolist(), strict=True)
+        for (start, middle, end), part, n in zip(edges, slices, counts.tolist(), strict=True):
+            # Between the words of a phrase there are only blanks and tabs.
+            prefix = b" ".join(data[start:middle].lower().split()) if length > 1 else b""
+            yield prefix.decode(), part, data[middle:end].lower().decode(), n
+
+
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = [pa.string(), pa.string(), pa.int32(), pa.int64(), pa.list_(pa.string()), pa.list_(pa.int64())]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], STRIPE_NAMES)
 
 
 def _merge(least: int):
@@ -201,13 +233,12 @@ def _merge(least: int):
                 for word, n in zip(words, counts, strict=True):
                     stripe[word] += n
             if done:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*done, strict=True), kinds, strict=True)], STRIPE_NAMES)
+                yield _batch(done)
                 done = []
         finish()
         if done:
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*done, strict=True), kinds, strict=True)], STRIPE_NAMES)
+            yield _batch(done)
 
-    kinds = [pa.string(), pa.string(), pa.int32(), pa.int64(), pa.list_(pa.string()), pa.list_(pa.int64())]
     return run
 
 
@@ -217,15 +248,34 @@ def merged_stripes(docs: DataFrame, least: int) -> DataFrame:
     ``total``, summed over the stripes without a prefix, is the number of words of a language.  A stripe with very many
     words is cut into slices, so that none has to fit in a task.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(frequent_filter(docs, least))
+    pairs = frequent_phrases(docs, least, range(1, 3))
+    longer = frequent_phrases(docs, least, range(3, LONGEST + 1), pairs)
+    sent = docs.sparkSession.sparkContext.broadcast(pairs | longer)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Stripes added up over as many texts as memory allows."""
+        stripes, totals, size = defaultdict(Counter), Counter(), 0
+
+        def rows() -> list[tuple]:
+            counted = [(*key, 0, list(stripe), list(stripe.values())) for key, stripe in stripes.items()]
+            return counted + [(name, "", 0, n, [], []) for name, n in totals.items()]
+
         for batch in batches:
             names, languages, of_row = _languages(batch)
             for code, name in enumerate(names):
                 own = batch.filter(pa.array(of_row == code))
-                for raw, texts, rows in chunks(own):
-                    yield from _stripes(sent.value, raw, Words(raw, texts, np.repeat(languages[code], len(rows))), name)
+                for raw, texts, numbers in chunks(own):
+                    words = Words(raw, texts, np.repeat(languages[code], len(numbers)))
+                    totals[name] += len(words.hashes)  # all words count, also those in no stripe
+                    for prefix, part, word, n in _counted(sent.value, raw, words):
+                        stripe = stripes[name, prefix, part]
+                        size += word not in stripe
+                        stripe[word] += n
+                    if size > HELD:
+                        yield _batch(rows())
+                        stripes, totals, size = defaultdict(Counter), Counter(), 0
+        if totals:
+            yield _batch(rows())
 
     key = ["lang", "prefix", "slice"]
     return docs.mapInArrow(build, STRIPE).repartition(*key).sortWithinPartitions(*key).mapInArrow(_merge(least), STRIPE)
