@@ -12,12 +12,13 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barforge.llm.common import free_name, id_bucket
@@ -160,24 +161,22 @@ def fit_languages(docs: DataFrame, per_language: int = 100, letters: int = 200_0
     equal share of its ``letters``.  These bounds hold for any input size.
     """
     known = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    languages = sorted(r[0] for r in known.select("lang").distinct().collect())
-    chosen = None
-    for language in languages:
-        part = known.filter(F.col("lang") == language).select(F.col("doc_id").alias("chosen_id"))
-        part = part.orderBy(F.xxhash64("chosen_id"), "chosen_id").limit(per_language)
-        chosen = part if chosen is None else chosen.unionByName(part)
-    texts: dict[str, list[np.ndarray]] = {language: [] for language in languages}
-    if chosen is not None:
-        share = letters // per_language
-        rows = known.join(F.broadcast(chosen), F.col("doc_id") == F.col("chosen_id")).select("lang", "doc_id", "text")
-
-        @F.pandas_udf("binary")
-        def taught(series: pd.Series) -> pd.Series:
-            return pd.Series([spread_letters(t, share).astype(np.uint32).tobytes() for t in series], dtype=object)
-
-        for r in sorted(rows.select("lang", "doc_id", taught("text").alias("points")).collect(), key=lambda r: (r["doc_id"], r["points"])):
-            texts[r["lang"]].append(np.frombuffer(r["points"], dtype=np.uint32))
-    joined = {k: np.concatenate([np.append(t, 32) for t in v]).astype(np.int64) for k, v in texts.items() if v}
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    chosen = known.select("lang", "doc_id").withColumn("place", F.row_number().over(order)).filter(F.col("place") <= per_language)
+    chosen = chosen.select(F.col("lang").alias("chosen_lang"), F.col("doc_id").alias("chosen_id"))
+    same = (F.col("doc_id") == F.col("chosen_id")) & (F.col("lang") == F.col("chosen_lang"))
+    rows = known.join(F.broadcast(chosen), same, "left_semi").select("lang", "doc_id", "text")
+    texts: dict[str, list[np.ndarray]] = defaultdict(list)
+    share = letters // per_language
+
+    @F.pandas_udf("binary")
+    def taught(series: pd.Series) -> pd.Series:
+        return pd.Series([spread_letters(t, share).astype(np.uint32).tobytes() for t in series], dtype=object)
+
+    taught_rows = rows.select("lang", "doc_id", taught("text").alias("points")).collect()
+    for r in sorted(taught_rows, key=lambda r: (r["lang"], r["doc_id"], r["points"])):
+        texts[r["lang"]].append(np.frombuffer(r["points"], dtype=np.uint32))
+    joined = {k: np.concatenate([np.append(t, 32) for t in v]).astype(np.int64) for k, v in texts.items()}
     joined = {k: v for k, v in joined.items() if (v != 32).any()}
     points = np.unique(np.concatenate([[32], *joined.values()])).astype(np.int64)
     codes = np.ones(points[-1] + 2, dtype=np.int64)

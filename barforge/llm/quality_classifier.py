@@ -125,22 +125,15 @@ def score_texts(texts: Iterable[str | None], model: AttentionModel) -> np.ndarra
     return model.score(np.concatenate(bags), np.cumsum([0, *map(len, bags[:-1])]))
 
 
-def fit_quality(sample: DataFrame, max_passages: int = 16) -> AttentionModel:
-    """Learn from ``sample`` (text, label 1 for good); see ``labelled_sample`` for its bound.
+def fit_quality(sample: DataFrame) -> AttentionModel:
+    """Learn from all passages of ``sample`` (text, label 1 for good); see ``labelled_sample`` for its bound.
 
-    Passages are encoded on the executors.  A longer document teaches with
-    ``max_passages`` of its passages, spread evenly; scoring uses all of them.
+    Passages are encoded on the executors.
     """
 
     @F.pandas_udf("binary")
     def encode(texts: pd.Series) -> pd.Series:
-        def bag(text: str) -> bytes:
-            passages = encode_passages(text)
-            if len(passages) > max_passages:
-                passages = passages[np.linspace(0, len(passages) - 1, max_passages).astype(int)]
-            return passages.astype(np.float16).tobytes()
-
-        return texts.map(bag)
+        return texts.map(lambda text: encode_passages(text).astype(np.float16).tobytes())
 
     rows = sample.select(encode("text").alias("bag"), "label", F.xxhash64("text").alias("at")).collect()
     rows.sort(key=lambda r: (r["at"], r["label"]))
