@@ -166,6 +166,27 @@ def _flatten(frame: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
+def ask(
+    fetch: Fetch, symbol: str, start: date, end: date, max_attempts: int = MAX_ATTEMPTS, sleep: Callable[[float], None] = time.sleep
+) -> tuple[pd.DataFrame | None, int, str, str | None]:
+    """Call ``fetch`` for one symbol until it sends rows: (rows or None, attempts made, outcome, last error)."""
+    outcome, error = "empty", None
+    for attempt in range(1, max_attempts + 1):
+        try:
+            reply = fetch(symbol, start, end)
+            got = _flatten(reply)
+            if len(got):
+                return got, attempt, "data", None
+            outcome, error = "empty", "no rows returned"
+            if reply is not None and len(reply):
+                return None, attempt, outcome, "columns are missing"  # asking again would not bring them
+        except Exception as exc:  # a failing request must not stop the task
+            outcome, error = "error", f"{type(exc).__name__}: {exc}"
+        if attempt < max_attempts:
+            sleep(RETRY_WAIT_S * attempt)
+    return None, max_attempts, outcome, error
+
+
 def fetch_with_retries(
     requests: DataFrame,
     fetch: Fetch,
@@ -193,23 +214,7 @@ def fetch_with_retries(
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for req in batch.itertuples(index=False):
-                outcome, error, frame, made = "empty", None, None, 0
-                for attempt in range(1, max_attempts + 1):
-                    made = attempt
-                    try:
-                        reply = fetch(req.symbol, req.start_date, req.end_date)
-                        got = _flatten(reply)
-                        if len(got):
-                            outcome, error, frame = "data", None, got
-                            break
-                        outcome, error = "empty", "no rows returned"
-                        if reply is not None and len(reply):
-                            error = "columns are missing"  # asking again would not bring them
-                            break
-                    except Exception as exc:  # a failing request must not stop the task
-                        outcome, error = "error", f"{type(exc).__name__}: {exc}"
-                    if attempt < max_attempts:
-                        sleep(RETRY_WAIT_S * attempt)
+                frame, made, outcome, error = ask(fetch, req.symbol, req.start_date, req.end_date, max_attempts, sleep)
                 received = pd.Timestamp.now(tz="UTC")
                 if frame is not None:
                     bars = frame.reset_index(drop=True)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 
+import pandas as pd
+
 from barforge.schemas import DIM_STOCK, RAW_PRICES, VENDOR_BARS
 
 T0 = datetime(2026, 1, 1, tzinfo=timezone.utc)
@@ -36,3 +38,14 @@ def vendor_frame(spark, rows: list[tuple]):
         received = r[9] if len(r) > 9 else T0 + timedelta(seconds=r[0])
         out.append((r[0], r[1], r[2], received, r[3], *[None if v is None else float(v) for v in r[4:9]], None))
     return spark.createDataFrame(out, VENDOR_BARS)
+
+
+def planned_feed(symbol: str, start: date, end: date):
+    """A made-up feed: five days from 2024-01-01, sent whole whatever the window.  UNASKED must never be requested."""
+    if symbol == "UNASKED":
+        raise AssertionError("asked for a symbol that no filter names")
+    if symbol == "DEAD":
+        raise ConnectionError("feed down")
+    days = [f"2024-01-0{i} 00:00:00+05:30" for i in range(1, 6)]
+    prices = {name: [10.0 + i for i in range(5)] for name in ("Open", "High", "Low", "Close")}
+    return pd.DataFrame({"Date": days, **prices, "Volume": [100.0] * 5})
