@@ -68,16 +68,17 @@ def find_phrases(docs: DataFrame, items: DataFrame, window: int = 13, rarest: in
     lists = moved.groupBy("document", "item").agg(F.sort_array(F.collect_set("meets")).alias("meets"))
     following = F.slice("meets", 2, F.size("meets"))
     close = F.zip_with("meets", following, lambda a, b: (a["place"] != b["place"]) & (b["start"] - a["start"] <= slack))
-    # Rows are in order of their start: those with the same start are one alignment of the item.
-    starts = F.array_distinct(F.col("meets.start"))
-    whole = lambda start, meets, windows: F.exists(
-        windows, lambda w: F.forall(w, lambda place: F.array_contains(meets, F.struct(start.alias("start"), place.alias("place"))))
-    )
-    met = lists.join(broadcast_if_small(anchors), "item").select(
-        "document",
-        "item",
-        F.filter(starts, lambda s: whole(s, F.col("meets"), F.col("windows"))).alias("starts"),
-        F.exists(close, lambda x: F.coalesce(x, F.lit(False))).alias("near"),
+    near = F.exists(close, lambda x: F.coalesce(x, F.lit(False)))
+    windows = broadcast_if_small(anchors)
+    # A window of several terms only occurs where two of them are near, one of a single term anywhere.
+    single = F.exists("windows", lambda w: F.size(w) == 1)
+    likely = lists.join(windows, "item").select("document", "item", "meets", near.alias("near"), single.alias("single")).filter("near or single")
+    # Terms with the same start are one alignment of the item: a row each, so that the time grows with the text and not its square.
+    aligned = likely.select("document", "item", "near", F.inline("meets")).groupBy("document", "item", "start")
+    aligned = aligned.agg(F.first("near").alias("near"), F.collect_list("place").alias("places"))
+    whole = F.exists("windows", lambda w: F.forall(w, lambda place: F.array_contains("places", place)))
+    met = aligned.join(windows, "item").groupBy("document", "item").agg(
+        F.collect_list(F.when(whole, F.col("start"))).alias("starts"), F.max("near").alias("near")
     )
     met = store(met.filter(F.col("near") | (F.size("starts") > 0)), "alignments")
     return _compare(docs, items, met, window)
