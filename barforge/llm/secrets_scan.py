@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from math import log
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barforge.llm.common import broadcast_if_small, document_key, free_name, store
@@ -35,6 +35,7 @@ ENCODINGS = [
     ("base64", ".*", UPPER + LOWER + DIGITS + "+/", 0.3),
 ]
 SPAN = "struct<start:int,end:int,rank:int,kind:string>"
+BLOCK = 256  # places worked through at a time in a long list
 # How surprising each letter is in English words: a row for the start of a word and for each letter before it, a column
 # for each letter.  "a" stands for 0, "b" for a quarter, and so on, in natural logarithms.  A tenth of each chance is
 # spread evenly, so that words of other languages stay possible.
@@ -74,31 +75,52 @@ def _let(value: Column, use) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _spans(text: Column, pattern: str, kind: str, rank: int, fits=None) -> Column:
-    """Start, end (exclusive) and kind of the leftmost matches that don't overlap and that ``fits`` accepts."""
-    matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    # The text between matches and the matches themselves alternate, so their lengths add up to places.
-    pairs = F.arrays_zip(F.transform(F.split(text, pattern, -1), F.length).alias("gap"), matches.alias("match"))
+def _running_sums(numbers: Column) -> Column:
+    """The sum of ``numbers`` up to each place.
 
-    def step(done: Column, pair: Column) -> Column:
-        start = done["at"] + pair["gap"]
-        end = start + F.length(pair["match"])
-        span = F.struct(start.alias("start"), end.alias("end"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"))
-        keep = pair["match"].isNotNull() if fits is None else pair["match"].isNotNull() & fits(pair["match"])
-        found = F.when(keep, F.concat(done["found"], F.array(span))).otherwise(done["found"])
-        return F.struct(F.coalesce(end, start).alias("at"), found.cast(f"array<{SPAN}>").alias("found"))
+    They are added up in blocks, as a list that grows number by number is copied each time.
+    """
+
+    def add_up(block: Column) -> Column:
+        step = lambda done, n: F.struct((done["sum"] + n).alias("sum"), F.concat(done["sums"], F.array(done["sum"] + n)).alias("sums"))
+        return F.aggregate(block, F.struct(F.lit(0).alias("sum"), F.array().cast("array<int>").alias("sums")), step)["sums"]
+
+    cut = lambda all_of_them: F.transform(_block_starts(all_of_them), lambda i: add_up(F.slice(all_of_them, i + 1, BLOCK)))
+    totals = lambda blocks: add_up(F.transform(blocks, lambda block: F.element_at(block, -1)))
+    put_together = lambda blocks: _let(
+        totals(blocks),
+        lambda before: F.flatten(F.transform(blocks, lambda block, i: F.transform(block, lambda x: x + F.coalesce(F.get(before, i - 1), F.lit(0))))),
+    )
+    return _let(_let(numbers, cut), put_together)
+
+
+def _block_starts(values: Column) -> Column:
+    return F.sequence(F.lit(0), F.size(values) - 1, F.lit(BLOCK))
 
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("found"))
-    scanned = F.aggregate(pairs, empty, step)["found"]
-    return F.when(text.rlike(pattern), scanned).otherwise(F.array().cast(f"array<{SPAN}>"))
+
+def _places(text: Column, pattern: str) -> Column:
+    """Start, end (exclusive) and text of the leftmost matches that don't overlap."""
+
+    def placed(matches: Column) -> Column:
+        # The text between matches and the matches themselves alternate, so their lengths add up to places.
+        lengths = F.zip_with(matches, F.slice(F.split(text, pattern, -1), 1, F.size(matches)), lambda match, gap: F.length(match) + F.length(gap))
+        place = lambda match, end: F.struct((end - F.length(match)).alias("start"), end.alias("end"), match.alias("token"))
+        return F.zip_with(matches, _running_sums(lengths), place)
+
+    found = _let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), placed)
+    return F.when(text.rlike(pattern), found).otherwise(F.array()).cast("array<struct<start:int,end:int,token:string>>")
 
 
 def known_spans(text: Column) -> Column:
     """Spans of the known forms in ``text``, by start and then by kind."""
-    long_enough = lambda match: F.length(F.regexp_extract(match, ASSIGN, 2)) >= 8
-    return F.array_sort(
-        F.concat(*(_spans(text, pattern, kind, rank, long_enough if kind == "assign" else None) for rank, (kind, pattern) in enumerate(KINDS)))
-    )
+    spans = []
+    for rank, (kind, pattern) in enumerate(KINDS):
+        places = _places(text, pattern)
+        if kind == "assign":
+            places = F.filter(places, lambda p: F.length(F.regexp_extract(p["token"], ASSIGN, 2)) >= 8)
+        span = lambda p: F.struct(p["start"].alias("start"), p["end"].alias("end"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"))
+        spans.append(F.transform(places, span).cast(f"array<{SPAN}>"))
+    return F.array_sort(F.concat(*spans))
 
 
 def _log_normal_tail(z: Column) -> Column:
@@ -187,11 +209,9 @@ def scan_secrets(docs: DataFrame, false_share: float = 0.01) -> DataFrame:
     """
     base = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), document_key().alias("document"))
     found = store(
-        base.select("doc_id", "document", known_spans(F.col("text")).alias("known"), _tokens(F.col("text")).alias("tokens")), "secrets"
+        base.select("doc_id", "document", known_spans(F.col("text")).alias("known"), _places(F.col("text"), TOKEN).alias("tokens")), "secrets"
     )
-    tokens = found.select("document", "known", F.inline("tokens")).distinct()
-    free = ~F.exists("known", lambda k: (k["start"] < F.col("end")) & (F.col("start") < k["end"]))
-    tested = store(_with_tests(tokens.filter(free).drop("known")), "tokens")
+    tested = store(_with_tests(_free_tokens(found)), "tokens")
     limit = _limit(tested, false_share).first()["limit"]
     random = tested.filter(F.ceil(F.col("log_p") * 10) <= F.lit(limit))
     span = F.struct("start", "end", F.lit(len(KINDS)).alias("rank"), F.lit("random").alias("kind"))
@@ -200,12 +220,18 @@ def scan_secrets(docs: DataFrame, false_share: float = 0.01) -> DataFrame:
     return found.join(broadcast_if_small(store(random, "random")), "document", "left").select("doc_id", "document", "known", both.alias("spans"))
 
 
-def _tokens(text: Column) -> Column:
-    """Long tokens and their places."""
-    spans = _spans(text, TOKEN, "random", len(KINDS))
-    return F.transform(
-        spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.substring(text, s["start"] + 1, s["end"] - s["start"]).alias("token"))
-    )
+def _free_tokens(found: DataFrame) -> DataFrame:
+    """(document, start, end, token): the tokens that overlap no known span, once for each document."""
+    known = F.transform("known", lambda k: F.struct(k["start"].alias("start"), k["end"].alias("end"), F.lit(None).cast("string").alias("token")))
+    places = found.filter(F.size("tokens") > 0).select("document", F.inline(F.concat("tokens", known)))
+    # Both windows look back, one from each end: Spark goes through all rows ahead again for each row.
+    so_far = lambda order: Window.partitionBy("document").orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    is_known = F.col("token").isNull()
+    earlier_end = F.max(F.when(is_known, F.col("end"))).over(so_far(F.col("start")))
+    next_start = F.min(F.when(is_known, F.col("start"))).over(so_far(F.col("start").desc()))
+    around = places.withColumn("earlier_end", earlier_end).withColumn("next_start", next_start).filter(~is_known)
+    free = (F.coalesce("earlier_end", "start") <= F.col("start")) & (F.coalesce("next_start", "end") >= F.col("end"))
+    return around.filter(free).drop("earlier_end", "next_start").distinct()
 
 
 def _listed(spans: Column) -> Column:
@@ -221,6 +247,30 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _with_marks(text: Column, spans: Column, mark: str) -> Column:
+    """``text`` with ``mark`` in place of each span, or of several that overlap.
+
+    The text is put together in blocks of spans, each from its own piece of the text.
+    """
+    last_end = lambda some: F.coalesce(F.array_max(F.transform(some, lambda s: s["end"])), F.lit(0))
+
+    def marked(block: Column) -> Column:
+        def step(done: Column, s: Column) -> Column:
+            gap = F.substring(block["piece"], done["at"] - block["at"] + 1, s["start"] - done["at"])
+            new = F.when(s["start"] >= done["at"], F.concat(done["text"], gap, F.lit(mark))).otherwise(done["text"])
+            return F.struct(F.greatest(done["at"], s["end"]).alias("at"), new.alias("text"))
+
+        return F.aggregate(block["spans"], F.struct(block["at"].alias("at"), F.lit("").alias("text")), step)["text"]
+
+    def cut(i: Column) -> Column:
+        own = F.slice(spans, i + 1, BLOCK)
+        piece = lambda at: F.struct(at.alias("at"), own.alias("spans"), F.substring(text, at + 1, F.greatest(last_end(own) - at, F.lit(0))).alias("piece"))
+        return _let(last_end(F.slice(spans, 1, i)), piece)
+
+    blocks = F.transform(F.transform(_block_starts(spans), cut), marked)
+    return F.concat(F.array_join(blocks, ""), F.substring(text, last_end(spans) + 1, F.length(text)))
+
+
 def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     """``docs`` with ``mark`` in place of every secret in ``text``; ``n_chars``, if there is one, follows the new length."""
     name = free_name(docs, "document")
@@ -229,17 +279,7 @@ def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
     found = store(found.dropDuplicates([name]), "redactions")
     joined = docs.withColumn(name, document_key()).join(broadcast_if_small(found), name, "left")
 
-    def step(done: Column, s: Column) -> Column:
-        gap = F.substring(F.col("text"), done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0)))
-        new = F.when(s["start"] >= done["at"], F.concat(done["text"], gap, F.lit(mark))).otherwise(done["text"])
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), new.alias("text"))
-
-    rebuilt = F.aggregate(
-        spans,
-        F.struct(F.lit(0).alias("at"), F.lit("").alias("text")),
-        step,
-        lambda done: F.concat(done["text"], F.substring(F.col("text"), done["at"] + 1, F.length("text"))),
-    )
+    rebuilt = _with_marks(F.col("text"), F.col(spans), mark)
     text = F.when(F.col(spans).isNotNull(), rebuilt).otherwise(F.col("text"))
     redacted = joined.withColumn("text", text)
     if "n_chars" in docs.columns:

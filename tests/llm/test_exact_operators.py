@@ -1,6 +1,7 @@
 """Operators with one right answer, against plain versions on small rows."""
 
 import random
+import time
 from collections import Counter
 
 import brute
@@ -65,6 +66,17 @@ def test_proximity_match_is_no_hit(spark):
     assert rows == {1: (0, []), 2: (0, [])}
 
 
+def test_long_repetitive_text_is_compared_in_time(spark):
+    """Every second word of 100,000 starts an occurrence."""
+    text, items = "foo bar " * 50_000 + "end", [(1, "foo bar " * 10), (2, "bar foo")]
+    docs = spark.createDataFrame([(1, text), (2, "foo bar foo baz")], "doc_id long, text string")
+    began = time.monotonic()
+    found = decontamination.contamination(docs, spark.createDataFrame(items, "item_id long, text string"))
+    rows = {r["doc_id"]: (r["n_words"], r["n_hit"], r["items"]) for r in found.collect()}
+    assert rows == {1: (100_001, 100_000, ["1", "2"]), 2: (4, 2, ["2"])}
+    assert time.monotonic() - began < 60
+
+
 def test_contaminated_documents_go_with_columns_unchanged(docs, spark, folder, texts, items):
     kept = decontamination.drop_contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
     assert kept.columns == docs.columns
@@ -186,6 +198,20 @@ def test_random_tokens_of_every_alphabet_are_found_among_many_ordinary_ones(spar
     assert all(hits[f"{name} 32"] >= 18 and hits[f"{name} 20"] >= 14 for name in alphabets), hits
 
 
+def test_many_secrets_in_one_long_text(spark):
+    """Over 1 MB of made-up keys: places and redaction are those of a plain loop, in a time that grows with the text."""
+    rng = random.Random(4)
+    key = lambda: "".join(rng.choices("0123456789abcdef", k=rng.choice([32, 40])))
+    text = "".join(f"é {key()} secret={key()} " for _ in range(12_000))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    began = time.monotonic()
+    found = secrets_scan.scan_secrets(docs).first()
+    assert [f"{s['kind']}:{s['start']}:{s['end']}" for s in found["spans"]] == brute.secrets(text)
+    redacted = secrets_scan.redact_secrets(docs).first()["text"]
+    assert redacted == "é [secret] [secret] " * 12_000
+    assert time.monotonic() - began < 90
+
+
 def test_redaction_keeps_all_else(docs, texts):
     got = by_id(secrets_scan.redact_secrets(docs), "text", "score")
     assert got.keys() == texts.keys()
