@@ -69,17 +69,21 @@ def find_phrases(docs: DataFrame, items: DataFrame, window: int = 13, rarest: in
     following = F.slice("meets", 2, F.size("meets"))
     close = F.zip_with("meets", following, lambda a, b: (a["place"] != b["place"]) & (b["start"] - a["start"] <= slack))
     near = F.exists(close, lambda x: F.coalesce(x, F.lit(False)))
-    windows = broadcast_if_small(anchors)
-    # A window of several terms only occurs where two of them are near, one of a single term anywhere.
+    # Rows are in order of their start: those with the same start are one alignment of the item.  From its first row on, an
+    # alignment has at most as many rows as the item has places, so each start is tested against these and not the whole list.
+    most = F.size(F.array_distinct(F.flatten("windows")))
     single = F.exists("windows", lambda w: F.size(w) == 1)
-    likely = lists.join(windows, "item").select("document", "item", "meets", near.alias("near"), single.alias("single")).filter("near or single")
-    # Terms with the same start are one alignment of the item: a row each, so that the time grows with the text and not its square.
-    aligned = likely.select("document", "item", "near", F.inline("meets")).groupBy("document", "item", "start")
-    aligned = aligned.agg(F.first("near").alias("near"), F.collect_list("place").alias("places"))
-    whole = F.exists("windows", lambda w: F.forall(w, lambda place: F.array_contains("places", place)))
-    met = aligned.join(windows, "item").groupBy("document", "item").agg(
-        F.collect_list(F.when(whole, F.col("start"))).alias("starts"), F.max("near").alias("near")
-    )
+    met = lists.join(broadcast_if_small(anchors.select("item", "windows", most.alias("most"), single.alias("single"))), "item")
+
+    def whole(meet: Column, i: Column) -> Column:
+        holds = lambda rows: F.exists(
+            "windows", lambda w: F.forall(w, lambda place: F.array_contains(rows, F.struct(meet["start"].alias("start"), place.alias("place"))))
+        )
+        several = F.coalesce(F.get("meets", i + 1)["start"] == meet["start"], F.lit(False))
+        return (F.col("single") | several) & _let(F.slice("meets", i + 1, F.col("most")), holds)
+
+    starts = F.array_distinct(F.transform(F.filter("meets", whole), lambda meet: meet["start"]))
+    met = met.select("document", "item", starts.alias("starts"), near.alias("near"))
     met = store(met.filter(F.col("near") | (F.size("starts") > 0)), "alignments")
     return _compare(docs, items, met, window)
 
