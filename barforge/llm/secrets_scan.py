@@ -6,13 +6,16 @@ for the alphabet the token seems to be written in: how evenly it uses the
 letters, how often the kind of character changes (runs), and whether neighbours
 depend on each other.  All three weigh how likely the token is as a random string
 of its alphabet against how likely it is as words and numbers put together, and
-together they bound the chance that an ordinary token looks as random.  Over all
+together they bound the chance that an ordinary token looks as random.  Which
+letters and neighbours are usual in words is counted in the corpus itself, so that
+it holds for the languages of its texts.  Over all
 tokens of a corpus, the share of false finds is kept below a limit by the
 Benjamini-Hochberg rule.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from math import log
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -36,38 +39,7 @@ ENCODINGS = [
 ]
 SPAN = "struct<start:int,end:int,rank:int,kind:string>"
 BLOCK = 256  # places worked through at a time in a long list
-# How surprising each letter is in English words: a row for the start of a word and for each letter before it, a column
-# for each letter.  "a" stands for 0, "b" for a quarter, and so on, in natural logarithms.  A tenth of each chance is
-# spread evenly, so that words of other languages stay possible.
-PAIRS = (
-    "knlnomrrkwtonoknwoliqqnwrw"
-    "wompwtqwnwsjmhwqwikhqruupw"
-    "lwsuhwwwmjwhvwnuwlquiwwwjw"
-    "kwpwhwwknwpkwwgvwpvimwwwvw"
-    "nswnewuwgvwrwwkwwtntmuvwrw"
-    "ouljposvrwwonivorhjmwqtmqw"
-    "mwwwlnwwhwwqwwfvwjvlkwwwpw"
-    "lvvwfvpjjwwntkrswjoqkwwwww"
-    "iwwwdwwwjwwwvwkwwsvouwwwvw"
-    "pnkpompwvwuoogirwqijwpwvwt"
-    "qwwwbwwwwwwwwwpuwwwwmwwwww"
-    "nwuwdvtvjwwswmvowvjvowrwww"
-    "jwvogqwwhwwjwwlvwvnoluuwlw"
-    "hnvwewwwlwwvovjjwwnwnvwwvw"
-    "mwliktjvpwurtskvwwjhprwwow"
-    "uopmtjrwtwupmgsmwhpllppwvw"
-    "iwwshwwtnwwjwvkmwhtknwwwlw"
-    "wwwwwwwwwwwwwwwwwwwwawwwww"
-    "iuqpgupwiwounpkswolnqttwnw"
-    "pwowfuwnjwurvvlnvwjhlwwwqw"
-    "lwuviwwfiwwswwkvwmnpqwrwow"
-    "nmnpluqwnwwkljunwjiiwwwwww"
-    "gwwwdwwwiwwwvwpwwwwwwwwwww"
-    "iwwwlwwhfwwswphwwpqwwwtwww"
-    "kwgvhwwsmwwwuwvhwwtiwwvsqw"
-    "tvswpwwwlwwtsmehwlkkwvowvt"
-    "ivvvcrvvivvvvvrtvvtvvvvvpv"
-)
+STEPS = 4  # costs are kept in quarters of a natural logarithm, as characters from "a" on
 
 
 def _let(value: Column, use) -> Column:
@@ -123,12 +95,31 @@ def known_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*spans))
 
 
+def letter_costs(texts: DataFrame, even_share: float = 0.1) -> str:
+    """How surprising each letter is in the words of ``texts`` after the letter before it.
+
+    A row of 26 characters for the start of a word and for each letter before, one
+    character for each letter ("a": certain).  Every text counts each of its words of
+    three or more letters once.  ``even_share`` of each chance is spread evenly, so
+    that words of other languages stay possible.
+    """
+    words = F.filter(F.split(F.lower("text"), "[^a-z]+"), lambda w: F.length(w) >= 3)
+    word = texts.select(F.explode(F.array_distinct(words)).alias("word"))
+    places = word.select(F.concat(F.lit(" "), "word").alias("word"), F.explode(F.sequence(F.lit(1), F.length("word"))).alias("at"))
+    counted = places.groupBy(F.expr("substring(word, at, 2)").alias("pair")).count().collect()  # 702 rows at most
+    counts, totals = {r["pair"]: r["count"] for r in counted}, defaultdict(int)
+    for pair, n in counts.items():
+        totals[pair[0]] += n
+    chance = lambda a, b: (1 - even_share) * counts.get(a + b, 0) / totals[a] + even_share / 26 if totals[a] else 1 / 26
+    return "".join(chr(ord("a") + round(-STEPS * log(chance(a, b)))) for a in " " + LOWER for b in LOWER)
+
+
 def _log_normal_tail(z: Column) -> Column:
     """Logarithm of a bound on the chance that a normal value exceeds ``z``."""
     return F.when(z > 0, -z * z / 2).otherwise(0.0)
 
 
-def _battery(encoding: tuple[str, str, str, float], token: Column) -> Column:
+def _battery(encoding: tuple[str, str, str, float], token: Column, costs: str) -> Column:
     """What the tests say of ``token`` in this alphabet.
 
     ``uniform`` and ``serial``: logarithms of the chances that a random token is so
@@ -136,7 +127,7 @@ def _battery(encoding: tuple[str, str, str, float], token: Column) -> Column:
     as a random one than as an ordinary one.
     """
     _, _, letters, change = encoding
-    surprise = _surprise(token, change, 1 if letters in (letters.lower(), letters.upper()) else 2)
+    surprise = _surprise(token, costs, change, 1 if letters in (letters.lower(), letters.upper()) else 2)
     token = F.lower(token) if letters == letters.lower() else token
     n = F.length(token).cast("double")
     size = float(len(letters))
@@ -150,16 +141,16 @@ def _battery(encoding: tuple[str, str, str, float], token: Column) -> Column:
     return F.struct(_log_normal_tail(uneven / 1.5).alias("uniform"), _log_normal_tail(F.abs(serial)).alias("serial"), (surprise - n * log(size)).alias("ratio"))
 
 
-def _surprise(token: Column, change: float, others: int) -> Column:
+def _surprise(token: Column, costs: str, change: float, others: int) -> Column:
     """Minus the logarithm of the chance of ``token`` as words and numbers.
 
-    They change to one of ``others`` other kinds of character with chance ``change``.
+    ``costs`` are those of :func:`letter_costs`.  The parts change to one of ``others`` other kinds of character with chance ``change``.
     """
     places = F.transform(F.split(F.lower(token), ""), lambda c: F.instr(F.lit(LOWER), c))
     pairs = F.zip_with(
         F.concat(F.array(F.lit(0)), F.slice(places, 1, F.length(token) - 1)),
         places,
-        lambda a, b: F.when(b > 0, (F.ascii(F.substring(F.lit(PAIRS), a * 26 + b, F.lit(1))) - ord("a")) / 4).otherwise(0.0),
+        lambda a, b: F.when(b > 0, (F.ascii(F.substring(F.lit(costs), a * 26 + b, F.lit(1))) - ord("a")) / STEPS).otherwise(0.0),
     )
     digits = F.length(F.regexp_replace(token, "[^0-9]", ""))
     kinds = F.translate(token, LOWER + UPPER + DIGITS, "a" * 26 + "A" * 26 + "0" * 10)
@@ -168,7 +159,7 @@ def _surprise(token: Column, change: float, others: int) -> Column:
     return F.aggregate(pairs, F.lit(0.0), lambda total, x: total + x) + digits * log(10) - runs
 
 
-def _with_tests(tokens: DataFrame) -> DataFrame:
+def _with_tests(tokens: DataFrame, costs: str) -> DataFrame:
     """``tokens`` with ``log_p``, the logarithm of the chance that an ordinary token looks as random as ``token``.
 
     An ordinary token is rarely likelier as a random one: by a factor of x in one case
@@ -179,7 +170,7 @@ def _with_tests(tokens: DataFrame) -> DataFrame:
     tested = tokens.withColumn("plain", plain).filter(F.length("plain") >= 16)
     battery = F
     for encoding in ENCODINGS:
-        battery = battery.when(F.col("plain").rlike(f"^({encoding[1]})$"), _battery(encoding, F.col("plain")))
+        battery = battery.when(F.col("plain").rlike(f"^({encoding[1]})$"), _battery(encoding, F.col("plain"), costs))
     log_p = F.least(log(len(ENCODINGS)) - F.col("battery.ratio"), F.lit(0.0))
     passed = (F.col("battery.uniform") > -6.9) & (F.col("battery.serial") > -6.9)
     return tested.withColumn("battery", battery).withColumn("log_p", F.when(passed, log_p).otherwise(0.0)).drop("plain", "battery")
@@ -211,7 +202,7 @@ def scan_secrets(docs: DataFrame, false_share: float = 0.01) -> DataFrame:
     found = store(
         base.select("doc_id", "document", known_spans(F.col("text")).alias("known"), _places(F.col("text"), TOKEN).alias("tokens")), "secrets"
     )
-    tested = store(_with_tests(_free_tokens(found)), "tokens")
+    tested = store(_with_tests(_free_tokens(found), letter_costs(base)), "tokens")
     limit = _limit(tested, false_share).first()["limit"]
     random = tested.filter(F.ceil(F.col("log_p") * 10) <= F.lit(limit))
     span = F.struct("start", "end", F.lit(len(KINDS)).alias("rank"), F.lit("random").alias("kind"))

@@ -43,6 +43,16 @@ def test_lines_that_pages_share_are_boilerplate_beside_other_shared_lines_and_co
     assert not any(kept for (kept,) in got.values())
 
 
+def test_lines_are_frequent_by_their_share_of_the_host(spark):
+    """Twelve texts share a line: boilerplate on a host of 40 texts, and an ordinary saying on one of 2,000."""
+    rng = random.Random(10)
+    text = lambda n: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(n))
+    saying = text(60)
+    rows = [(n + i, f"{saying}\n{text(50)}" if i < 12 else text(50), f"host {n}") for n in (40, 2000) for i in range(n)]
+    got = by_id(line_rules.apply_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")), "kept")
+    assert {i for i, (kept,) in got.items() if not kept} == set(range(40, 52))
+
+
 def test_repeated_rows_lose_no_more_words_than_one(spark):
     rng = random.Random(9)
     text = lambda n: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(n))
