@@ -32,11 +32,15 @@ NO_END = set("area base br col embed hr img input link meta source track wbr".sp
 # Elements that an article's text never stands in, and the names that sites give to such boxes.
 # The page and the article are no such boxes, whatever their names say.
 PAGE_TAGS = set("html body main article".split())
-ASIDE_TAGS = set("nav footer aside form button select head title menu dialog figcaption".split())
+ARTICLE_TAGS = set("article main".split())
+ASIDE_TAGS = set("nav footer aside form button select head title menu dialog".split())
 ASIDE_NAMES = set(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies footer menu modal nav navbar "
     "navigation newsletter notice popup promo related respond share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
+HEADER_NAMES = set("header masthead".split())  # those of the site; an article's own header has its title
+OWN_NAMES = set("article content entry post story".split())
+NAME_PARTS = re.compile(r"[^a-z0-9]+")
 
 
 @dataclass
@@ -49,6 +53,26 @@ class Piece:
     breaks: bool = False
     aside: bool = False
     article: bool = False
+    boxes: tuple[Box, ...] = ()
+
+
+@dataclass(eq=False)
+class Box:
+    """An element whose name hints that it stands beside the text."""
+
+    words: int = 0
+    article: bool = False
+
+
+@dataclass(frozen=True)
+class Element:
+    """An open element and what holds for all inside it."""
+
+    tag: str = ""
+    name: str = ""  # of the nearest block, with " link" inside links
+    aside: bool = False
+    article: bool = False
+    boxes: tuple[Box, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -59,43 +83,71 @@ class PageModel:
     tags: dict[str, float] = field(default_factory=dict)
 
 
-def _is_aside(tag: str, attributes: str) -> bool:
+def _beside(tag: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
+    """Whether an element surely stands beside the text, and whether parts of its names hint at it."""
     if tag in PAGE_TAGS:
-        return False
+        return False, False
     names = " ".join("".join(m) for m in ROLE.findall(attributes)).lower().split() if attributes else ()
-    return tag in ASIDE_TAGS or not ASIDE_NAMES.isdisjoint(names)
+    if tag in ASIDE_TAGS or not ASIDE_NAMES.isdisjoint(names):
+        return True, False
+    parts = {part for name in names for part in NAME_PARTS.split(name)}
+    header = not in_article and (tag == "header" or not HEADER_NAMES.isdisjoint(parts)) and OWN_NAMES.isdisjoint(parts)
+    return False, header or not ASIDE_NAMES.isdisjoint(parts)
 
 
 def pieces_of(page: str) -> list[Piece]:
     """The tags and texts of ``page`` in order; scripts, styles and comments are left out.
 
-    Tags that are never closed end with the element around them.
+    Tags that are never closed end with the element around them.  An element with
+    a name such as ``ad-slot`` or ``has-sidebar`` counts as a box beside the text if it
+    holds no article and less than half of the page's other words.
     """
-    open_tags: list[tuple[str, str, bool, bool]] = []
+    open_tags: list[Element] = []
     pieces: list[Piece] = []
-    place, aside, article = "", False, False
+    around = Element()
     for m in TOKEN.finditer(page):
         tag, text = (m[3] or "").lower(), m[5]
         if text is not None:
             text = html.unescape(text)
-            pieces.append(Piece(place, len(text.split()), text, False, aside, article))
+            pieces.append(Piece(around.name, len(text.split()), text, False, around.aside, around.article, around.boxes))
         elif tag:
-            breaks, boxed = tag not in INLINE, aside
+            breaks, before = tag not in INLINE, around
             if m[2]:
-                if any(t[0] == tag for t in open_tags):
-                    while open_tags.pop()[0] != tag:
+                if any(t.tag == tag for t in open_tags):
+                    while open_tags.pop().tag != tag:
                         pass
             elif tag not in NO_END and not m[4].endswith("/"):
-                if breaks and open_tags and open_tags[-1][0] == tag == "p":
+                if breaks and open_tags and open_tags[-1].tag == tag == "p":
                     open_tags.pop()
-                inside = open_tags[-1] if open_tags else ("", "", False, False)
-                name = tag if breaks else inside[1]
-                open_tags.append((tag, name, inside[2] or _is_aside(tag, m[4]), inside[3] or tag in ("article", "main")))
-            _, place, aside, article = open_tags[-1] if open_tags else ("", "", False, False)
-            pieces.append(Piece(("/" if m[2] else "") + tag, breaks=breaks, aside=boxed or aside))
+                inside = open_tags[-1] if open_tags else Element()
+                name = tag if breaks else inside.name
+                if (tag == "a" or inside.name.endswith(" link")) and not name.endswith(" link"):
+                    name += " link"
+                sure, hinted = _beside(tag, m[4], inside.article)
+                if tag in ARTICLE_TAGS:
+                    for box in inside.boxes:
+                        box.article = True
+                boxes = (*inside.boxes, Box()) if hinted else inside.boxes
+                open_tags.append(Element(tag, name, inside.aside or sure, inside.article or tag in ARTICLE_TAGS, boxes))
+            around = open_tags[-1] if open_tags else Element()
+            boxes = max(before.boxes, around.boxes, key=len)
+            pieces.append(Piece(("/" if m[2] else "") + tag, breaks=breaks, aside=before.aside or around.aside, boxes=boxes))
+    _settle(pieces)
     return pieces
 
 
+def _settle(pieces: list[Piece]) -> None:
+    """Mark the pieces in boxes that turned out to stand beside the text."""
+    total = 0
+    for p in pieces:
+        if not p.aside:
+            total += p.words
+            for box in p.boxes:
+                box.words += p.words
+    for p in pieces:
+        p.aside = p.aside or any(not box.article and 2 * box.words < total for box in p.boxes)
+
+
 def main_text(page: str | None, model: PageModel) -> str:
     """The text of the best stretch of ``page``, blocks joined by one space; empty for NULL and for pages without text.
 
@@ -108,7 +160,7 @@ def main_text(page: str | None, model: PageModel) -> str:
         if p.aside:
             continue
         if p.words:
-            total += p.words * model.words.get(p.place, 0.5)
+            total += p.words * model.words.get(p.place, -0.5 if p.place.endswith(" link") else 0.5)
         elif not p.text:
             total -= model.tags.get(p.place, 0.05)
         if total > best:
@@ -125,6 +177,8 @@ def fit_pages(pages: DataFrame, sample: int = 2000, max_places: int = 1000) -> P
     They are those with the smallest hashes of their ids.  A word's worth in an
     element is the logarithm of how much more often such words are in articles
     than outside, kept between -1 and 1; a tag costs up to 1 by its share outside.
+    Words in links count apart from others.  Boxes beside the text are never
+    scored, so of them only the links teach: those of menus without a name look alike.
     """
     marked = pages.filter(F.lower("html").rlike("<(article|main)[ >]"))
     chosen = marked.select(F.col("page_id").alias("chosen_id")).orderBy(F.xxhash64("chosen_id"), "chosen_id").limit(sample)
@@ -136,10 +190,10 @@ def fit_pages(pages: DataFrame, sample: int = 2000, max_places: int = 1000) -> P
             for page in frame["html"].dropna():
                 inside = False
                 for p in pieces_of(page):
-                    if p.words:
+                    if p.words and (not p.aside or p.place.endswith(" link")):
                         seen[("word", p.place, p.article and not p.aside)] += p.words
                         inside = p.article
-                    elif not p.text:
+                    elif not p.text and not p.aside:
                         seen[("tag", p.place, inside)] += 1
             yield pd.DataFrame([(*k, v) for k, v in seen.items()], columns=["kind", "place", "inside", "n"])
 

@@ -138,3 +138,39 @@ def test_boxes_and_names_do_not_cut_an_article():
     advert = f'<div class="ad">{"<p>buy now</p>" * 50}</div>'
     page = f'<body class="has-sidebar sidebar"><article class="post comments-open comments"><p>{first}</p>{advert}<p>{second}</p></article></body>'
     assert html_text.main_text(page, html_text.PageModel()) == f"{first} {second}"
+
+
+ARTICLE = "one two three four five six seven eight nine ten eleven twelve"
+LAYOUTS = {
+    "named parts": """<body><header class="site-header"><a>Home</a> Our site</header><div class="layout has-sidebar"><div class="post-body">
+        <p>{0}</p><div class="ad-slot"><p>Buy now</p></div><p>{0}</p></div><div class="sidebar-right">Most read</div></div></body>""",
+    "links without names": "<body><div><ul><li><a>News</a><li><a>Sport</a><li><a>Weather today</a></ul></div><div><p>{0}</p><p>{0}</p></div></body>",
+    "header of the article": """<body><header>The daily page</header><article class="post comments-open"><header><p>{0}</p></header><p>{0}</p>
+        <div class="comment-list"><p>Well said</p></div></article></body>""",
+    "table": """<body><div id="top-menu">Home News</div><table><tr><td>{0}</td></tr><tr><td>{0}</td></tr></table>
+        <div class="footer-links">Imprint</div></body>""",
+    "list and caption": """<body><div class="cookie-banner">We use cookies</div><main><ul><li>{0}</li></ul><figure><figcaption>{0}</figcaption></figure></main>
+        <section class="related-posts"><h2>Read more</h2><a>Another text</a></section></body>""",
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+@pytest.mark.parametrize("learned", [False, True])
+def test_article_of_other_layouts(spark, layout, learned):
+    """Pages made up for the test; the model knows none of them, or only pages of one other template."""
+    pages = spark.createDataFrame([(i, PAGE) for i in range(3)], "page_id long, html string")
+    model = html_text.fit_pages(pages) if learned else html_text.PageModel()
+    assert html_text.main_text(LAYOUTS[layout].format(ARTICLE), model) == f"{ARTICLE} {ARTICLE}"
+
+
+def test_best_stretch_is_that_of_brute_force():
+    rng = random.Random(12)
+    model = html_text.PageModel({"p": 1.0, "li": -1.0, "td": 0.3}, {"p": 0.7, "/p": 0.4, "li": 0.2, "td": 1.5})
+    for _ in range(300):
+        page = "".join(f"<{t}>{' '.join(f'w{i}' for i in range(rng.randint(0, 4)))}</{t}>" for t in rng.choices(["p", "li", "td"], k=rng.randint(0, 9)))
+        pieces = html_text.pieces_of(page)
+        worth = [p.words * model.words[p.place] if p.words else -model.tags.get(p.place, 0.05) for p in pieces]
+        stretches = [(sum(worth[a:b]), a, b) for a in range(len(worth)) for b in range(a + 1, len(worth) + 1)]
+        best = max((s for s, _, _ in stretches), default=0.0)
+        texts = {" ".join(" ".join(p.text for p in pieces[a:b]).split()) for s, a, b in stretches if s > best - 1e-9}
+        assert html_text.main_text(page, model) in (texts if best > 1e-9 else {""})
