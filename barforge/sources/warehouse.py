@@ -12,12 +12,17 @@ interrupted rebuild leaves the previous version readable; an append adds
 files to the current version.  One writer at a time per table is assumed,
 as with any file-based table without a transaction log.
 
+A table can be stored in buckets (:meth:`Warehouse.cluster`): the rows of a key then
+lie in the same bucket in every file, so joins on the key need no shuffle of the
+table.  The version's folder name carries the layout, so any session reads it back.
+
 Tables that have never been written through the warehouse can be read
 from a plain ``<folder>/<name>.parquet`` seed folder given at construction.
 """
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 
@@ -28,6 +33,7 @@ from pyspark.sql.types import StructType
 from barforge.sources.tables import table_path
 
 MODES = ("append", "replace", "fail")
+LAYOUT = re.compile(r"_by-(\d+)-([\w-]+)$")
 
 
 class TableExistsError(RuntimeError):
@@ -83,7 +89,23 @@ class Warehouse:
         loc = self.location(name)
         if loc is None:
             raise FileNotFoundError(f"table {name} does not exist under {self.root}")
-        return self.spark.read.parquet(loc)
+        return self.spark.table(self._bucketed(loc)) if LAYOUT.search(loc) else self.spark.read.parquet(loc)
+
+    def _bucketed(self, folder: str) -> str:
+        """The session's name for a version stored in buckets, which it first makes known to the session.
+
+        Spark reads and writes buckets only through its catalog.  The entry is an
+        external table: it holds the layout, and dropping it leaves the files.
+        """
+        buckets, keys = LAYOUT.search(folder).groups()
+        name = "barforge_" + re.sub(r"\W", "_", folder.removeprefix(self.root).strip("/"))
+        if self.spark.catalog.tableExists(name):
+            self.spark.catalog.refreshTable(name)
+            return name
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.spark.read.parquet(folder).schema)
+        by = ", ".join(f"`{k}`" for k in keys.split("-"))
+        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY ({by}) INTO {buckets} BUCKETS LOCATION '{folder}'")
+        return name
 
     # -- writing ----------------------------------------------------------
     def _new_version(self, name: str) -> str:
@@ -114,16 +136,36 @@ class Warehouse:
             raise TableExistsError(f"table {name} already exists")
         if not allow_empty and df.isEmpty():
             return 0
+        current = self.location(name)
+        layout = LAYOUT.search(current) if mode == "append" and current else None
+        if layout:  # dealt before it is counted, as Spark drops a count below an empty exchange
+            df = df.select(*self.read(name).columns).repartition(int(layout[1]), *layout[2].split("-"))
         obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
         counted = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-        current = self.location(name)
-        if mode == "append" and current is not None:
+        if layout:
+            counted.write.insertInto(self._bucketed(current))
+        elif mode == "append" and current is not None:
             current = self.adopt(name)
             counted.write.mode("append").parquet(current, partitionBy=partition_by)
         else:
             counted.write.mode("errorifexists").parquet(self._new_version(name), partitionBy=partition_by)
         return int(obs.get["rows"])
 
+    def cluster(self, name: str, keys: list[str], buckets: int) -> None:
+        """Publish the table's rows again, in ``buckets`` buckets by the hash of ``keys``; later appends keep to them.
+
+        Worth it for tables that meet large batches on ``keys``: the table is
+        shuffled once, here, and not in each join.  Every append adds up to
+        ``buckets`` files, so a table with many small appends should be
+        clustered again from time to time, which also puts its files together.
+        """
+        rows = self.read(name)
+        folder = f"{self._new_version(name)}_by-{buckets}-{'-'.join(keys)}"
+        first = f"barforge_new_{uuid.uuid4().hex}"
+        writer = rows.repartition(buckets, *keys).write.format("parquet").bucketBy(buckets, *keys).sortBy(*keys)
+        writer.option("path", folder).saveAsTable(first)
+        self.spark.sql(f"DROP TABLE {first}")  # the catalog entry only: the table is external
+
     def replace_partitions(self, name: str, df: DataFrame, partition_by: str) -> None:
         """Replace the partitions of which ``df`` has rows; all others keep their files."""
         writer = df.hint("rebalance", partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -125,3 +125,27 @@ def test_a_cut_off_append_is_completed_by_the_next_landing(spark, scratch):
     assert jobs.finish_landing(wh) == 0
     stored = wh.read("raw_prices").collect()
     assert len({(r.symbol, r.trade_date) for r in stored}) == len({r.id for r in stored}) == len(stored) == 12
+
+
+def test_bulk_landing_leaves_bucketed_history_where_it_is(spark, scratch):
+    """The stored bars are joined bucket by bucket, and appended rows find their buckets."""
+    wh = Warehouse(spark, scratch)
+    wh.write("raw_prices", raw_frame(spark, {"A": [1, 2, 3], "B": [1], "D": [5]}), "replace")
+    wh.cluster("raw_prices", ["symbol", "trade_date"], 8)
+    assert wh.read("raw_prices").count() == 5
+    incoming = raw_frame(spark, {"A": [9, 9, 9, 4], "C": [7, 8]}).select(*landing.BAR_COLUMNS)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fresh = landing.new_keys(incoming, wh.read("raw_prices"))
+        assert sorted((r.symbol, r.trade_date.day) for r in fresh.collect()) == [("A", 4), ("C", 1), ("C", 2)]
+        plan = landing.new_keys(incoming, wh.read("raw_prices"))._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1 and "Bucketed: true" in plan
+        assert len(jobs.land_new_bars(wh, incoming, RUN).collect()) == 3
+        assert jobs.land_new_bars(wh, incoming, RUN).count() == 0
+        again = landing.new_keys(wh.read("raw_prices").select(*landing.BAR_COLUMNS), wh.read("raw_prices"))
+        assert again.count() == 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    other = Warehouse(spark.newSession(), scratch)
+    assert other.read("raw_prices").count() == 8 and "_by-8-symbol-trade_date" in other.location("raw_prices")
