@@ -62,6 +62,18 @@ def test_repeated_rows_lose_no_more_words_than_one(spark):
     assert len(found) == 18 and all(r["kept"] and r["left_words"] == 70 for r in found)
 
 
+def test_what_is_left_without_frequent_lines_has_to_pass_the_rules_too(spark):
+    rng = random.Random(11)
+    text = lambda n: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(n))
+    banner, own = text(40), {i: text(60) for i in range(12)}
+    own |= {20: text(45), 21: " ".join([text(5)] * 6 + [text(25)]), 22: f"{text(30)}\n\n{text(30)}"}
+    rows = [(i, f"{banner}\n{t}", "a") for i, t in own.items()]
+    found = line_rules.apply_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r["doc_id"]: r["left_text"] for r in found} == own
+    assert not any(r["base_failed"] for r in found)
+    assert {r["doc_id"] for r in found if not r["kept"]} == {20, 21}
+
+
 def test_contamination(spark, folder, texts, items):
     found = decontamination.document_contamination(spark, folder)
     got = by_id(found, "n_words", "n_hit", "n_items", "items_sha256", "contaminated")
