@@ -148,6 +148,21 @@ def test_rare_words_have_the_same_ids(docs):
     assert by_id(few, "ids", "decoded", "score") == by_id(many, "ids", "decoded", "score")
 
 
+@pytest.mark.parametrize("held", [0, 1000])
+def test_rare_words_are_encoded_once_while_there_is_room(texts, held, monkeypatch):
+    """Words encoded together have the ids that they have alone, and later texts find them known."""
+    asked, encode = [], bpe.encode_words
+    monkeypatch.setattr(bpe, "RARE_WORDS_HELD", held)
+    monkeypatch.setattr(bpe, "encode_words", lambda words, json: asked.append(len(words)) or encode(words, json))
+    own, known = Tokenizer.from_str(bpe.read_tokenizer()), bpe.KnownWords({}, bpe.read_tokenizer())
+    for _ in range(2):
+        ids, decoded = known.assemble(texts.values())
+        expected = [own.encode(t or "", add_special_tokens=False).ids for t in texts.values()]
+        assert ids.to_pylist() == expected
+        assert decoded.to_pylist() == [own.decode(i, skip_special_tokens=False) for i in expected]
+    assert asked == [asked[0], 0 if held else asked[0]]
+
+
 @pytest.mark.parametrize("crowd", [64, 1])
 def test_repeats(spark, folder, texts, crowd, monkeypatch):
     monkeypatch.setattr(repeats, "CROWD", crowd)
