@@ -1,21 +1,21 @@
-"""Phrases whose words belong together, mined from stripes.
-
-A stripe belongs to a prefix and counts the words that follow it.  Stripes of equal prefixes are merged
-element by element, and the merged ones hold everything that is needed: how often each phrase and its
-parts occur, how many words there are, and which longer phrases a phrase sits in.
+"""Phrases whose words belong together, mined from the counts of all phrases that may be frequent.
 
 Most phrases of a corpus are rare.  So hashes are counted first, of words and pairs and then of the longer phrases made
-of frequent pairs.  A bit map of fixed size marks those that may be frequent, and only they get into stripes.
+of frequent pairs.  A bit map of fixed size marks those that may be frequent, and only they are counted by their words.
+
+Each task adds its phrases up and hands them on in slices, by their hashes.  A slice is one row, however many phrases
+it holds, and no slice has to fit in a task before it is added up.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,17 +26,18 @@ from barforge.sources.tables import read_table
 UNKNOWN_LANGUAGE = "und"
 LONGEST = 4
 CHUNK = 4 << 20  # bytes of text that are split at once
-HELD = 1 << 19  # phrases that a task holds before it hands on its stripes
+HELD = 1 << 21  # phrases that a task holds before it adds them up
 # Hashes are counted by 32 of their bits, in so many groups of 2 ** GROUP_BITS counters, and 16 counters share a bit of the map.
 GROUPS, GROUP_BITS, SHARED_BITS = 1024, 22, 4
 MOST_COUNTED = 65535
-# Parts that the stripes of prefixes with no, one or more words are cut into, by the next word.
-SLICES = (256, 16, 1)
+SLICE_BITS = 9  # of a phrase's hash, which tell its slice
 
 WORD, SPACE, BREAK = 0, 1, 2
 KINDS = np.zeros(256, np.uint8)
 KINDS[list(b" \t")] = SPACE
 KINDS[list(b".,;:!?\n\x0b\x0c\r")] = BREAK
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 _CODES = np.array([xxhash.xxh3_64_intdigest(bytes([b]).lower()) | 1 for b in range(256)], np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 
@@ -188,97 +189,124 @@ def frequent_phrases(docs: DataFrame, least: int, lengths: range, bits: np.ndarr
     return table.reshape(-1)
 
 
-STRIPE = "lang string, prefix string, slice int, total long, words array<string>, counts array<long>"
-STRIPE_NAMES = ["lang", "prefix", "slice", "total", "words", "counts"]
-
-
-def _counted(bits: np.ndarray, raw: np.ndarray, words: Words) -> Iterator[tuple[str, int, str, int]]:
-    """(prefix, slice, word, n) of the phrases that may be frequent, prefixes having no word up to ``LONGEST - 1``."""
-    data = raw.tobytes()
-    for length, at, hashes in phrases(words, bits, range(1, LONGEST + 1)):
-        known = marked(bits, hashes)
-        _, index, counts = np.unique(hashes[known], return_index=True, return_counts=True)
-        place = at[known][index]
-        last = place + length - 1
-        slices = (words.hashes[last] % np.uint64(SLICES[min(length, len(SLICES)) - 1])).tolist()
-        edges = zip(words.starts[place].tolist(), words.starts[last].tolist(), words.ends[last].tolist(), strict=True)
-        for (start, middle, end), part, n in zip(edges, slices, counts.tolist(), strict=True):
-            # Between the words of a phrase there are only blanks and tabs.
-            prefix = b" ".join(data[start:middle].lower().split()) if length > 1 else b""
-            yield prefix.decode(), part, data[middle:end].lower().decode(), n
-
-
-def _batch(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = [pa.string(), pa.string(), pa.int32(), pa.int64(), pa.list_(pa.string()), pa.list_(pa.int64())]
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)], STRIPE_NAMES)
+class Counts:
+    """Counts of one language's phrases, with their words in lower case."""
+
+    def __init__(self):
+        self.total, self.size, self.length, self.parts = 0, 0, 0, []
+
+    def add(self, bits: np.ndarray, raw: np.ndarray, words: Words) -> None:
+        """Count the phrases of these words that may be frequent."""
+        sizes = words.ends - words.starts
+        ends = np.cumsum(sizes + 1)
+        # The words with one space after each, so that a phrase is a stretch of this text.
+        text = np.full(len(raw) + len(sizes), ord(" "), np.uint8)[: ends[-1] if len(ends) else 0]
+        letters = LOWER[raw[KINDS[raw] == WORD]]
+        text[np.arange(len(letters)) + np.repeat(np.arange(len(sizes)), sizes)] = letters
+        found = []
+        for length, at, hashes in phrases(words, bits, range(1, LONGEST + 1)):
+            known = marked(bits, hashes)
+            different, index, n = np.unique(hashes[known], return_index=True, return_counts=True)
+            first = at[known][index]
+            found.append((different, n, self.length + ends[first] - sizes[first] - 1, self.length + ends[first + length - 1]))
+        self.parts.append((text, *(np.concatenate(column) for column in zip(*found, strict=True))))
+        self.total += len(sizes)  # all words count, also those of no frequent phrase
+        self.length += len(text)
+        self.size += len(self.parts[-1][1])
+
+    def slices(self) -> Iterator[tuple[int, bytes, bytes]]:
+        """(slice, phrases, counts): each phrase once, with a line end after it.  The empty phrase counts all words."""
+        yield 0, b"\n", np.array([self.total]).tobytes()
+        text, hashes, n, starts, ends = (np.concatenate(column) for column in zip(*self.parts, strict=True))
+        order = np.argsort(hashes, kind="stable")
+        hashes = hashes[order]
+        first = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[: len(hashes)])
+        n = np.add.reduceat(n[order], first) if len(first) else n
+        hashes, starts, ends = hashes[first], starts[order[first]], ends[order[first]]
+        edges = np.searchsorted(hashes >> np.uint64(64 - SLICE_BITS), np.arange((1 << SLICE_BITS) + 1, dtype=np.uint64))
+        for part in np.flatnonzero(np.diff(edges)):
+            own = slice(edges[part], edges[part + 1])
+            sizes = ends[own] - starts[own]
+            stops = np.cumsum(sizes)
+            letters = text[np.arange(stops[-1]) + np.repeat(starts[own] - stops + sizes, sizes)]
+            letters[stops - 1] = ord("\n")
+            yield int(part), letters.tobytes(), n[own].tobytes()
+
+
+def _added_up(phrases: list[bytes], counts: list[bytes]) -> pa.Table:
+    """(phrase, n_sum) of slices' phrases."""
+    raw = np.frombuffer(b"".join(phrases), np.uint8)
+    ends = raw == ord("\n")
+    offsets = np.append(0, np.flatnonzero(ends) - np.arange(np.count_nonzero(ends)))
+    texts = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(raw[~ends]))
+    n = np.frombuffer(b"".join(counts), np.int64)
+    return pa.table({"phrase": texts, "n": n}).group_by("phrase").aggregate([("n", "sum")])
 
 
 def _merge(least: int):
-    """Adds up equal words of stripes that come sorted by key; rare phrases go."""
+    """Adds up the slices, which come sorted by key; rare phrases go."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, total, stripe, done = None, 0, Counter(), []
+        key, phrases, counts, size = None, [], [], 0
 
-        def finish() -> None:
-            kept = {w: n for w, n in stripe.items() if n >= least}
-            if key is not None and (kept or total):
-                done.append((*key, total, list(kept), list(kept.values())))
+        def finish() -> Iterator[pa.RecordBatch]:
+            found = _added_up(phrases, counts)
+            found = found.filter(pc.or_(pc.greater_equal(found["n_sum"], least), pc.equal(found["phrase"], "")))
+            found = pa.table({"lang": pa.repeat(key[0], len(found)), "phrase": found["phrase"].cast(pa.string()), "a": found["n_sum"]})
+            return found.to_batches()
 
         for batch in batches:
-            for lang, prefix, part, some, words, counts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if (lang, prefix, part) != key:
-                    finish()
-                    key, total, stripe = (lang, prefix, part), 0, Counter()
-                total += some
-                for word, n in zip(words, counts, strict=True):
-                    stripe[word] += n
-            if done:
-                yield _batch(done)
-                done = []
-        finish()
-        if done:
-            yield _batch(done)
+            for lang, part, some, n in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if (lang, part) != key:
+                    if key is not None:
+                        yield from finish()
+                    key, phrases, counts, size = (lang, part), [], [], 0
+                phrases.append(some)
+                counts.append(n)
+                size += len(n) // 8
+                if size > HELD:
+                    found = _added_up(phrases, counts)
+                    phrases = ["\n".join([*found["phrase"].to_pylist(), ""]).encode()]
+                    counts, size = [found["n_sum"].to_numpy().tobytes()], 0
+        if key is not None:
+            yield from finish()
 
     return run
 
 
-def merged_stripes(docs: DataFrame, least: int) -> DataFrame:
-    """The stripes of all ``docs`` (lang, text) with the phrases found ``least`` times or more.
+def frequent_counts(docs: DataFrame, least: int) -> DataFrame:
+    """(lang, phrase, a) of the phrases up to ``LONGEST`` words that ``docs`` (lang, text) have ``least`` times or more.
 
-    ``total``, summed over the stripes without a prefix, is the number of words of a language.  A stripe with very many
-    words is cut into slices, so that none has to fit in a task.
+    The empty phrase has the number of words of a language.
     """
     pairs = frequent_phrases(docs, least, range(1, 3))
     longer = frequent_phrases(docs, least, range(3, LONGEST + 1), pairs)
     sent = docs.sparkSession.sparkContext.broadcast(pairs | longer)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Stripes added up over as many texts as memory allows."""
-        stripes, totals, size = defaultdict(Counter), Counter(), 0
+        """Slices of phrases added up over as many texts as memory allows."""
+        held = defaultdict(Counts)
 
-        def rows() -> list[tuple]:
-            counted = [(*key, 0, list(stripe), list(stripe.values())) for key, stripe in stripes.items()]
-            return counted + [(name, "", 0, n, [], []) for name, n in totals.items()]
+        def rows() -> Iterator[pa.RecordBatch]:
+            for name, counts in held.items():
+                parts, texts, n = zip(*counts.slices(), strict=True)
+                columns = [pa.repeat(name, len(parts)), pa.array(parts, pa.int32()), pa.array(texts, pa.binary()), pa.array(n, pa.binary())]
+                yield pa.RecordBatch.from_arrays(columns, ["lang", "slice", "phrases", "counts"])
 
         for batch in batches:
             names, languages, of_row = _languages(batch)
             for code, name in enumerate(names):
                 own = batch.filter(pa.array(of_row == code))
                 for raw, texts, numbers in chunks(own):
-                    words = Words(raw, texts, np.repeat(languages[code], len(numbers)))
-                    totals[name] += len(words.hashes)  # all words count, also those in no stripe
-                    for prefix, part, word, n in _counted(sent.value, raw, words):
-                        stripe = stripes[name, prefix, part]
-                        size += word not in stripe
-                        stripe[word] += n
-                    if size > HELD:
-                        yield _batch(rows())
-                        stripes, totals, size = defaultdict(Counter), Counter(), 0
-        if totals:
-            yield _batch(rows())
-
-    key = ["lang", "prefix", "slice"]
-    return docs.mapInArrow(build, STRIPE).repartition(*key).sortWithinPartitions(*key).mapInArrow(_merge(least), STRIPE)
+                    held[name].add(sent.value, raw, Words(raw, texts, np.repeat(languages[code], len(numbers))))
+                    if sum(counts.size for counts in held.values()) > HELD:
+                        yield from rows()
+                        held.clear()
+        yield from rows()
+
+    key = ["lang", "slice"]
+    slices = docs.mapInArrow(build, "lang string, slice int, phrases binary, counts binary")
+    return slices.repartition(*key).sortWithinPartitions(*key).mapInArrow(_merge(least), "lang string, phrase string, a long")
 
 
 def collocations(docs: DataFrame, least: int = 30, subsumed_percent: int = 80, top: int = 2000) -> DataFrame:
@@ -291,11 +319,9 @@ def collocations(docs: DataFrame, least: int = 30, subsumed_percent: int = 80, t
     language.  NULL texts are empty, and a NULL language is 'und'.
     """
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    stripes = store(merged_stripes(texts, least), "stripes")
-    totals = stripes.filter("prefix = ''").groupBy("lang").agg(F.sum("total").alias("n"))
-    entry = F.explode(F.arrays_zip("words", "counts")).alias("entry")
-    found = stripes.select("lang", "prefix", entry).select("lang", F.concat_ws(" ", F.nullif("prefix", F.lit("")), "entry.words").alias("phrase"), F.col("entry.counts").alias("a"))
-    found = store(found.withColumn("words", F.split("phrase", " ")), "phrases")
+    counted = store(frequent_counts(texts, least).withColumn("words", F.split("phrase", " ")), "phrases")
+    totals = counted.filter("phrase = ''").select("lang", F.col("a").alias("n"))
+    found = counted.filter("phrase <> ''")
     longer = found.filter(F.size("words") > 2)
     inner = F.explode(F.array(*[F.array_join(F.slice("words", F.lit(first), F.size("words") - 1), " ") for first in (1, 2)]))
     # A phrase two words longer is never more frequent than one that is a word longer and holds it.

@@ -55,6 +55,30 @@ def test_collocations(spark, phrases):
     assert collocations.collocations(docs, least=10**6).count() == 0
 
 
+@pytest.mark.parametrize("held", [1, 1 << 20])
+def test_phrases_are_handed_on_in_few_rows(held, monkeypatch):
+    """However many phrases are frequent, a task hands on a row for each slice, and slices add up in parts."""
+    monkeypatch.setattr(collocations, "HELD", held)
+    words = [f"{a}{b}" for a in "abcdefghijklmnopqrst" for b in "ABCDEFGHIJ"]
+    rng, everything = random.Random(4), np.full(1 << 25, 255, np.uint8)
+    texts, rows = [" \t".join(rng.choices(words, k=3000)) for _ in range(4)], []
+    for text in texts:
+        counts, raw = collocations.Counts(), np.frombuffer(text.encode(), np.uint8)
+        for _ in range(2):
+            counts.add(everything, raw, collocations.Words(raw, np.zeros(1, np.int64), np.zeros(1, np.uint64)))
+        slices = list(counts.slices())
+        assert len(slices) <= 1 + (1 << collocations.SLICE_BITS) < counts.size / 10
+        rows += [("en", *part) for part in slices]
+    batch = pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*sorted(rows), strict=True)], ["lang", "slice", "phrases", "counts"])
+    got = {r["phrase"]: r["a"] for found in collocations._merge(4)([batch]) for r in found.to_pylist()}
+    want = Counter({"": 2 * 4 * 3000})
+    for text in texts:
+        split = small(text).split()
+        for size in range(1, 5):
+            want.update({p: 2 * n for p, n in Counter(" ".join(split[i : i + size]) for i in range(len(split) - size + 1)).items()})
+    assert got == {p: n for p, n in want.items() if n >= 4}
+
+
 @pytest.mark.parametrize("size", [1, 7, 40, 1 << 20])
 def test_parts_of_texts_cut_no_phrase(phrases, size, monkeypatch):
     """Pairs that follow one another are the same however small the parts are."""
